@@ -3,6 +3,8 @@ prefixed roots, zero-filled columns, partition columns and per-report steps."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +24,26 @@ from adtrail.operators.conform import Leaf
 from adtrail.operators.reports import ReportSpec
 
 
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "float": T.FloatType(),
+    "double": T.DoubleType(),
+    "array<string>": T.ArrayType(T.StringType()),
+}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+    """Declared report schema from ``root struct<leaf:type, ...>, ...`` text (two levels, simple leaf types)."""
+    roots = []
+    for root, body in re.findall(r"(\w+) struct<((?:[^<>]|<[^<>]*>)*)>", ddl):
+        leaves = []
+        for item in re.split(r",\s*(?![^<]*>)", body.strip()):
+            name, dtype = item.strip().split(":", 1)
+            leaves.append(T.StructField(name.strip(), _TYPES[dtype.strip()]))
+        roots.append(T.StructField(root, T.StructType(leaves)))
+    return T.StructType(roots)
 
 
 def _pad_hour(df: DataFrame) -> DataFrame:

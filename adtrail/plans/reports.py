@@ -11,6 +11,7 @@ from adtrail.operators.reports import RUN_COLUMNS, ReportSpec, normalize_report,
 from adtrail.operators.restate import apply_export_runs, latest_run_rows
 from adtrail.plans.report_specs import REPORTS
 from adtrail.session import new_work_path
+from adtrail.sql_snippets import clean_sql, date_sql, latest_run_filter
 from adtrail.sources.tables import read_parquet_merged, read_partitioned, table_path, write_partitions_dynamic
 
 
@@ -154,3 +155,50 @@ def report_partition_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holes in each account's daily campaign partitions: the last date before each run of missing days."""
     flat = normalized(spark, tables_dir, "campaign_report")
     return daily_gaps(flat, ["account_id"], "date_")
+
+
+# Reference SQL (DuckDB) of the rollups and gaps above, restating the report
+# rules for the columns they read.
+def _flat_sql(table: str, columns: str) -> str:
+    return f"SELECT {clean_sql('account_id')} AS account_id, export_id, exported_at, " \
+           f"{date_sql('segments.\"date\"')} AS date_, {columns} FROM {table}"
+
+
+GEO_DEVICE_DAILY_SPEND_SQL = f"""
+WITH f AS ({_flat_sql('geo_report', clean_sql('geographicView.countryCriterionId') + ' AS country_criterion_id, '
+                       + clean_sql('segments.device') + ' AS device, coalesce(metrics.clicks, 0) AS clicks, '
+                       'coalesce(metrics.impressions, 0) AS impressions, coalesce(metrics.costMicros, 0) AS cost_micros')}),
+     l AS (SELECT * FROM f QUALIFY {latest_run_filter('account_id, date_')})
+SELECT date_, country_criterion_id, device, sum(clicks) AS clicks, sum(impressions) AS impressions,
+       sum(cost_micros) AS cost_micros, count(*) AS rows
+FROM l GROUP BY date_, country_criterion_id, device
+"""
+
+KEYWORD_MATCH_TYPE_DAILY_SQL = f"""
+WITH f AS ({_flat_sql('keyword_report', clean_sql('adGroupCriterion.keyword.matchType') + ' AS match_type, '
+                       'coalesce(metrics.clicks, 0) AS clicks, coalesce(metrics.costMicros, 0) AS cost_micros, '
+                       'coalesce(metrics.historicalQualityScore, 0) AS q')}),
+     l AS (SELECT * FROM f QUALIFY {latest_run_filter('account_id, date_')})
+SELECT date_, match_type, sum(clicks) AS clicks, sum(cost_micros) AS cost_micros,
+       avg(q) FILTER (WHERE q > 0) AS avg_quality_score
+FROM l GROUP BY date_, match_type
+"""
+
+CAMPAIGN_DAILY_TOTALS_SQL = f"""
+WITH f AS ({_flat_sql('campaign_report', clean_sql('campaign.id') + ' AS id, '
+                       "CASE WHEN segments.hour IS NULL THEN NULL ELSE format('{:02d}', segments.hour) END AS hour, "
+                       'metrics.impressions AS impressions, metrics.clicks AS clicks, metrics.costMicros AS cost_micros, '
+                       'coalesce(TRY_CAST(trunc(metrics.conversions) AS BIGINT), 0) AS conversions')}),
+     l AS (SELECT * FROM f QUALIFY {latest_run_filter('account_id, date_, hour')})
+SELECT account_id, id, date_, sum(impressions) AS impressions, sum(clicks) AS clicks,
+       sum(cost_micros) AS cost_micros, sum(conversions) AS conversions, count(DISTINCT hour) AS hours
+FROM l GROUP BY account_id, id, date_
+"""
+
+CAMPAIGN_PARTITION_GAPS_SQL = f"""
+WITH f AS ({_flat_sql('campaign_report', '1 AS one')}),
+     d AS (SELECT DISTINCT account_id, date_ FROM f WHERE date_ IS NOT NULL),
+     n AS (SELECT account_id, date_ AS last_date,
+                  lead(date_) OVER (PARTITION BY account_id ORDER BY date_) AS next_date FROM d)
+SELECT account_id, last_date FROM n WHERE date_diff('day', last_date, next_date) > 1
+"""

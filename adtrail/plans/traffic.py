@@ -19,6 +19,7 @@ from adtrail.functions.urls import (
 from adtrail.operators.conform import clean_all_strings
 from adtrail.operators.gaps import daily_gaps
 from adtrail.session import new_work_path
+from adtrail.sql_snippets import clean_sql
 from adtrail.sources.tables import read_table
 
 
@@ -164,3 +165,49 @@ def user_activity_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Breaks in each signed-in user's daily activity: last active day before, and next active day after."""
     ev = page_events(spark, tables_dir).where(F.col("user_id") > 0)
     return daily_gaps(ev, ["user_id"], "date_", with_next=True)
+
+
+# Reference SQL (DuckDB) of queries above, over the tables as views.
+LATE_EVENT_REPORT_SQL = """
+SELECT date_,
+       count(*) AS rows,
+       count(*) FILTER (WHERE date_ > CAST(event_ts AS DATE)) AS late_rows,
+       CAST(greatest(max(date_diff('day', CAST(event_ts AS DATE), date_)), 0) AS INTEGER) AS max_lag_days
+FROM page_events
+GROUP BY date_
+"""
+
+USER_ACTIVITY_GAPS_SQL = """
+WITH days AS (SELECT DISTINCT user_id, date_ FROM page_events WHERE user_id > 0),
+     nxt AS (SELECT user_id, date_ AS last_date,
+                    lead(date_) OVER (PARTITION BY user_id ORDER BY date_) AS next_date
+             FROM days)
+SELECT user_id, last_date, next_date FROM nxt WHERE date_diff('day', last_date, next_date) > 1
+"""
+
+CLEAN_PAGE_EVENT_STRINGS_SQL = f"""
+SELECT event_id, event_ts, date_, {clean_sql('category')} AS category, to_copy, user_id,
+       {clean_sql('machine_cookie')} AS machine_cookie, machine_cookie_int, {clean_sql('url')} AS url,
+       {clean_sql('url_params')} AS url_params, {clean_sql('client_type')} AS client_type,
+       {clean_sql('user_agent')} AS user_agent
+FROM page_events
+"""
+
+URL_SECTION_SQL = f"""
+WITH pairs AS (SELECT DISTINCT url, client_type FROM page_events),
+     parts AS (SELECT url, client_type, string_split(url, '/') AS s FROM pairs),
+     ruled AS (
+       SELECT url, client_type,
+              CASE WHEN {clean_sql('s[1]')} IS NOT NULL THEN NULL
+                   WHEN s[2] = 'account' THEN s[3]
+                   WHEN s[2] = 'marketplace'
+                        AND regexp_full_match(split_part(s[3], '-', 1), '[\\x00-\\x20]*[+-]?[0-9]+[\\x00-\\x20]*')
+                        AND s[4] IS NOT NULL THEN 'marketplace:' || s[4]
+                   WHEN s[2] = 'alpha-picks' AND s[3] IS NOT NULL THEN 'alpha-picks:' || s[3]
+                   WHEN s[2] = 'https:' THEN s[5]
+                   WHEN url = '/' THEN 'home'
+                   WHEN url IS NULL AND starts_with(client_type, 'Mobile Apps') THEN 'home'
+                   ELSE s[2] END AS v
+       FROM parts)
+SELECT url, client_type, {clean_sql('v')} AS url_first_level FROM ruled
+"""

@@ -1,0 +1,82 @@
+"""A keyed Parquet table that micro-batches upsert into.
+
+Each upsert writes a new version of the table (``data/version=N``) and then
+commits the micro-batch id in ``commits``.  A micro-batch id already committed
+is skipped, so a batch replayed after a failure is applied once; a batch that
+failed before its commit is simply applied again.  Keys compare NULL-safely.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from adtrail.session import ensure_checkpoint_dir
+
+
+class VersionedKeyedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = list(keys)
+        ensure_checkpoint_dir(spark)
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            df = self.spark.read.schema("batch_id bigint, version bigint").parquet(f"{self.path}/commits")
+            df.schema
+            return df
+        except AnalysisException:
+            return None
+
+    def current_version(self) -> int | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        v = commits.agg(F.max("version")).first()[0]
+        return None if v is None else int(v)
+
+    def committed(self, batch_id: int) -> bool:
+        commits = self._commits()
+        return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def read(self) -> DataFrame:
+        v = self.current_version()
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/version={v}")
+
+    def _on(self, left: DataFrame, right: DataFrame) -> Column:
+        cond = F.lit(True)
+        for k in self.keys:
+            cond = cond & left[k].eqNullSafe(right[k])
+        return cond
+
+    def upsert(self, updates: DataFrame, batch_id: int, min_columns: Sequence[str] = ()) -> None:
+        """Replace rows by key with ``updates``; columns in ``min_columns`` keep the lesser value instead."""
+        if self.committed(batch_id):
+            return
+        updates = updates.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        current = self.read()
+        if min_columns:
+            others = [c for c in self.schema.fieldNames() if c not in self.keys and c not in min_columns]
+            merged = current.unionByName(updates).groupBy(*self.keys).agg(
+                *[F.min(c).alias(c) for c in min_columns], *[F.last(c).alias(c) for c in others]
+            )
+        else:
+            cur, upd = current.alias("cur"), updates.alias("upd")
+            kept = cur.join(upd, self._on(cur, upd), "left_anti")
+            merged = kept.unionByName(updates)
+        merged = merged.select(*self.schema.fieldNames()).checkpoint(eager=True)
+        latest = self.current_version()
+        version = 0 if latest is None else latest + 1
+        merged.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
+        (
+            self.spark.createDataFrame([(int(batch_id), version)], "batch_id bigint, version bigint")
+            .write.mode("append").parquet(f"{self.path}/commits")
+        )
