@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtrail.functions.sketches import approx_distinct
 from adtrail.session import ensure_checkpoint_dir
 
-# Relative standard deviation of the HyperLogLog++ distinct-count estimates.
-DISTINCT_RSD = 0.01
 # A column is categorical (gets a value histogram) with at most this many distinct values, NULL counting as one.
 HISTOGRAM_MAX_DISTINCT = 120
 # Value classes of text columns, in the order they are tested.
@@ -40,13 +39,13 @@ def _rows_from_struct_array(df: DataFrame, items: list[Column]) -> DataFrame:
     return df.select(F.inline(F.array(*items)))
 
 
-def profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = DISTINCT_RSD) -> DataFrame:
+def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Completeness, estimated distinct count and numeric minimum and maximum of each column, in one pass."""
     columns = list(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
-        aggs += [F.count(F.col(c)).alias(f"n{i}"), F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}")]
+        aggs += [F.count(F.col(c)).alias(f"n{i}"), approx_distinct(F.col(c), types[c]).alias(f"d{i}")]
         if _numeric(types[c]):
             aggs += [F.min(F.col(c)).cast("double").alias(f"lo{i}"), F.max(F.col(c)).cast("double").alias(f"hi{i}")]
     one = df.agg(*aggs)
@@ -94,8 +93,7 @@ def type_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return _rows_from_struct_array(one, items)
 
 
-def histogram(df: DataFrame, columns: Sequence[str] | None = None, max_distinct: int = HISTOGRAM_MAX_DISTINCT,
-              rsd: float = DISTINCT_RSD) -> DataFrame:
+def histogram(df: DataFrame, columns: Sequence[str] | None = None, max_distinct: int = HISTOGRAM_MAX_DISTINCT) -> DataFrame:
     """Count and share of each value of the categorical columns (at most ``max_distinct`` values, NULL included).
 
     A first pass estimates every column's cardinality; only columns whose
@@ -105,7 +103,7 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, max_distinct:
     """
     columns = list(columns or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}") for i, c in enumerate(columns)]).first()
+    est = df.agg(*[approx_distinct(F.col(c), types[c]).alias(f"d{i}") for i, c in enumerate(columns)]).first()
     candidates = [c for i, c in enumerate(columns) if est[f"d{i}"] <= 4 * max_distinct]
     if not candidates:
         return df.sparkSession.createDataFrame([], "column_name string, value string, rows bigint, ratio double")

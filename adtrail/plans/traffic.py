@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from adtrail.functions.sketches import approx_distinct
 from adtrail.functions.urls import (
     MALFORMED_KEY,
     attribution_columns,
@@ -128,20 +130,20 @@ def traffic_by_section_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_section_users_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and estimated distinct signed-in users per day and site section (HyperLogLog++)."""
+def approx_section_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and estimated distinct signed-in users per day and site section (mergeable HLL sketches)."""
     ev = page_events(spark, tables_dir).withColumn("url_first_level", url_section("url", "client_type"))
+    users = F.when(F.col("user_id") > 0, F.col("user_id"))
     return ev.groupBy("date_", "url_first_level").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct(F.when(F.col("user_id") > 0, F.col("user_id")), rsd).alias("users_estimate"),
+        F.count(F.lit(1)).alias("events"), approx_distinct(users, T.LongType()).alias("users_estimate")
     )
 
 
-def approx_daily_cookies(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and estimated distinct cookies per day (HyperLogLog++)."""
+def approx_daily_cookies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and estimated distinct cookies per day (mergeable HLL sketches)."""
     return page_events(spark, tables_dir).groupBy("date_").agg(
         F.count(F.lit(1)).alias("exact_rows"),
-        F.approx_count_distinct("machine_cookie", rsd).alias("cookies_estimate"),
+        approx_distinct(F.col("machine_cookie"), T.StringType()).alias("cookies_estimate"),
     )
 
 
