@@ -12,7 +12,13 @@ from adtrail.operators.restate import apply_export_runs, latest_run_rows
 from adtrail.plans.report_specs import REPORTS
 from adtrail.session import new_work_path
 from adtrail.sql_snippets import clean_sql, date_sql, latest_run_filter
-from adtrail.sources.tables import read_parquet_merged, read_partitioned, table_path, write_partitions_dynamic
+from adtrail.sources.tables import (
+    read_parquet_merged,
+    read_partitioned,
+    table_path,
+    write_partitions_dynamic,
+    write_tasks,
+)
 
 
 def normalized(spark: SparkSession, tables_dir: str, table: str, keep_run_columns: bool = False) -> DataFrame:
@@ -23,7 +29,7 @@ def normalized(spark: SparkSession, tables_dir: str, table: str, keep_run_column
 
 def write_report(df: DataFrame, spec: ReportSpec, path: str) -> None:
     """Write flat report rows, replacing only the partitions present in ``df``."""
-    write_partitions_dynamic(df, path, spec.partition_by)
+    write_partitions_dynamic(df, path, spec.partition_by, tasks=write_tasks(df, spec.partition_by))
 
 
 def read_report(spark: SparkSession, spec: ReportSpec, path: str) -> DataFrame:

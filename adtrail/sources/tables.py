@@ -34,13 +34,36 @@ def read_parquet_merged(spark: SparkSession, paths: str | Sequence[str]) -> Data
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
-def write_partitions_dynamic(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
+def write_tasks(df: DataFrame, partition_by: Sequence[str]) -> int:
+    """Number of write tasks for a partitioned write: one per output partition,
+    at least the cluster's parallelism and at most its shuffle width.
+
+    Writing many small partitions costs per file, not per byte, so a
+    size-based choice alone would leave a few tasks writing thousands of
+    files.  The count reads only the partition columns.
+    """
+    spark = df.sparkSession
+    parts = df.select(*partition_by).distinct().count()
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(parts, width))
+
+
+def _layout(df: DataFrame, partition_by: Sequence[str], tasks: int | None, rebalance: bool) -> DataFrame:
+    if tasks:
+        return df.repartition(tasks, *partition_by)
+    return df.hint("rebalance", *partition_by) if rebalance else df
+
+
+def write_partitions_dynamic(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True,
+                             tasks: int | None = None) -> None:
     """Write Parquet partitioned by ``partition_by``, replacing only the partitions present in ``df``.
 
-    Rows are rebalanced on the partition columns first so each task writes few
-    files and no single task gets the whole output.
+    Rows are hash-partitioned on the partition columns first, so each output
+    partition is written by one task as one file: into ``tasks`` tasks when
+    given (see :func:`write_tasks`), else into size-based tasks chosen by
+    adaptive execution, which also splits skewed partitions.
     """
-    out = df.hint("rebalance", *partition_by) if rebalance else df
+    out = _layout(df, partition_by, tasks, rebalance)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -49,9 +72,10 @@ def write_partitions_dynamic(df: DataFrame, path: str, partition_by: Sequence[st
     )
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True,
+                   tasks: int | None = None) -> None:
     """Write Parquet partitioned by ``partition_by``, replacing the whole target (earlier snapshots included)."""
-    out = df.hint("rebalance", *partition_by) if rebalance else df
+    out = _layout(df, partition_by, tasks, rebalance)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
