@@ -12,7 +12,7 @@ Two layers, both plain Spark expressions:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Family patterns of the project's own agents, tried in this order
@@ -77,16 +77,8 @@ def _unknown(c: Column) -> Column:
     return F.when(c == UNKNOWN_MARK, F.lit("Unknown")).otherwise(c)
 
 
-def family_fields(ua: Column | str) -> Column:
-    """Struct of ``family`` and the :data:`FAMILY_FIELDS` read from the project's own agent shapes.
-
-    Every field is NULL for 'other' agents and when the agent has too few
-    tokens for its family (two for Android app wrappers, six for the web
-    wrapper, eleven for legacy apps).
-    """
-    ua = _col(ua)
-    fam = agent_family(ua)
-    t = _tokens(ua)
+def _family_values(ua: Column, fam: Column, t: Column) -> tuple[Column, dict[str, Column]]:
+    """(enough tokens, field values) from the agent, its family and its tokens."""
     n = F.size(t)
     t0 = F.get(t, 0)
     last = F.element_at(t, -1)
@@ -126,7 +118,7 @@ def family_fields(ua: Column | str) -> Column:
         F.when(fam == "app", app_os_version).when(fam == "web_wrapper", web_os_version).otherwise(legacy_os_version)
     )
     name_version = F.concat_ws(" ", name, version)
-    values = {
+    return enough, {
         "agent_name": name,
         "agent_version": version,
         "agent_name_version": name_version,
@@ -135,10 +127,35 @@ def family_fields(ua: Column | str) -> Column:
         "operating_system_version": os_version,
         "operating_system_version_major": F.when(fam == "legacy_app", os_version),
     }
-    return F.struct(
-        fam.alias("family"),
-        *[F.when(enough, _unknown(values[f])).alias(f) for f in FAMILY_FIELDS],
+
+
+def family_fields(ua: Column | str) -> Column:
+    """Struct of ``family`` and the :data:`FAMILY_FIELDS` read from the project's own agent shapes.
+
+    Every field is NULL for 'other' agents and when the agent has too few
+    tokens for its family (two for Android app wrappers, six for the web
+    wrapper, eleven for legacy apps).  For wide tables prefer
+    :func:`with_family_fields`, which computes the family and tokens once.
+    """
+    ua = _col(ua)
+    fam = agent_family(ua)
+    enough, values = _family_values(ua, fam, _tokens(ua))
+    return F.struct(fam.alias("family"), *[F.when(enough, _unknown(values[f])).alias(f) for f in FAMILY_FIELDS])
+
+
+def with_family_fields(df: DataFrame, ua_col: str = "user_agent", prefix: str = "") -> DataFrame:
+    """Add ``family`` and the :data:`FAMILY_FIELDS` columns (named with ``prefix``).
+
+    The family and the token array are projected once as columns, so each
+    field is a small expression over them.
+    """
+    staged = df.withColumns({"_family": agent_family(F.col(ua_col)), "_tokens": _tokens(F.col(ua_col))})
+    enough, values = _family_values(F.col(ua_col), F.col("_family"), F.col("_tokens"))
+    staged = staged.withColumn("_enough", enough)
+    out = staged.withColumns(
+        {f"{prefix}{f}": F.when(F.col("_enough"), _unknown(values[f])) for f in FAMILY_FIELDS}
     )
+    return out.withColumnRenamed("_family", f"{prefix}family").drop("_tokens", "_enough")
 
 
 def _major(version: Column) -> Column:
@@ -288,7 +305,8 @@ def classify_agent(ua: Column | str) -> Column:
 
 def resolve_agent(ua: Column | str) -> Column:
     """The fourteen agent fields: general classification, overlaid by the app-family
-    fields where the agent is one of the project's own apps and has enough tokens."""
+    fields where the agent is one of the project's own apps and has enough tokens.
+    For tables prefer :func:`with_resolved_agent`."""
     ua = _col(ua)
     general = classify_agent(ua)
     fam = family_fields(ua)
@@ -299,3 +317,16 @@ def resolve_agent(ua: Column | str) -> Column:
         else:
             overlaid.append(general[f].alias(f))
     return F.struct(*overlaid)
+
+
+def with_resolved_agent(df: DataFrame, ua_col: str = "user_agent") -> DataFrame:
+    """Add the fourteen agent columns: the general classification in one projection, the
+    family fields in a staged one, and a final overlay that prefers family values."""
+    general = df.withColumn("_general", classify_agent(F.col(ua_col)))
+    fams = with_family_fields(general, ua_col, prefix="_fam_")
+    cols = {}
+    for f in AGENT_FIELDS:
+        g = F.col(f"_general.{f}")
+        cols[f] = F.coalesce(F.col(f"_fam_{f}"), g) if f in FAMILY_FIELDS else g
+    extra = ["_general", "_fam_family", *[f"_fam_{f}" for f in FAMILY_FIELDS]]
+    return fams.withColumns(cols).drop(*extra)

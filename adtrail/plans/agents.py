@@ -8,7 +8,14 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtrail.functions.agents import AGENT_FIELDS, FAMILY_FIELDS, classify_agent, family_fields, resolve_agent
+from adtrail.functions.agents import (
+    AGENT_FIELDS,
+    FAMILY_FIELDS,
+    agent_family,
+    classify_agent,
+    with_family_fields,
+    with_resolved_agent,
+)
 from adtrail.sources.csv_lines import read_csv_typed as decode_lines
 from adtrail.sources.csv_lines import read_csv_valid_rows as valid_lines
 from adtrail.sources.tables import read_table
@@ -52,10 +59,8 @@ def _distinct_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ua_app_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """App name, version and OS of each distinct decoded agent of the project's app families."""
-    agents = _distinct_agents(spark, tables_dir).select("user_agent", family_fields("user_agent").alias("f"))
-    return agents.where(F.col("f.family").isin(*APP_FAMILIES)).select(
-        "user_agent", "f.family", *[f"f.{c}" for c in FAMILY_FIELDS]
-    )
+    agents = with_family_fields(_distinct_agents(spark, tables_dir))
+    return agents.where(F.col("family").isin(*APP_FAMILIES)).select("user_agent", "family", *FAMILY_FIELDS)
 
 
 def ua_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +71,13 @@ def ua_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ua_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct page-event agent with its fourteen resolved columns: the general
+    classification overlaid by the app-family fields."""
+    agents = read_table(spark, tables_dir, "page_events").select("user_agent").distinct()
+    return with_resolved_agent(agents).select("user_agent", *AGENT_FIELDS)
+
+
 def enrich_agents(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
     """Add the fourteen agent columns to ``df``, classifying each distinct agent once.
 
@@ -75,9 +87,7 @@ def enrich_agents(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
     a skewed agent's partition otherwise.  NULL agents get NULL columns.
     """
     agents = df.select(agent_col).where(F.col(agent_col).isNotNull()).distinct()
-    classified = agents.select(agent_col, resolve_agent(agent_col).alias("_ua")).select(
-        agent_col, *[F.col(f"_ua.{c}").alias(c) for c in AGENT_FIELDS]
-    )
+    classified = with_resolved_agent(agents, agent_col).select(agent_col, *AGENT_FIELDS)
     return df.join(classified, on=agent_col, how="left")
 
 
@@ -96,7 +106,7 @@ def ua_enrich_page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agent_family_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct page events and signed-in users per agent family."""
     ev = read_table(spark, tables_dir, "page_events")
-    return ev.groupBy(family_fields("user_agent")["family"].alias("family")).agg(
+    return ev.groupBy(agent_family("user_agent").alias("family")).agg(
         F.count_distinct("event_id").alias("events"),
         F.count_distinct(F.when(F.col("user_id") > 0, F.col("user_id"))).alias("users"),
     )
@@ -104,14 +114,9 @@ def agent_family_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def app_version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distinct events and signed-in users per app family, app name and app version."""
-    ev = read_table(spark, tables_dir, "page_events").select(
-        "date_", "event_id", "user_id", family_fields("user_agent").alias("f")
-    )
-    kept = ev.where(F.col("f.family").isin(*APP_FAMILIES) & F.col("f.agent_name").isNotNull())
-    return kept.groupBy(
-        "date_", F.col("f.family").alias("family"), F.col("f.agent_name").alias("agent_name"),
-        F.col("f.agent_version").alias("agent_version"),
-    ).agg(
+    ev = with_family_fields(read_table(spark, tables_dir, "page_events").select("date_", "event_id", "user_id", "user_agent"))
+    kept = ev.where(F.col("family").isin(*APP_FAMILIES) & F.col("agent_name").isNotNull())
+    return kept.groupBy("date_", "family", "agent_name", "agent_version").agg(
         F.count_distinct("event_id").alias("events"),
         F.count_distinct(F.when(F.col("user_id") > 0, F.col("user_id"))).alias("users"),
     )

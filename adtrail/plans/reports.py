@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtrail.functions.json import infer_json_schema, json_to_columns
+from adtrail.functions.naming import snake_name
+from adtrail.operators.conform import flatten_to_schema as flatten_to_leaves
 from adtrail.operators.gaps import daily_gaps
 from adtrail.operators.reports import RUN_COLUMNS, ReportSpec, normalize_report, report_schema
 from adtrail.operators.restate import apply_export_runs, latest_run_rows
@@ -208,3 +211,24 @@ WITH f AS ({_flat_sql('campaign_report', '1 AS one')}),
                   lead(date_) OVER (PARTITION BY account_id ORDER BY date_) AS next_date FROM d)
 SELECT account_id, last_date FROM n WHERE date_diff('day', last_date, next_date) > 1
 """
+
+
+def flatten_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign export leaves lifted and typed to the declared flat schema, before
+    zero-filling and cleaning: shows how raw values map to their declared types."""
+    raw = read_parquet_merged(spark, table_path(tables_dir, "campaign_report"))
+    spec = REPORTS["campaign_report"]
+    return flatten_to_leaves(raw, spec.leaves, keep=["account_id", "export_id", "exported_at"])
+
+
+def url_params_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leftover landing-page URL parameters promoted to one typed column per key.
+
+    The key set and types are inferred over the whole table from the JSON of
+    the parameters not already promoted to attribution columns; each distinct
+    expanded URL then gets one column per inferred key.
+    """
+    flat = normalized(spark, tables_dir, "landing_page_report").select("expanded_final_url", "url_params").distinct()
+    schema = infer_json_schema(flat, "url_params")
+    fields = {f"param_{snake_name(f.name)}": ([f.name], f.dataType) for f in schema.fields}
+    return json_to_columns(flat, "url_params", fields)
