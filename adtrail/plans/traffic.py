@@ -21,7 +21,7 @@ from adtrail.functions.urls import (
 from adtrail.operators.conform import clean_all_strings
 from adtrail.operators.gaps import daily_gaps
 from adtrail.session import new_work_path
-from adtrail.sql_snippets import clean_sql
+from adtrail.sql_snippets import clean_sql, query_fields_sql
 from adtrail.sources.tables import read_table
 
 
@@ -213,3 +213,27 @@ WITH pairs AS (SELECT DISTINCT url, client_type FROM page_events),
        FROM parts)
 SELECT url, client_type, {clean_sql('v')} AS url_first_level FROM ruled
 """
+
+_UTM = ("source", "utm_source", "utm_medium", "utm_campaign", "utm_term", "utm_content")
+
+URL_ATTRIBUTION_SQL = f"""
+SELECT event_id, CASE WHEN malformed THEN url_params END AS url_params_row, source,
+       source AS traffic_source_param, utm_source, utm_medium, utm_campaign, utm_term, utm_content
+FROM ({query_fields_sql('page_events', _UTM)})
+"""
+
+MALFORMED_QUERIES_SQL = f"""
+SELECT url_params, count(*) AS events, min(date_) AS first_date, max(date_) AS last_date
+FROM ({query_fields_sql('page_events', ())}) WHERE malformed GROUP BY url_params
+"""
+
+SECTION_TRAFFIC_DAILY_SQL = f"""
+WITH sections AS ({URL_SECTION_SQL}),
+     attributed AS ({query_fields_sql('page_events', ('utm_source', 'utm_medium'))})
+SELECT a.date_, s.url_first_level, a.utm_source, a.utm_medium,
+       count(DISTINCT a.event_id) AS events,
+       count(DISTINCT CASE WHEN a.user_id > 0 THEN a.user_id END) AS users
+FROM attributed a
+JOIN sections s ON a.url IS NOT DISTINCT FROM s.url AND a.client_type IS NOT DISTINCT FROM s.client_type
+GROUP BY a.date_, s.url_first_level, a.utm_source, a.utm_medium
+"""

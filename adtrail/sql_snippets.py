@@ -23,3 +23,39 @@ def latest_run_filter(partition: str) -> str:
     """Window test keeping only rows of the latest export run of each partition."""
     return (f"export_id = first_value(export_id) OVER (PARTITION BY {partition} "
             f"ORDER BY exported_at DESC, export_id DESC)")
+
+
+def strip_sql(expr: str) -> str:
+    """Remove code points up to U+0020 at both ends."""
+    return f"regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def parsed_query_sql(source: str, q: str = "url_params") -> str:
+    """Rows of ``source`` with the query-string parse of column ``q``: ``blank`` (no
+    parameters), ``malformed`` and ``pairs`` (a list of [key, value] lists)."""
+    return f"""
+    SELECT *,
+           ({q} IS NULL OR length({strip_sql(q)}) <= 1) AS blank,
+           list_filter(string_split({q}, '?'), lambda x: x <> '') AS _pieces
+    FROM {source}
+    """
+
+
+def query_fields_sql(source: str, keys: tuple[str, ...], q: str = "url_params") -> str:
+    """``source`` plus ``malformed`` and one column per key of the parsed query ``q``."""
+    split = f"""
+    SELECT *, list_transform(string_split(_pieces[-1], '&'), lambda e: string_split({strip_sql('e')}, '=')) AS _pairs
+    FROM ({parsed_query_sql(source, q)})
+    """
+    checked = f"""
+    SELECT *,
+           NOT blank AND NOT (len(_pieces) > 0
+                              AND list_bool_and(list_transform(_pairs, lambda p: len(p) = 2))
+                              AND len(list_distinct(list_transform(_pairs, lambda p: p[1]))) = len(_pairs)) AS malformed
+    FROM ({split})
+    """
+    cols = ", ".join(
+        f"CASE WHEN blank OR malformed THEN NULL ELSE (list_filter(_pairs, lambda p: p[1] = '{k}'))[1][2] END AS {k}"
+        for k in keys
+    )
+    return f"SELECT * EXCLUDE (_pieces, _pairs), {cols} FROM ({checked})"
