@@ -80,3 +80,62 @@ class VersionedKeyedTable:
             self.spark.createDataFrame([(int(batch_id), version)], "batch_id bigint, version bigint")
             .write.mode("append").parquet(f"{self.path}/commits")
         )
+
+
+class PartitionedKeyedTable(VersionedKeyedTable):
+    """A keyed table stored partitioned by ``partition_by``; an upsert rewrites only
+    the partitions its rows touch (dynamic partition overwrite).
+
+    Merges are idempotent (replace by key, or keep the least value), so a
+    micro-batch that failed half-way is simply applied again; the batch id is
+    committed last.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
+                 partition_by: Sequence[str]):
+        super().__init__(spark, path, schema, keys)
+        self.partition_by = list(partition_by)
+
+    def read(self) -> DataFrame:
+        try:
+            df = self.spark.read.schema(self.schema).parquet(f"{self.path}/data")
+            df.schema
+            return df.select(*self.schema.fieldNames())
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+
+    def upsert(self, updates: DataFrame, batch_id: int, min_columns: Sequence[str] = ()) -> None:
+        if self.committed(batch_id):
+            return
+        updates = updates.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
+        touched = updates.select(*self.partition_by).distinct().collect()
+        if not touched:
+            self._commit(batch_id)
+            return
+        cond = F.lit(False)
+        for row in touched:
+            one = F.lit(True)
+            for c in self.partition_by:
+                one = one & F.col(c).eqNullSafe(F.lit(row[c]))
+            cond = cond | one
+        current = self.read().where(cond)
+        if min_columns:
+            others = [c for c in self.schema.fieldNames() if c not in self.keys and c not in min_columns]
+            merged = current.unionByName(updates).groupBy(*self.keys).agg(
+                *[F.min(c).alias(c) for c in min_columns], *[F.last(c).alias(c) for c in others]
+            )
+        else:
+            cur, upd = current.alias("cur"), updates.alias("upd")
+            merged = cur.join(upd, self._on(cur, upd), "left_anti").unionByName(updates)
+        merged = merged.select(*self.schema.fieldNames()).checkpoint(eager=True)
+        (
+            merged.repartition(*self.partition_by).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by).parquet(f"{self.path}/data")
+        )
+        self._commit(batch_id)
+
+    def _commit(self, batch_id: int) -> None:
+        (
+            self.spark.createDataFrame([(int(batch_id), 0)], "batch_id bigint, version bigint")
+            .write.mode("append").parquet(f"{self.path}/commits")
+        )

@@ -149,3 +149,33 @@ def test_stream_restart_from_checkpoint(spark, tiny):
         q = start_identity_stream(table_stream(spark, tiny, "page_events"), table, f"{base}/checkpoint")
         q.awaitTermination()
     assert _same(table.read(), identity.identity_map_incremental(spark, tiny))
+
+
+def test_streams_over_several_late_batches(spark, tiny, tmp_path):
+    import pyarrow.parquet as pq_
+    from adtrail.streaming import jobs
+    from adtrail.streaming.keyed_table import PartitionedKeyedTable, VersionedKeyedTable
+
+    import pyarrow.compute as pc
+
+    table = pq_.read_table(f"{tiny}/page_events.parquet")
+    days = sorted(set(table.column("date_").to_pylist()))
+    cut = [days[len(days) // 3], days[2 * len(days) // 3]]
+    d = table.column("date_")
+    parts = [table.filter(pc.greater_equal(d, cut[1])), table.filter(pc.less(d, cut[0])),
+             table.filter(pc.and_(pc.greater_equal(d, cut[0]), pc.less(d, cut[1])))]
+    folder = tmp_path / "arrivals"
+    folder.mkdir()
+    for i, part in enumerate(parts):
+        pq_.write_table(part, folder / f"part-{i}.parquet")
+    source = jobs.table_stream(spark, str(folder), "page_events", glob="part-*.parquet")
+    base = new_work_path(spark, "test_stream_batches")
+    ev = PartitionedKeyedTable(spark, f"{base}/e", jobs._section_schema("events"), jobs.SECTION_KEYS, ["date_"])
+    us = PartitionedKeyedTable(spark, f"{base}/u", jobs._section_schema("users"), jobs.SECTION_KEYS, ["date_"])
+    for q in jobs.start_section_streams(source, ev, us, f"{base}/c"):
+        q.awaitTermination()
+    assert _same(jobs.section_traffic(ev.read(), us.read()), traffic.traffic_by_section_daily(spark, tiny))
+    ident = VersionedKeyedTable(spark, f"{base}/i", jobs.IDENTITY_SCHEMA, ["user_id", "machine_cookie", "machine_cookie_int"])
+    jobs.start_identity_stream(jobs.table_stream(spark, str(folder), "page_events", glob="part-*.parquet"),
+                               ident, f"{base}/ic").awaitTermination()
+    assert _same(ident.read(), identity.identity_map_incremental(spark, tiny))
