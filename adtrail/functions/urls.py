@@ -3,6 +3,8 @@ and campaign attribution.  All are built-in Spark expressions."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A query piece whose every '&'-separated entry holds exactly one '='.
+_WELL_FORMED_PIECE = r"^[^&=]*+=[^&=]*+(?:&[^&=]*+=[^&=]*+)*+\z"
+_BLANKS = r"[\x00-\x20]"
+
+
 def parse_query(q: Column | str) -> Column:
     """Parse query text into ``struct<params: map<string,string>, malformed: boolean>``.
 
@@ -30,20 +37,23 @@ def parse_query(q: Column | str) -> Column:
     is trimmed and must hold exactly one '='; keys must be distinct.  Anything
     else is malformed and gives the single pair ``url_params_row -> q``.
     Nothing is percent-decoded and keys keep their case.
+
+    Built from code-generated string functions: the piece is validated by one
+    regular expression, its entries are trimmed by rewriting the blanks around
+    each '&', and the map is built by ``str_to_map`` only once keys are known
+    to be distinct.
     """
     q = _col(q)
     trimmed = strip_blanks(q)
-    pieces = F.filter(F.split(q, r"\?", -1), lambda p: p != "")
-    piece = F.element_at(pieces, -1)
-    entries = F.transform(F.split(piece, "&", -1), lambda e: strip_blanks(e))
-    pairs = F.transform(entries, lambda e: F.split(e, "=", -1))
-    keys = F.transform(pairs, lambda kv: kv[0])
+    piece = F.regexp_extract(q, r"([^?]+)\?*\z", 1)
+    entries = strip_blanks(F.regexp_replace(piece, f"{_BLANKS}*&{_BLANKS}*", "&"))
+    keys = F.regexp_extract_all(entries, F.lit(r"(?:^|&)([^&=]*)="), 1)
     well_formed = (
-        (F.size(pieces) > 0)
-        & F.forall(pairs, lambda kv: F.size(kv) == 2)
+        (piece != "")
+        & entries.rlike(_WELL_FORMED_PIECE)
         & (F.size(F.array_distinct(keys)) == F.size(keys))
     )
-    parsed = F.map_from_arrays(keys, F.transform(pairs, lambda kv: kv[1]))
+    parsed = F.str_to_map(entries, F.lit("&"), F.lit("="))
     blank = q.isNull() | (F.length(trimmed) <= 1)
     return (
         F.when(blank, F.struct(F.lit(None).cast("map<string,string>").alias("params"), F.lit(False).alias("malformed")))
@@ -52,6 +62,29 @@ def parse_query(q: Column | str) -> Column:
     )
 
 
+def query_fields(q: Column | str, keys) -> dict[str, Column]:
+    """``malformed`` and the values of ``keys`` of a query string, without building its map.
+
+    Same rules as :func:`parse_query`: a key is NULL when the text is blank or
+    malformed or the key is absent.  Cheaper than the map when only a few keys
+    are read, as in attribution and traffic rollups.
+    """
+    q = _col(q)
+    piece = F.regexp_extract(q, r"([^?]+)\?*\z", 1)
+    entries = strip_blanks(F.regexp_replace(piece, f"{_BLANKS}*&{_BLANKS}*", "&"))
+    key_list = F.regexp_extract_all(entries, F.lit(r"(?:^|&)([^&=]*)="), 1)
+    blank = q.isNull() | (F.length(strip_blanks(q)) <= 1)
+    well_formed = (
+        (piece != "") & entries.rlike(_WELL_FORMED_PIECE) & (F.size(F.array_distinct(key_list)) == F.size(key_list))
+    )
+    usable = ~blank & well_formed
+    out = {"malformed": ~blank & ~well_formed}
+    for k in keys:
+        at = f"(?:^|&){re.escape(k)}="
+        out[k] = F.when(usable & entries.rlike(at), F.regexp_extract(entries, at + "([^&]*)", 1))
+    return out
+
+
 def query_params(q: Column | str) -> Column:
     """Parsed query map (see :func:`parse_query`)."""
     return parse_query(q)["params"]

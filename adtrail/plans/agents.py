@@ -65,7 +65,7 @@ def ua_app_families(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ua_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Browser or robot, device and operating system of each distinct page-event agent."""
-    agents = read_table(spark, tables_dir, "page_events").select("user_agent").distinct()
+    agents = read_table(spark, tables_dir, "page_events", spread=True).select("user_agent").distinct()
     return agents.select("user_agent", classify_agent("user_agent").alias("c")).select(
         "user_agent", *[f"c.{c}" for c in AGENT_FIELDS]
     )
@@ -74,7 +74,7 @@ def ua_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ua_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct page-event agent with its fourteen resolved columns: the general
     classification overlaid by the app-family fields."""
-    agents = read_table(spark, tables_dir, "page_events").select("user_agent").distinct()
+    agents = read_table(spark, tables_dir, "page_events", spread=True).select("user_agent").distinct()
     return with_resolved_agent(agents).select("user_agent", *AGENT_FIELDS)
 
 
@@ -99,13 +99,13 @@ def ua_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ua_enrich_page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page events with the fourteen agent columns (each distinct agent classified once)."""
-    events = read_table(spark, tables_dir, "page_events")
+    events = read_table(spark, tables_dir, "page_events", spread=True)
     return enrich_agents(events).select(*events.columns, *AGENT_FIELDS)
 
 
 def agent_family_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct page events and signed-in users per agent family."""
-    ev = read_table(spark, tables_dir, "page_events")
+    ev = read_table(spark, tables_dir, "page_events", spread=True)
     return ev.groupBy(agent_family("user_agent").alias("family")).agg(
         F.count_distinct("event_id").alias("events"),
         F.count_distinct(F.when(F.col("user_id") > 0, F.col("user_id"))).alias("users"),
@@ -114,7 +114,7 @@ def agent_family_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def app_version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distinct events and signed-in users per app family, app name and app version."""
-    ev = with_family_fields(read_table(spark, tables_dir, "page_events").select("date_", "event_id", "user_id", "user_agent"))
+    ev = with_family_fields(read_table(spark, tables_dir, "page_events", spread=True).select("date_", "event_id", "user_id", "user_agent"))
     kept = ev.where(F.col("family").isin(*APP_FAMILIES) & F.col("agent_name").isNotNull())
     return kept.groupBy("date_", "family", "agent_name", "agent_version").agg(
         F.count_distinct("event_id").alias("events"),

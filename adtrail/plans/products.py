@@ -9,8 +9,8 @@ from adtrail.operators import products
 from adtrail.sources.tables import read_table
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "lineitem")
+def _lines(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, tables_dir, "lineitem", spread=spread)
 
 
 def product_double(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def product_integral(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact product of each order's (1 - discount) factors as decimal(5,2), typed decimal(15,2)."""
     factor = F.round((1 - F.col("l_discount")).cast("decimal(10,4)"), 2).cast("decimal(5,2)")
-    return products.product_decimal(_lines(spark, tables_dir), ["l_orderkey"], factor)
+    return products.product_decimal(_lines(spark, tables_dir, spread=True), ["l_orderkey"], factor)
 
 
 # Reference SQL (DuckDB); compare within floating-point rounding.

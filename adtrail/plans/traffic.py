@@ -10,10 +10,13 @@ from pyspark.sql import types as T
 from adtrail.functions.sketches import approx_distinct
 from adtrail.functions.urls import (
     MALFORMED_KEY,
-    attribution_columns,
+    SOURCE_KEY,
+    TRAFFIC_SOURCE_COLUMN,
+    UTM_KEYS,
     leftover_params_json,
     overlay_maps,
     parse_query,
+    query_fields,
     url_path,
     url_query,
     url_section,
@@ -26,16 +29,15 @@ from adtrail.sources.tables import read_table
 
 
 def page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "page_events")
+    return read_table(spark, tables_dir, "page_events", spread=True)
 
 
 def with_section_and_utm(events: DataFrame) -> DataFrame:
-    """Add ``url_first_level`` (site section) and the utm columns to page events."""
-    parsed = parse_query(F.col("url_params"))
-    attrs = attribution_columns(parsed)
+    """Add ``url_first_level`` (site section) and the utm source and medium to page events."""
+    fields = query_fields("url_params", ["utm_source", "utm_medium"])
     return events.withColumns(
-        {"url_first_level": url_section("url", "client_type"), "utm_source": attrs["utm_source"],
-         "utm_medium": attrs["utm_medium"]}
+        {"url_first_level": url_section("url", "client_type"), "utm_source": fields["utm_source"],
+         "utm_medium": fields["utm_medium"]}
     )
 
 
@@ -48,10 +50,14 @@ def url_params(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Traffic source and the five utm parameters of every page event."""
     ev = page_events(spark, tables_dir)
-    attrs = attribution_columns(parse_query(F.col("url_params")))
-    names = [MALFORMED_KEY, "source", "traffic_source_param", "utm_source", "utm_medium", "utm_campaign",
-             "utm_term", "utm_content"]
-    return ev.select("event_id", *[attrs[n].alias(n) for n in names])
+    f = query_fields("url_params", [SOURCE_KEY, *UTM_KEYS])
+    return ev.select(
+        "event_id",
+        F.when(f["malformed"], F.col("url_params")).alias(MALFORMED_KEY),
+        f[SOURCE_KEY].alias("source"),
+        f[SOURCE_KEY].alias(TRAFFIC_SOURCE_COLUMN),
+        *[f[k].alias(k) for k in UTM_KEYS],
+    )
 
 
 def url_section_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def split_landing_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def malformed_queries(events: DataFrame) -> DataFrame:
     """Distinct malformed query strings with their event count and first and last day."""
-    flagged = events.select("url_params", "date_", parse_query("url_params")["malformed"].alias("bad"))
+    flagged = events.select("url_params", "date_", query_fields("url_params", [])["malformed"].alias("bad"))
     return (
         flagged.where("bad")
         .groupBy("url_params")

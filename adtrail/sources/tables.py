@@ -12,9 +12,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One named Parquet table of a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One named Parquet table of a tables folder (see :func:`spread_input` for ``spread``)."""
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    An input of few unsplittable files (one Parquet row group, one compressed
+    text file) is read by as many tasks as it has splits, and all per-row work
+    up to the first shuffle runs there.  Below ``min_partitions`` (default: the
+    default parallelism) rows are dealt round-robin across that many tasks;
+    inputs that already scan in parallel are left as they are.  Filters and
+    column pruning still reach the scan below the repartition.
+    """
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
@@ -31,7 +46,7 @@ def read_parquet_merged(spark: SparkSession, paths: str | Sequence[str]) -> Data
     the conformed frames.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+    return spread_input(spark.read.option("mergeSchema", "true").parquet(*paths))
 
 
 def write_tasks(df: DataFrame, partition_by: Sequence[str]) -> int:
