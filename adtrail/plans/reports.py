@@ -18,6 +18,7 @@ from adtrail.sql_snippets import clean_sql, date_sql, latest_run_filter
 from adtrail.sources.tables import (
     read_parquet_merged,
     read_partitioned,
+    spread_input,
     table_path,
     write_partitions_dynamic,
     write_tasks,
@@ -25,8 +26,8 @@ from adtrail.sources.tables import (
 
 
 def normalized(spark: SparkSession, tables_dir: str, table: str, keep_run_columns: bool = False) -> DataFrame:
-    """Flat rows of one export table (no write)."""
-    raw = read_parquet_merged(spark, table_path(tables_dir, table))
+    """Flat rows of one export table (no write); few-split inputs are spread over the cores first."""
+    raw = spread_input(read_parquet_merged(spark, table_path(tables_dir, table)))
     return normalize_report(raw, REPORTS[table], keep_run_columns=keep_run_columns)
 
 

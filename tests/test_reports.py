@@ -127,7 +127,10 @@ def test_colliding_names_rejected():
 
 
 def test_normalize_is_one_narrow_stage(spark, tiny):
-    df = reports.normalized(spark, tiny, "landing_page_report")
+    from adtrail.sources.tables import read_parquet_merged
+
+    raw = read_parquet_merged(spark, f"{tiny}/landing_page_report.parquet")
+    df = normalize_report(raw, REPORTS["landing_page_report"])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
