@@ -14,7 +14,7 @@ from adtrail.operators.reports import RUN_COLUMNS, ReportSpec, normalize_report,
 from adtrail.operators.restate import apply_export_runs, latest_run_rows
 from adtrail.plans.report_specs import REPORTS
 from adtrail.session import new_work_path
-from adtrail.sql_snippets import clean_sql, date_sql, latest_run_filter
+from adtrail.sql_snippets import clean_sql, date_sql, integer_text_sql, latest_run_filter, query_fields_sql
 from adtrail.sources.tables import (
     read_parquet_merged,
     read_partitioned,
@@ -233,3 +233,19 @@ def url_params_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = infer_json_schema(flat, "url_params")
     fields = {f"param_{snake_name(f.name)}": ([f.name], f.dataType) for f in schema.fields}
     return json_to_columns(flat, "url_params", fields)
+
+LANDING_PAGE_UTM_DAILY_SQL = f"""
+WITH f AS (
+  SELECT {clean_sql('account_id')} AS account_id, export_id, exported_at,
+         {date_sql('segments."date"')} AS date_,
+         coalesce(metrics.clicks, 0) AS clicks, coalesce(metrics.impressions, 0) AS impressions,
+         {integer_text_sql('metrics.costMicros')} AS cost_micros,
+         CASE WHEN position('?' IN expandedLandingPageView.expandedFinalUrl) > 0
+              THEN string_split(expandedLandingPageView.expandedFinalUrl, '?')[2] END AS q
+  FROM landing_page_report),
+     a AS (SELECT * FROM ({query_fields_sql('f', ('utm_source', 'utm_medium'), q='q')})),
+     l AS (SELECT * FROM a QUALIFY {latest_run_filter('account_id, date_')})
+SELECT date_, {clean_sql('utm_source')} AS utm_source, {clean_sql('utm_medium')} AS utm_medium,
+       sum(clicks) AS clicks, sum(impressions) AS impressions, sum(cost_micros) AS cost_micros
+FROM l GROUP BY ALL
+"""

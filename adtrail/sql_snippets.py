@@ -59,3 +59,11 @@ def query_fields_sql(source: str, keys: tuple[str, ...], q: str = "url_params")
         for k in keys
     )
     return f"SELECT * EXCLUDE (_pieces, _pairs), {cols} FROM ({checked})"
+
+
+def integer_text_sql(expr: str) -> str:
+    """Integer from text: trimmed, optional sign, digits, optional fraction dropped; else NULL."""
+    t = strip_sql(expr)
+    return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
+            f"coalesce(nullif(regexp_extract({t}, '^[+-]?([0-9]*)', 1), ''), '0') AS BIGINT) END)")

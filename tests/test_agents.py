@@ -107,3 +107,20 @@ def test_classifier_examples(spark):
     df = spark.createDataFrame([(c[0],) for c in cases], "ua string")
     for case, r in zip(cases, df.select(classify_agent("ua").alias("c")).collect()):
         assert (r.c.agent_class, r.c.agent_name, r.c.device_class, r.c.operating_system_name) == case[1:]
+
+
+def test_app_version_adoption_matches_brute_force(spark, odd):
+    got = {(r.date_, r.family, r.agent_name, r.agent_version): (r.events, r.users)
+           for r in agents.app_version_adoption(spark, odd).collect()}
+    rows = pq.read_table(f"{odd}/page_events.parquet", columns=["date_", "event_id", "user_id", "user_agent"]).to_pylist()
+    groups = {}
+    for r in rows:
+        fam, fields = ref.family_fields(r["user_agent"])
+        if fam == "other" or fields["agent_name"] is None:
+            continue
+        key = (r["date_"], fam, fields["agent_name"], fields["agent_version"])
+        ev, us = groups.setdefault(key, (set(), set()))
+        ev.add(r["event_id"])
+        if r["user_id"] is not None and r["user_id"] > 0:
+            us.add(r["user_id"])
+    assert got == {k: (len(e), len(u)) for k, (e, u) in groups.items()}

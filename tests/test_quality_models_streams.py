@@ -179,3 +179,24 @@ def test_streams_over_several_late_batches(spark, tiny, tmp_path):
     jobs.start_identity_stream(jobs.table_stream(spark, str(folder), "page_events", glob="part-*.parquet"),
                                ident, f"{base}/ic").awaitTermination()
     assert _same(ident.read(), identity.identity_map_incremental(spark, tiny))
+
+
+def test_exports_stream_over_run_batches_and_restart(spark, tiny, tmp_path):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq_
+    from adtrail.plans import reports
+    from adtrail.plans.report_specs import CAMPAIGNS
+    from adtrail.streaming import jobs
+
+    table = pq_.read_table(f"{tiny}/campaign_report.parquet")
+    months = pc.strftime(table.column("exported_at"), format="%Y-%m")
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    for i, m in enumerate(sorted(set(months.to_pylist()))):
+        pq_.write_table(table.filter(pc.equal(months, m)), folder / f"runs-{i:02d}.parquet")
+    base = new_work_path(spark, "test_exports_stream")
+    for _ in range(2):
+        source = jobs.table_stream(spark, str(folder), "campaign_report", glob="runs-*.parquet")
+        jobs.start_exports_stream(source, f"{base}/t", f"{base}/s", f"{base}/c").awaitTermination()
+    got = reports.read_report(spark, CAMPAIGNS, f"{base}/t")
+    assert _same(got, reports.report_campaigns_restated(spark, tiny))
