@@ -4,6 +4,7 @@ pairs, its incremental day-by-day form, and cookies shared between users."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -66,7 +67,9 @@ def read_identity_snapshot(spark: SparkSession, target: str) -> DataFrame:
     return read_partitioned(spark, target, SNAPSHOT_SCHEMA)
 
 
-def _register_events(spark: SparkSession, tables_dir: str, name: str = "page_events") -> str:
+def _register_events(spark: SparkSession, tables_dir: str) -> str:
+    """Register the folder's page events under a catalog name of this run and return the name."""
+    name = f"page_events_{uuid.uuid4().hex}"
     spark.read.parquet(table_path(tables_dir, "page_events")).createOrReplaceTempView(name)
     return name
 
