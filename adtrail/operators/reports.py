@@ -12,19 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtrail.functions.strings import parse_date, to_json_or_null
-from adtrail.operators.conform import (
-    Leaf,
-    check_unique_names,
-    clean_strings,
-    declared_leaves,
-    fill_zero,
-    flatten_to_schema,
-)
+from adtrail.operators.conform import Leaf, check_unique_names, clean_strings, declared_leaves, leaf_column
 
 # Columns that identify an export run; kept alongside report rows when a job
 # needs to order or replace runs.
@@ -44,7 +37,8 @@ class ReportSpec:
     tail_leaves: tuple[Leaf, ...] = ()
     # Columns added by ``step``, appended at the end.
     added_columns: tuple[str, ...] = ()
-    step: Callable[[DataFrame], DataFrame] | None = field(default=None, compare=False)
+    # Report-specific change of the column expressions (name -> Column), applied before cleaning.
+    step: Callable[[dict[str, Column]], dict[str, Column]] | None = field(default=None, compare=False)
 
     @property
     def leaves(self) -> list[Leaf]:
@@ -69,24 +63,30 @@ def normalize_report(df: DataFrame, spec: ReportSpec, keep_run_columns: bool = F
 
     Steps: lift and type every declared leaf (absent ones are typed NULLs),
     zero-fill, parse ``segments.date`` into ``date_``, turn arrays into JSON
-    text, run the report's own step, project to the declared order, and clean
-    every string column last.  With ``keep_run_columns`` the export run id and
-    time are carried at the end for run-aware jobs.
+    text, apply the report's own step, and clean every string column last.
+    The values are one projection and the cleaning a second, so the whole
+    conversion is a single narrow stage.  With ``keep_run_columns`` the export
+    run id and time are carried at the end for run-aware jobs.
     """
     if "account_id" not in df.columns:
         raise ValueError(f"{spec.name}: input needs an account_id column")
     run_cols = [c for c in RUN_COLUMNS if keep_run_columns]
     leaves = spec.leaves + list(spec.tail_leaves)
-    flat = flatten_to_schema(df, leaves, keep=["account_id", *run_cols])
-    flat = flat.withColumn("account_id", F.col("account_id").cast("string"))
-    flat = fill_zero(flat, spec.zero_fill)
-    arrays = [lf.name for lf in leaves if isinstance(lf.dtype, T.ArrayType)]
-    flat = flat.withColumns({"date_": parse_date("date"), **{a: to_json_or_null(a) for a in arrays}})
+    schema = df.schema
+    cols: dict[str, Column] = {lf.name: leaf_column(schema, lf.root, lf.path, lf.dtype) for lf in leaves}
+    for name in spec.zero_fill:
+        dtype = next(lf.dtype for lf in leaves if lf.name == name)
+        cols[name] = F.coalesce(cols[name], F.lit(0).cast(dtype))
+    for lf in leaves:
+        if isinstance(lf.dtype, T.ArrayType):
+            cols[lf.name] = to_json_or_null(cols[lf.name])
+    cols["date_"] = parse_date(cols.pop("date"))
+    cols["account_id"] = F.col("account_id").cast("string")
     if spec.step is not None:
-        flat = spec.step(flat)
-    out = flat.select(*spec.output_columns, *run_cols)
-    strings = [f.name for f in out.schema.fields if isinstance(f.dataType, T.StringType)]
-    return clean_strings(out, strings)
+        cols = spec.step(cols)
+    values = df.select(*[cols[c].alias(c) for c in spec.output_columns], *run_cols)
+    strings = [f.name for f in values.schema.fields if isinstance(f.dataType, T.StringType)]
+    return clean_strings(values, strings)
 
 
 def report_schema(spark, spec: ReportSpec) -> T.StructType:

@@ -5,8 +5,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import Column
 from pyspark.sql import types as T
 
 from adtrail.functions.strings import pad_int, parse_date
@@ -46,31 +45,30 @@ def _schema(ddl: str) -> T.StructType:
     return T.StructType(roots)
 
 
-def _pad_hour(df: DataFrame) -> DataFrame:
-    return df.withColumn("hour", pad_int("hour"))
+def _pad_hour(cols: dict[str, Column]) -> dict[str, Column]:
+    return {**cols, "hour": pad_int(cols["hour"])}
 
 
-def _start_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("campaign_start_date", parse_date("campaign_start_date"))
+def _start_date(cols: dict[str, Column]) -> dict[str, Column]:
+    return {**cols, "campaign_start_date": parse_date(cols["campaign_start_date"])}
 
 
 LANDING_URL_COLUMNS = (TRAFFIC_SOURCE_COLUMN, *UTM_KEYS, "url_first_level", "url_params")
 
 
-def _landing_urls(df: DataFrame) -> DataFrame:
+def _landing_urls(cols: dict[str, Column]) -> dict[str, Column]:
     """Section and attribution of the expanded URL: the path after its last '.com'
     gives the section; the text between its first and second '?' gives the
     traffic source, the utm columns and the leftover parameters as JSON."""
-    url = F.col("expanded_final_url")
+    url = cols["expanded_final_url"]
     parsed = parse_query(url_query(url))
     attrs = attribution_columns(parsed)
-    return df.withColumns(
-        {
-            **{k: attrs[k] for k in (TRAFFIC_SOURCE_COLUMN, *UTM_KEYS)},
-            "url_first_level": url_section(url_path(url)),
-            "url_params": leftover_params_json(parsed["params"]),
-        }
-    )
+    return {
+        **cols,
+        **{k: attrs[k] for k in (TRAFFIC_SOURCE_COLUMN, *UTM_KEYS)},
+        "url_first_level": url_section(url_path(url)),
+        "url_params": leftover_params_json(parsed["params"]),
+    }
 
 
 CAMPAIGNS = ReportSpec(
