@@ -200,3 +200,15 @@ def test_exports_stream_over_run_batches_and_restart(spark, tiny, tmp_path):
         jobs.start_exports_stream(source, f"{base}/t", f"{base}/s", f"{base}/c").awaitTermination()
     got = reports.read_report(spark, CAMPAIGNS, f"{base}/t")
     assert _same(got, reports.report_campaigns_restated(spark, tiny))
+
+
+def test_suggestions_follow_the_profile(spark):
+    from adtrail.operators.quality import suggest_constraints
+
+    rows = [(i, "CONFIRMED" if i % 5 else "PENDING", float(i), "12" if i % 2 else None) for i in range(1, 41)]
+    rows.append((41, "RARE", 3.0, "7"))
+    df = spark.createDataFrame(rows, "order_id int, status string, amount double, code string")
+    got = {(r.column_name, r.rule) for r in suggest_constraints(df).collect()}
+    assert ("order_id", "CompleteIfComplete") in got and ("amount", "NonNegativeNumbers") in got
+    assert ("code", "RetainCompleteness") in got and ("code", "RetainType") in got
+    assert ("status", "CategoricalRange") in got and ("status", "FractionalCategoricalRange") in got
