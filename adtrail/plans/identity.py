@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from adtrail.operators.identity import (
     DEFAULT_START,
-    PAIR_KEYS,
     first_seen,
     kept_identity_rows,
     merge_first_seen,
@@ -181,9 +180,6 @@ def shared_cookies(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["identity_map", "identity_map_snapshot_replace", "identity_map_incremental", "shared_cookies",
-           "IdentityMapStore", "identity_snapshot", "write_identity_snapshot", "PAIR_KEYS"]
-
 
 # Reference SQL (DuckDB): the first-seen map over all days, and the cookies it shares.
 FIRST_SEEN_PAIRS_SQL = """

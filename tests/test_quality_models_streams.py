@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 from adtrail.operators.quality import (
     MetricsRepository, daily_sizes, histogram, profile, rate_of_change, type_counts, verify,
 )
-from adtrail.plans import audits, identity, models, quality, traffic
+from adtrail.plans import identity, models, quality, traffic
 from adtrail.session import new_work_path
 from adtrail.sources.manifests import invalid_manifests, manifest_rows
 
