@@ -134,3 +134,29 @@ FROM (SELECT event_id, user_id,
       FROM page_events)
 GROUP BY family
 """
+
+# A well-formed agent CSV line: id, comma, then a quoted ("" escapes a quote) or unquoted agent.
+_CSV_LINE = r'^(-?[0-9]+),(?:"((?:[^"]|"")*)"|([^",]*))$'
+
+DECODED_CSV_LINES_SQL = f"""
+WITH m AS (
+  SELECT line_id, line,
+         regexp_full_match(line, '{_CSV_LINE[1:-1]}') AS shaped,
+         TRY_CAST(regexp_extract(line, '{_CSV_LINE}', 1) AS BIGINT) AS parsed_id
+  FROM agent_lines WHERE line <> '')
+SELECT line_id,
+       CASE WHEN shaped AND parsed_id IS NOT NULL THEN parsed_id END AS id,
+       CASE WHEN shaped AND parsed_id IS NOT NULL THEN
+            CASE WHEN regexp_matches(line, '^-?[0-9]+,"')
+                 THEN replace(regexp_extract(line, '{_CSV_LINE}', 2), '""', '"')
+                 ELSE nullif(regexp_extract(line, '{_CSV_LINE}', 3), '') END END AS user_agent,
+       NOT (shaped AND parsed_id IS NOT NULL) AS malformed
+FROM m
+"""
+
+VALID_CSV_ROWS_SQL = f"SELECT id, user_agent FROM ({DECODED_CSV_LINES_SQL}) WHERE NOT malformed"
+
+SORTED_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY id, user_agent NULLS FIRST) AS INTEGER) AS rank, id, user_agent
+FROM ({VALID_CSV_ROWS_SQL}) ORDER BY id, user_agent NULLS FIRST LIMIT 20
+"""

@@ -24,7 +24,7 @@ from adtrail.functions.urls import (
 from adtrail.operators.conform import clean_all_strings
 from adtrail.operators.gaps import daily_gaps
 from adtrail.session import new_work_path
-from adtrail.sql_snippets import clean_sql, query_fields_sql
+from adtrail.sql_snippets import clean_sql, query_fields_sql, strip_sql
 from adtrail.sources.tables import read_table
 
 
@@ -243,3 +243,14 @@ FROM attributed a
 JOIN sections s ON a.url IS NOT DISTINCT FROM s.url AND a.client_type IS NOT DISTINCT FROM s.client_type
 GROUP BY a.date_, s.url_first_level, a.utm_source, a.utm_medium
 """
+
+QUERY_KEY_COUNTS_SQL = f"""
+WITH parsed AS ({query_fields_sql('page_events', ())}),
+     keyed AS (
+       SELECT CASE WHEN malformed THEN ['url_params_row']
+                   ELSE list_transform(string_split(regexp_replace(
+                          {strip_sql("regexp_extract(url_params, '([^?]+)[?]*$', 1)")},
+                          '[\\x00-\\x20]*&[\\x00-\\x20]*', '&', 'g'), '&'), lambda e: split_part(e, '=', 1)) END AS ks
+       FROM parsed WHERE NOT blank)
+SELECT k AS key_name, 'string' AS value_type, count(*) AS events FROM (SELECT unnest(ks) AS k FROM keyed) GROUP BY k
+"""
