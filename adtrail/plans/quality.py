@@ -143,3 +143,25 @@ FROM cols CROSS JOIN kinds
 LEFT JOIN c ON c.column_name = cols.column_name AND c.value_type = kinds.value_type
 GROUP BY cols.column_name, kinds.value_type
 """
+
+ORDER_CHECKS_SQL = """
+WITH t AS (SELECT count(*) AS n, count(order_id) AS ids,
+                  count(*) FILTER (WHERE status IS NULL OR status IN ('CONFIRMED', 'PENDING', 'DELETED')) AS in_set,
+                  count(*) FILTER (WHERE coalesce(amount, 0) >= 0) AS non_negative, max(amount) AS top
+           FROM order_batches),
+     u AS (SELECT sum(c) FILTER (WHERE c = 1) AS once, sum(c) AS total
+           FROM (SELECT order_id, count(*) AS c FROM order_batches WHERE order_id IS NOT NULL GROUP BY order_id)),
+     m AS (
+       SELECT 1 AS position, 'Size == 5' AS constraint_name, CAST(n AS DOUBLE) AS metric, 5.0 AS target FROM t
+       UNION ALL SELECT 2, 'order_id is complete', CAST(ids AS DOUBLE) / nullif(n, 0), 1.0 FROM t
+       UNION ALL SELECT 3, 'order_id is unique', CAST(once AS DOUBLE) / nullif(total, 0), 1.0 FROM u
+       UNION ALL SELECT 4, 'productName is complete', CAST(NULL AS DOUBLE), 1.0
+       UNION ALL SELECT 5, 'status contained in CONFIRMED, PENDING, DELETED', CAST(in_set AS DOUBLE) / nullif(n, 0), 1.0 FROM t
+       UNION ALL SELECT 6, 'amount is non-negative', CAST(non_negative AS DOUBLE) / nullif(n, 0), 1.0 FROM t
+       UNION ALL SELECT 7, 'Maximum amount == 100', top, 100.0 FROM t),
+     s AS (SELECT position, constraint_name, metric,
+                  CASE WHEN metric = target THEN 'Success' ELSE 'Failure' END AS status FROM m)
+SELECT CAST(position AS INTEGER) AS position, constraint_name, metric, status,
+       CASE WHEN bool_or(status = 'Failure') OVER () THEN 'Error' ELSE 'Success' END AS check_status
+FROM s
+"""
