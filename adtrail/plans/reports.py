@@ -249,3 +249,36 @@ SELECT date_, {clean_sql('utm_source')} AS utm_source, {clean_sql('utm_medium')}
        sum(clicks) AS clicks, sum(impressions) AS impressions, sum(cost_micros) AS cost_micros
 FROM l GROUP BY ALL
 """
+
+
+def _zero(expr: str, sql_type: str = "BIGINT") -> str:
+    return f"coalesce(CAST({expr} AS {sql_type}), CAST(0 AS {sql_type}))"
+
+
+GENDER_REPORT_SQL = f"""
+SELECT {clean_sql('campaign.id')} AS campaign_id, {clean_sql('campaign.name')} AS campaign_name,
+       {clean_sql('adGroup.id')} AS ad_group_id, {clean_sql('adGroup.name')} AS ad_group_name,
+       {_zero('metrics.allConversions')} AS all_conversions, {_zero('metrics.clicks')} AS clicks,
+       {_zero('metrics.costMicros')} AS cost_micros, {_zero('metrics.impressions')} AS impressions,
+       {date_sql('segments."date"')} AS date_, {clean_sql('genderView.resourceName')} AS resource_name,
+       {clean_sql('account_id')} AS account_id
+FROM gender_report
+"""
+
+GEO_REPORT_SQL = f"""
+SELECT {clean_sql('campaign.id')} AS campaign_id, {clean_sql('campaign.name')} AS campaign_name,
+       {date_sql('campaign.startDate')} AS campaign_start_date,
+       {clean_sql('adGroup.id')} AS ad_group_id, {clean_sql('adGroup.name')} AS ad_group_name,
+       {_zero('metrics.allConversions')} AS all_conversions, {_zero('metrics.averageCpc', 'FLOAT')} AS average_cpc,
+       {_zero('metrics.clicks')} AS clicks,
+       {_zero('TRY_CAST(trunc(metrics.conversions) AS BIGINT)')} AS conversions,
+       {_zero('metrics.costMicros')} AS cost_micros,
+       {_zero('metrics.crossDeviceConversions', 'FLOAT')} AS cross_device_conversions,
+       {_zero('metrics.ctr', 'FLOAT')} AS ctr, {_zero('metrics.impressions')} AS impressions,
+       {_zero('metrics.interactions')} AS interactions, {_zero('metrics.videoViews')} AS video_views,
+       {_zero('metrics.viewThroughConversions')} AS view_through_conversions,
+       {date_sql('segments."date"')} AS date_, {clean_sql('segments.device')} AS device,
+       {clean_sql('geographicView.countryCriterionId')} AS country_criterion_id,
+       {clean_sql('geographicView.locationType')} AS location_type, {clean_sql('account_id')} AS account_id
+FROM geo_report
+"""
