@@ -282,3 +282,77 @@ SELECT {clean_sql('campaign.id')} AS campaign_id, {clean_sql('campaign.name')} A
        {clean_sql('geographicView.locationType')} AS location_type, {clean_sql('account_id')} AS account_id
 FROM geo_report
 """
+
+
+def _labels(expr: str) -> str:
+    return clean_sql(f"CASE WHEN {expr} IS NULL THEN NULL ELSE CAST(to_json({expr}) AS VARCHAR) END")
+
+
+def _trunc(expr: str) -> str:
+    return _zero(f"TRY_CAST(trunc({expr}) AS BIGINT)")
+
+
+AD_GROUP_REPORT_SQL = f"""
+SELECT {clean_sql('campaign.baseCampaign')} AS campaign_base_campaign, {clean_sql('campaign.id')} AS campaign_id,
+       {clean_sql('campaign.status')} AS campaign_status, {clean_sql('adGroup.baseAdGroup')} AS base_ad_group,
+       {clean_sql('adGroup.campaign')} AS campaign, {_zero(integer_text_sql('adGroup.cpcBidMicros'))} AS cpc_bid_micros,
+       {clean_sql('adGroup.id')} AS id, {_labels('adGroup.labels')} AS labels, {clean_sql('adGroup.name')} AS name,
+       {clean_sql('adGroup.status')} AS status, {_zero('adGroup.targetCpaMicros')} AS target_cpa_micros,
+       {_zero('metrics.absoluteTopImpressionPercentage', 'FLOAT')} AS absolute_top_impression_percentage,
+       {_zero('metrics.allConversions')} AS all_conversions, {_zero('metrics.bounceRate', 'FLOAT')} AS bounce_rate,
+       {_zero('metrics.clicks')} AS clicks, {_trunc('metrics.conversions')} AS conversions,
+       {_zero('metrics.costMicros')} AS cost_micros,
+       {_zero('metrics.crossDeviceConversions', 'FLOAT')} AS cross_device_conversions,
+       {_zero('metrics.impressions')} AS impressions, {_zero('metrics.percentNewVisitors', 'FLOAT')} AS percent_new_visitors,
+       {_zero('metrics.searchImpressionShare', 'FLOAT')} AS search_impression_share,
+       {_zero('metrics.topImpressionPercentage', 'FLOAT')} AS top_impression_percentage,
+       CAST(0 AS BIGINT) AS video_views,
+       {date_sql('segments."date"')} AS date_, {clean_sql('account_id')} AS account_id
+FROM ad_group_report
+"""
+
+CAMPAIGN_REPORT_SQL = f"""
+SELECT {clean_sql('campaign.id')} AS id, {clean_sql('campaign.name')} AS name, {clean_sql('campaign.status')} AS status,
+       {clean_sql('campaign.campaignGroup')} AS campaign_group,
+       {clean_sql('campaign.advertisingChannelType')} AS advertising_channel_type,
+       {clean_sql('campaign.baseCampaign')} AS base_campaign,
+       {clean_sql('campaign.biddingStrategyType')} AS bidding_strategy_type,
+       {clean_sql('campaign.experimentType')} AS experiment_type, {_labels('campaign.labels')} AS labels,
+       {_trunc('metrics.allConversions')} AS all_conversions, metrics.clicks AS clicks,
+       {_trunc('metrics.conversions')} AS conversions, metrics.costMicros AS cost_micros,
+       metrics.impressions AS impressions,
+       {_zero('metrics.searchImpressionShare', 'FLOAT')} AS search_impression_share,
+       metrics.videoViews AS video_views, metrics.viewThroughConversions AS view_through_conversions,
+       campaignBudget.amountMicros AS amount_micros, {clean_sql('segments.adNetworkType')} AS ad_network_type,
+       {date_sql('segments."date"')} AS date_,
+       CASE WHEN segments.hour IS NULL THEN NULL ELSE format('{{:02d}}', segments.hour) END AS hour,
+       {clean_sql('account_id')} AS account_id
+FROM campaign_report
+"""
+
+KEYWORD_REPORT_SQL = f"""
+SELECT {clean_sql('campaign.baseCampaign')} AS campaign_base_campaign, {clean_sql('campaign.id')} AS campaign_id,
+       {_labels('campaign.labels')} AS campaign_labels, {clean_sql('campaign.name')} AS campaign_name,
+       {clean_sql('campaign.status')} AS campaign_status, {clean_sql('adGroup.baseAdGroup')} AS ad_group_base_ad_group,
+       {clean_sql('adGroup.id')} AS ad_group_id, {_labels('adGroup.labels')} AS ad_group_labels,
+       {clean_sql('adGroup.name')} AS ad_group_name, {clean_sql('adGroup.status')} AS ad_group_status,
+       adGroup.targetCpaMicros AS ad_group_target_cpa_micros,
+       {_zero('metrics.absoluteTopImpressionPercentage', 'FLOAT')} AS absolute_top_impression_percentage,
+       {_zero('metrics.allConversions')} AS all_conversions, {_zero('metrics.averageCost', 'FLOAT')} AS average_cost,
+       {_zero('metrics.averageCpc', 'FLOAT')} AS average_cpc, {_zero('metrics.clicks')} AS clicks,
+       {_zero('metrics.costMicros')} AS cost_micros, {_zero('metrics.conversions', 'FLOAT')} AS conversions,
+       {_zero('metrics.ctr', 'FLOAT')} AS ctr, {_zero('metrics.engagements')} AS engagements,
+       {clean_sql('metrics.historicalCreativeQualityScore')} AS historical_creative_quality_score,
+       {clean_sql('metrics.historicalLandingPageQualityScore')} AS historical_landing_page_quality_score,
+       {_zero('metrics.historicalQualityScore', 'INTEGER')} AS historical_quality_score,
+       {clean_sql('metrics.historicalSearchPredictedCtr')} AS historical_search_predicted_ctr,
+       {_zero('metrics.impressions')} AS impressions, {_zero('metrics.interactions')} AS interactions,
+       {_zero('metrics.searchImpressionShare', 'FLOAT')} AS search_impression_share,
+       {_zero('metrics.searchTopImpressionShare', 'FLOAT')} AS search_top_impression_share,
+       {_zero('metrics.videoViews')} AS video_views,
+       {clean_sql('adGroupCriterion.criterionId')} AS ad_group_criterion_criterion_id,
+       {date_sql('segments."date"')} AS date_, {clean_sql('keywordsView.resourceName')} AS resource_name,
+       {clean_sql('account_id')} AS account_id, {clean_sql('adGroupCriterion.keyword."text"')} AS "text",
+       {clean_sql('adGroupCriterion.keyword.matchType')} AS match_type
+FROM keyword_report
+"""
