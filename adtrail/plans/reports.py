@@ -14,7 +14,15 @@ from adtrail.operators.reports import RUN_COLUMNS, ReportSpec, normalize_report,
 from adtrail.operators.restate import apply_export_runs, latest_run_rows
 from adtrail.plans.report_specs import REPORTS
 from adtrail.session import new_work_path
-from adtrail.sql_snippets import clean_sql, date_sql, integer_text_sql, latest_run_filter, query_fields_sql
+from adtrail.sql_snippets import (
+    clean_sql,
+    date_sql,
+    integer_text_sql,
+    latest_run_filter,
+    query_fields_sql,
+    section_sql,
+    strip_sql,
+)
 from adtrail.sources.tables import (
     read_parquet_merged,
     read_partitioned,
@@ -356,3 +364,58 @@ SELECT {clean_sql('campaign.baseCampaign')} AS campaign_base_campaign, {clean_sq
        {clean_sql('adGroupCriterion.keyword.matchType')} AS match_type
 FROM keyword_report
 """
+
+_PROMOTED = "('source', 'traffic_source_param', 'utm_source', 'utm_medium', 'utm_campaign', 'utm_term', 'utm_content')"
+
+LANDING_PAGE_REPORT_SQL = f"""
+WITH raw AS (
+  SELECT *, expandedLandingPageView.expandedFinalUrl AS u,
+         CASE WHEN position('?' IN expandedLandingPageView.expandedFinalUrl) > 0
+              THEN string_split(expandedLandingPageView.expandedFinalUrl, '?')[2] END AS q
+  FROM landing_page_report),
+     parsed AS (SELECT * FROM ({query_fields_sql('raw', ('source', 'utm_source', 'utm_medium', 'utm_campaign', 'utm_term', 'utm_content'), q='q')})),
+     pairs AS (
+       SELECT *, list_transform(string_split(regexp_replace({strip_sql("regexp_extract(q, '([^?]+)[?]*$', 1)")},
+                                  '[\\x00-\\x20]*&[\\x00-\\x20]*', '&', 'g'), '&'),
+                                lambda e: string_split(e, '=')) AS kv
+       FROM parsed)
+SELECT {clean_sql('customer.id')} AS customer_id, {clean_sql('campaign.baseCampaign')} AS campaign_base_campaign,
+       {clean_sql('campaign.id')} AS campaign_id, {clean_sql('campaign.name')} AS campaign_name,
+       {clean_sql('campaign.servingStatus')} AS campaign_serving_status,
+       {clean_sql('adGroup.baseAdGroup')} AS ad_group_base_ad_group, {clean_sql('adGroup.campaign')} AS ad_group_campaign,
+       {clean_sql('adGroup.id')} AS ad_group_id, {_labels('adGroup.labels')} AS ad_group_labels,
+       {clean_sql('adGroup.name')} AS ad_group_name,
+       {_zero('metrics.allConversions')} AS all_conversions, {_zero('metrics.averageCpc', 'FLOAT')} AS average_cpc,
+       {_zero('metrics.clicks')} AS clicks, {_trunc('metrics.conversions')} AS conversions,
+       {integer_text_sql('metrics.costMicros')} AS cost_micros, {_zero('metrics.engagements')} AS engagements,
+       {_zero('metrics.impressions')} AS impressions, {_zero('metrics.videoViews')} AS video_views,
+       {clean_sql('segments.adNetworkType')} AS ad_network_type, {date_sql('segments."date"')} AS date_,
+       {clean_sql('segments.device')} AS device, {clean_sql('landingPageView.unexpandedFinalUrl')} AS unexpanded_final_url,
+       {clean_sql('landingPageView.resourceName')} AS resource_name, {clean_sql('u')} AS expanded_final_url,
+       {clean_sql('account_id')} AS account_id, {clean_sql('source')} AS traffic_source_param,
+       {clean_sql('utm_source')} AS utm_source, {clean_sql('utm_medium')} AS utm_medium,
+       {clean_sql('utm_campaign')} AS utm_campaign, {clean_sql('utm_term')} AS utm_term,
+       {clean_sql('utm_content')} AS utm_content,
+       {section_sql("CASE WHEN u IS NULL THEN NULL WHEN position('.com' IN u) > 0 THEN split_part(u, '.com', -1) ELSE '' END")}
+         AS url_first_level,
+       {clean_sql("""CASE WHEN blank THEN NULL
+             WHEN malformed THEN CAST(json_object('url_params_row', q) AS VARCHAR)
+             ELSE CAST(to_json(map_from_entries(list_transform(
+                    list_sort(list_filter(kv, lambda p: p[1] NOT IN """ + _PROMOTED + """)),
+                    lambda p: {'k': p[1], 'v': p[2]}))) AS VARCHAR) END""")} AS url_params
+FROM pairs
+"""
+
+
+def _restated_sql(report_sql: str, table: str, partition: str) -> str:
+    """Rows of the latest export run holding each partition, from a report statement."""
+    with_runs = report_sql.replace(f"FROM {table}", f", export_id AS _run, exported_at AS _run_at FROM {table}")
+    with_runs = with_runs.replace("FROM pairs", ", export_id AS _run, exported_at AS _run_at FROM pairs")
+    return f"""
+SELECT * EXCLUDE (_run, _run_at) FROM ({with_runs})
+QUALIFY _run = first_value(_run) OVER (PARTITION BY {partition} ORDER BY _run_at DESC, _run DESC)
+"""
+
+
+CAMPAIGNS_RESTATED_SQL = _restated_sql(CAMPAIGN_REPORT_SQL, "campaign_report", "account_id, date_, hour")
+LANDING_PAGES_RESTATED_SQL = _restated_sql(LANDING_PAGE_REPORT_SQL, "landing_page_report", "account_id, date_")

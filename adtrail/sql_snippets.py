@@ -67,3 +67,19 @@ def integer_text_sql(expr: str) -> str:
     return (f"(CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
             f"THEN TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || "
             f"coalesce(nullif(regexp_extract({t}, '^[+-]?([0-9]*)', 1), ''), '0') AS BIGINT) END)")
+
+
+def section_sql(path: str, client: str = "'any'") -> str:
+    """Site section of a path expression by the ordered rules, cleaned."""
+    s = f"string_split({path}, '/')"
+    v = f"""(CASE WHEN {clean_sql(f'{s}[1]')} IS NOT NULL THEN NULL
+          WHEN {s}[2] = 'account' THEN {s}[3]
+          WHEN {s}[2] = 'marketplace'
+               AND regexp_full_match(split_part({s}[3], '-', 1), '[\\x00-\\x20]*[+-]?[0-9]+[\\x00-\\x20]*')
+               AND {s}[4] IS NOT NULL THEN 'marketplace:' || {s}[4]
+          WHEN {s}[2] = 'alpha-picks' AND {s}[3] IS NOT NULL THEN 'alpha-picks:' || {s}[3]
+          WHEN {s}[2] = 'https:' THEN {s}[5]
+          WHEN {path} = '/' THEN 'home'
+          WHEN {path} IS NULL AND starts_with({client}, 'Mobile Apps') THEN 'home'
+          ELSE {s}[2] END)"""
+    return clean_sql(v)
