@@ -33,3 +33,31 @@ def product_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
 ORDER_DISCOUNT_PRODUCT_SQL = """
 SELECT l_orderkey, product(1 - l_discount) AS product FROM lineitem GROUP BY l_orderkey
 """
+
+# Exact folds in 128-bit integers; the order-line groups here hold at most a few dozen factors.
+LINE_NUMBER_PRODUCT_SQL = """
+WITH g AS (SELECT l_orderkey, list(CAST(l_linenumber AS HUGEINT)) FILTER (WHERE l_linenumber IS NOT NULL) AS xs
+           FROM lineitem GROUP BY l_orderkey)
+SELECT l_orderkey,
+       CASE WHEN xs IS NULL OR len(xs) = 0 THEN NULL
+            WHEN list_contains(xs, 0) THEN CAST(0 AS BIGINT)
+            ELSE TRY_CAST(list_reduce(xs, lambda a, b: a * b) AS BIGINT) END AS product
+FROM g
+"""
+
+DISCOUNT_FACTOR_PRODUCT_SQL = """
+WITH f AS (SELECT l_orderkey,
+                  CAST(round(CAST(1 - l_discount AS DECIMAL(10, 4)), 2) * 100 AS HUGEINT) AS u
+           FROM lineitem),
+     g AS (SELECT l_orderkey, list(u) FILTER (WHERE u IS NOT NULL) AS us FROM f GROUP BY l_orderkey),
+     p AS (SELECT l_orderkey, len(us) AS n, CASE WHEN len(us) > 0 THEN list_reduce(us, lambda a, b: a * b) END AS prod
+           FROM g),
+     r AS (SELECT l_orderkey, prod,
+                  (abs(prod) + 5 * pow(10, 2 * n - 3)::HUGEINT) // pow(10, 2 * n - 2)::HUGEINT AS q
+           FROM p WHERE n > 1
+           UNION ALL SELECT l_orderkey, prod, abs(prod) FROM p WHERE n = 1)
+SELECT g.l_orderkey,
+       CASE WHEN r.q IS NULL OR r.q >= 1000000000000000 THEN NULL
+            ELSE CAST(sign(r.prod) * r.q AS DECIMAL(15, 2)) / 100 END AS product
+FROM g LEFT JOIN r USING (l_orderkey)
+"""
