@@ -165,3 +165,15 @@ SELECT CAST(position AS INTEGER) AS position, constraint_name, metric, status,
        CASE WHEN bool_or(status = 'Failure') OVER () THEN 'Error' ELSE 'Success' END AS check_status
 FROM s
 """
+
+VALUE_HISTOGRAM_SQL = """
+WITH v AS (SELECT 'order_id' AS column_name, CAST(order_id AS VARCHAR) AS value FROM order_batches
+           UNION ALL SELECT 'label', label FROM order_batches
+           UNION ALL SELECT 'amount', CAST(amount AS VARCHAR) FROM order_batches
+           UNION ALL SELECT 'status', status FROM order_batches
+           UNION ALL SELECT 'batch_date', strftime(batch_date, '%Y-%m-%d') FROM order_batches),
+     c AS (SELECT column_name, value, count(*) AS rows FROM v GROUP BY column_name, value),
+     q AS (SELECT column_name, count(*) AS n, sum(rows) AS total FROM c GROUP BY column_name)
+SELECT c.column_name, c.value, c.rows, CAST(c.rows AS DOUBLE) / q.total AS ratio
+FROM c JOIN q USING (column_name) WHERE q.n <= 120
+"""
