@@ -160,3 +160,46 @@ SORTED_PREVIEW_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY id, user_agent NULLS FIRST) AS INTEGER) AS rank, id, user_agent
 FROM ({VALID_CSV_ROWS_SQL}) ORDER BY id, user_agent NULLS FIRST LIMIT 20
 """
+
+
+def _unknown_sql(expr: str) -> str:
+    return f"CASE WHEN {expr} = '??' THEN 'Unknown' ELSE {expr} END"
+
+
+APP_FAMILY_FIELDS_SQL = f"""
+WITH a AS (SELECT DISTINCT user_agent FROM ({VALID_CSV_ROWS_SQL}) WHERE user_agent IS NOT NULL),
+     f AS (SELECT user_agent,
+                  CASE WHEN regexp_matches(user_agent, '(?s)^demo-.*-wrapper') THEN 'app'
+                       WHEN contains(user_agent, 'com.example.webwrapper') THEN 'web_wrapper'
+                       WHEN regexp_matches(user_agent, '(?s)Demo.*App') THEN 'legacy_app' END AS family,
+                  string_split(rtrim(user_agent, ' '), ' ') AS t
+           FROM a),
+     v AS (SELECT user_agent, family, t, len(t) AS n, starts_with(t[1], 'demo-android-wrapper') AS android FROM f
+           WHERE family IS NOT NULL),
+     x AS (SELECT user_agent, family,
+                  CASE family WHEN 'app' THEN (CASE WHEN android THEN n >= 2 ELSE n >= 1 END)
+                              WHEN 'web_wrapper' THEN n >= 6 ELSE n >= 11 END AS ok,
+                  CASE WHEN family = 'legacy_app' THEN split_part(t[11], '/', -1)
+                       ELSE lower(split_part(t[1], '/', 1)) END AS name,
+                  CASE WHEN family = 'legacy_app' THEN split_part(t[10], '/', -1)
+                       ELSE split_part(split_part(t[1], '/', -1), '(', 1) END AS version,
+                  CASE family WHEN 'app' THEN (CASE WHEN android THEN split_part(split_part(t[2], '(', -1), ';', 1)
+                                                    ELSE split_part(t[n], '/', 1) END)
+                              WHEN 'web_wrapper' THEN t[4]
+                              ELSE (CASE lower(split_part(t[7], '/', 1)) WHEN 'ios' THEN 'iOS' WHEN 'android' THEN 'Android'
+                                         ELSE split_part(t[7], '/', 1) END) END AS os_name,
+                  CASE family WHEN 'app' THEN (CASE WHEN android THEN split_part(t[n], ')', 1)
+                                                    ELSE split_part(split_part(t[n], '/', -1), ')', 1) END)
+                              WHEN 'web_wrapper' THEN split_part(t[6], ';', 1)
+                              ELSE split_part(t[7], '/', -1) END AS os_version
+           FROM v)
+SELECT user_agent, family,
+       CASE WHEN ok THEN {_unknown_sql('name')} END AS agent_name,
+       CASE WHEN ok THEN {_unknown_sql('version')} END AS agent_version,
+       CASE WHEN ok THEN {_unknown_sql("name || ' ' || version")} END AS agent_name_version,
+       CASE WHEN ok THEN {_unknown_sql("name || ' ' || version")} END AS agent_name_version_major,
+       CASE WHEN ok THEN {_unknown_sql('os_name')} END AS operating_system_name,
+       CASE WHEN ok THEN {_unknown_sql('os_version')} END AS operating_system_version,
+       CASE WHEN ok AND family = 'legacy_app' THEN {_unknown_sql('os_version')} END AS operating_system_version_major
+FROM x
+"""
