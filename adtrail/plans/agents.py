@@ -203,3 +203,14 @@ SELECT user_agent, family,
        CASE WHEN ok AND family = 'legacy_app' THEN {_unknown_sql('os_version')} END AS operating_system_version_major
 FROM x
 """
+
+APP_VERSION_ADOPTION_SQL = f"""
+WITH fields AS ({APP_FAMILY_FIELDS_SQL.replace(
+    f"SELECT DISTINCT user_agent FROM ({VALID_CSV_ROWS_SQL}) WHERE user_agent IS NOT NULL",
+    "SELECT DISTINCT user_agent FROM page_events WHERE user_agent IS NOT NULL")})
+SELECT e.date_, f.family, f.agent_name, f.agent_version, count(DISTINCT e.event_id) AS events,
+       count(DISTINCT CASE WHEN e.user_id > 0 THEN e.user_id END) AS users
+FROM page_events e JOIN fields f ON e.user_agent = f.user_agent
+WHERE f.agent_name IS NOT NULL
+GROUP BY e.date_, f.family, f.agent_name, f.agent_version
+"""
