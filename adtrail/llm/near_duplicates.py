@@ -25,11 +25,11 @@ from adtrail.llm.rows import with_result
 from adtrail.llm.texthash import Words, mix, slices
 
 #: Signature slots, a prime number, so that each shingle can rank them by steps of its own.
-SLOTS = 251
+SLOTS = 509
 #: 31 bands of 4 slots miss a pair of similarity 0.75 once in 100,000 times.
 BANDS, BAND_SLOTS = 31, 4
 #: Longs that hold two bits of each slot, to estimate similarities without the sets.
-BIT_WORDS = 8
+BIT_WORDS = 16
 
 _SKETCH = T.StructType([
     T.StructField("n_shingles", T.LongType(), False),
