@@ -107,7 +107,7 @@ def remove_shared_passages(df: DataFrame, id_column: str = "doc_id", text: str =
     shared = anchors.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("anchor")
     places = anchors.select("anchor", "id", "place").join(shared, "anchor").groupBy("id").agg(F.collect_list("place").alias("places"))
     places = places.join(copies, "id", "left_anti")
-    windows = rows.join(places, "id").select("id", "text", "places").mapInArrow(
+    windows = known.join(places, "id").select("id", "text", "places").mapInArrow(
         lambda batches: _windows(batches, words, size), f"window long, id {id_type}, start int")
     owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
     taken = windows.join(owners.select("window", "owner"), "window").where("owner < id")
