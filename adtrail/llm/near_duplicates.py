@@ -26,6 +26,8 @@ from adtrail.llm.texthash import Words, mix, slices
 
 #: Signature slots, a prime number, so that each shingle can rank them by steps of its own.
 SLOTS = 509
+#: The highest bits of a slot, which hold its rank.
+RANK_BITS = 10
 #: 31 bands of 4 slots miss a pair of similarity 0.75 once in 100,000 times.
 BANDS, BAND_SLOTS = 31, 4
 #: Longs that hold two bits of each slot, to estimate similarities without the sets.
@@ -52,7 +54,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A SuperMinHash signature of ``SLOTS`` slots for each set; the rank is in the highest bits of a slot."""
+    """A SuperMinHash signature of ``SLOTS`` slots for each set."""
     rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     elements = np.concatenate([*sets, np.zeros(0, np.uint64)])
     best = np.full((len(sets), SLOTS), np.iinfo(np.uint64).max, np.uint64)
@@ -62,9 +64,9 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     for rank in range(SLOTS):
         if not len(rows):
             break
-        drawn = mix(elements ^ mix(np.full(1, rank + 1, np.uint64))) >> np.uint64(8)
-        np.minimum.at(best.reshape(-1), rows * SLOTS + slot, drawn | np.uint64(rank << 56))
-        going = (best.max(axis=1) >= np.uint64((rank + 1) << 56))[rows]
+        drawn = mix(elements ^ mix(np.full(1, rank + 1, np.uint64))) >> np.uint64(RANK_BITS)
+        np.minimum.at(best.reshape(-1), rows * SLOTS + slot, drawn | np.uint64(rank << 64 - RANK_BITS))
+        going = (best.max(axis=1) >= np.uint64((rank + 1) << 64 - RANK_BITS))[rows]
         rows, elements, step, slot = rows[going], elements[going], step[going], slot[going]
         slot = (slot + step) % SLOTS
     return best

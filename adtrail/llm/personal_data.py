@@ -142,6 +142,8 @@ def train_mention_model(df: DataFrame, text: str = "text", id_column: str = "doc
     The texts are those whose hashed ids are smallest, so the sample is the same
     in every run.  Full forms are the labels: a shape counts for personal data
     as often as they cover it, and links pull as strongly as linked nodes agree.
+    Full forms don't cover further mentions, so nodes with the same digits pull
+    with odds of 20 to 1 at least.
     """
     marked = df.where(F.col(text).rlike("[0-9@]")).select(F.col(text).alias("text"), F.xxhash64(F.col(id_column)).alias("draw"))
     shapes: dict[str, list[float]] = {}
@@ -153,7 +155,7 @@ def train_mention_model(df: DataFrame, text: str = "text", id_column: str = "doc
         for a, b, same in _links(places, keys):
             agree[int(same), int(sure[a] == sure[b])] += 1
     near, same = np.log(agree[:, 1] / agree[:, 0])
-    return MentionModel({form: float(np.log(yes / no)) for form, (yes, no) in shapes.items()}, -3.0, float(np.clip(near, 0.3, 1.0)), float(np.clip(same, 2.0, 6.0)))
+    return MentionModel({form: float(np.log(yes / no)) for form, (yes, no) in shapes.items()}, -3.0, float(np.clip(near, 0.3, 1.0)), float(np.clip(same, 3.0, 6.0)))
 
 
 def find_personal_data(df: DataFrame, model: MentionModel, text: str = "text", name: str = "personal", rounds: int = 8,
