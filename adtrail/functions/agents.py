@@ -222,7 +222,10 @@ def classify_agent(ua: Column | str) -> Column:
         unknown,
     )
 
-    android_model = grab(r"Android [0-9][0-9.]*; ([^;)]+)")
+    # "Android 10; MODEL", "Android; BRAND/MODEL (network); OS 10" or "App; U; MODEL; language) Android/10".
+    android_model = F.trim(F.coalesce(grab(r"Android [0-9][0-9.]*; ([^;)]+)"), grab(r"\(Android; ([^;()]+)"),
+                                      grab(r"; U; ([^;)]+); [A-Za-z-]+\) Android/")))
+    android_brand = grab(r"\(Android; ([^;()/]+)/")
     device_class = _first(
         ua,
         [
@@ -230,12 +233,14 @@ def classify_agent(ua: Column | str) -> Column:
             (r"iPad", F.lit("Tablet")),
             (r"iPhone|iPod", F.lit("Phone")),
             (r"Android.*Mobile", F.lit("Phone")),
-            (r"Android", F.lit("Tablet")),
+            (r"Android.*(?i:tablet)", F.lit("Tablet")),
+            (r"Android", unknown),  # app agents don't say which
             (r"Macintosh|Windows NT|X11", F.lit("Desktop")),
         ],
         unknown,
     )
-    device_brand = _first(ua, [(robot, unknown), (r"iPad|iPhone|iPod|Macintosh", F.lit("Apple"))], unknown)
+    device_brand = _first(ua, [(robot, unknown), (r"iPad|iPhone|iPod|Macintosh", F.lit("Apple")),
+                               (r"Android", F.coalesce(android_brand, unknown))], unknown)
     device_name = _first(
         ua,
         [
@@ -244,7 +249,7 @@ def classify_agent(ua: Column | str) -> Column:
             (r"iPhone", F.lit("Apple iPhone")),
             (r"iPod", F.lit("Apple iPod")),
             (r"Macintosh", F.lit("Apple Macintosh")),
-            (r"Android [0-9][0-9.]*; [^;)]+", F.coalesce(android_model, unknown)),
+            (r"Android", F.coalesce(android_model, unknown)),
             (r"Windows NT|X11", F.lit("Desktop")),
         ],
         unknown,

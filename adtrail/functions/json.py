@@ -28,12 +28,11 @@ def json_to_columns(df: DataFrame, source: str, fields: Mapping[str, tuple[Seque
     first present wins, so renamed keys can be aliased) and its type; values
     that do not convert give NULL.
     """
-    keys = sorted({k for names, _ in fields.values() for k in names})
-    parsed = F.from_json(_col(source), T.StructType([T.StructField(k, T.StringType()) for k in keys]))
+    parsed = F.from_json(_col(source), T.MapType(T.StringType(), T.StringType()))  # keys may differ in case only
     out = df.withColumn("_json", parsed)
     cols = {}
     for name, (names, dtype) in fields.items():
-        raw = F.coalesce(*[F.col("_json").getField(k) for k in names])
+        raw = F.coalesce(*[F.try_element_at("_json", F.lit(k)) for k in names])
         cols[name] = raw if isinstance(dtype, T.StringType) else raw.try_cast(dtype)
     out = out.withColumns(cols).drop("_json")
     return out.drop(source) if drop_source else out
@@ -50,13 +49,27 @@ def infer_json_schema(df: DataFrame, column: str, drop_keys: Iterable[str] = ())
     ddl = df.agg(F.schema_of_variant_agg(F.try_parse_json(_col(column)))).first()[0]
     if ddl is None or not ddl.startswith("OBJECT<"):
         return T.StructType([])
-    drop = set(drop_keys)
-    ddl = re.sub(r"\bOBJECT<", "STRUCT<", ddl)
-    ddl = re.sub(r"\bDECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
-    ddl = re.sub(r"\b(VOID|VARIANT)\b", "STRING", ddl)
-    probe = spark.range(0).select(F.from_json(F.lit(None).cast("string"), ddl).alias("s"))
-    inferred = probe.schema["s"].dataType
-    return T.StructType([f for f in inferred.fields if f.name not in drop])
+    # Type names stand after ": " or "<" and outside of the backquotes around odd keys.
+    typed = re.sub(r"(`(?:[^`]|``)*`)|(?<=: )OBJECT<|(?<=<)OBJECT<|^OBJECT<", lambda m: m[1] or "STRUCT<", ddl)
+    typed = re.sub(r"(`(?:[^`]|``)*`)|(?<=[:<] )DECIMAL\(\d+,\s*\d+\)|(?<=<)DECIMAL\(\d+,\s*\d+\)", lambda m: m[1] or "DOUBLE", typed)
+    typed = re.sub(r"(`(?:[^`]|``)*`)|(?<=: )(?:VOID|VARIANT)\b|(?<=<)(?:VOID|VARIANT)(?=>)", lambda m: m[1] or "STRING", typed)
+    inferred = spark.range(0).select(F.from_json(F.lit(None).cast("string"), typed).alias("s")).schema["s"].dataType
+    return T.StructType([f for f in inferred.fields if f.name not in set(drop_keys)])
+
+
+def infer_text_types(df: DataFrame, column: str) -> T.StructType:
+    """The keys of a column of JSON objects whose values are texts, typed by what all values of a key look like.
+
+    A key is bigint or double if each of its non-empty values is such a number,
+    else string.  One row per key reaches the driver.
+    """
+    entries = df.select(F.explode(F.from_json(_col(column), "map<string,string>")).alias("key", "value"))
+    text = F.nullif(F.col("value"), F.lit(""))
+    kinds = entries.groupBy("key").agg(
+        F.count(text).alias("n"), F.count(F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))).alias("whole"),
+        F.count(F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), text.try_cast("double"))).alias("number"))
+    return T.StructType([T.StructField(k, T.LongType() if n and n == whole else T.DoubleType() if n and n == number else T.StringType())
+                         for k, n, whole, number in sorted(map(tuple, kinds.collect()))])
 
 
 def json_drop_keys(c: Column | str, keys: Iterable[str]) -> Column:

@@ -33,5 +33,11 @@ def sketch_input(c: Column, dtype: T.DataType) -> Column:
 
 
 def approx_distinct(c: Column, dtype: T.DataType, lg_k: int = SKETCH_LG_K) -> Column:
-    """Estimated number of distinct non-NULL values of ``c`` (an aggregate)."""
-    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c, dtype), lg_k)), F.lit(0)).cast("bigint")
+    """Estimated number of distinct non-NULL values of ``c`` (an aggregate).
+
+    The sketch skips empty strings, so those are counted beside it.
+    """
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(c, dtype), lg_k)), F.lit(0)).cast("bigint")
+    if isinstance(dtype, (T.StringType, T.BinaryType)):
+        estimate = estimate + F.coalesce(F.max((F.length(c) == 0).cast("int")), F.lit(0))
+    return estimate

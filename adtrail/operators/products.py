@@ -8,19 +8,15 @@
   them with overflow-checked multiplication.  No group ever collects more than
   63 values, however large it is.
 - :func:`product_decimal`: the exact product of a decimal column, rounded
-  once.  Each input partition computes exact partial products per group
-  (integers of unscaled values), the partials are shuffled by group, and each
-  group's partials are multiplied and rounded.  A group contributes at most one
-  partial per input partition, so no task ever holds a whole group's rows.
-  Exact partials grow by the factor's digit count per row.
+  once.  Rows are counted per group and factor before the shuffle, so a group
+  of any size comes down to its few distinct factors and how often each occurs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
+import math
+from decimal import MAX_EMAX, MIN_EMIN, ROUND_FLOOR, Decimal, Overflow, localcontext
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,64 +62,29 @@ def product_integral(df: DataFrame, keys: list[str], value: Column, name: str =
     return joined.select(*keys, result.alias(name))
 
 
-def _partials(scale: int, key_cols: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for pdf in batches:
-            pdf = pdf.dropna(subset=["_u"])
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(key_cols, kind="stable")
-            keys = pdf[key_cols].to_numpy()
-            vals = np.array([int(v) for v in pdf["_u"].to_numpy()], dtype=object)
-            change = np.ones(len(pdf), dtype=bool)
-            change[1:] = (keys[1:] != keys[:-1]).any(axis=1)
-            starts = np.flatnonzero(change)
-            prods = np.multiply.reduceat(vals, starts)
-            counts = np.diff(np.append(starts, len(pdf)))
-            for i, s in enumerate(starts):
-                k = tuple(keys[s])
-                p, n = acc.get(k, (1, 0))
-                acc[k] = (p * int(prods[i]), n + int(counts[i]))
-        if acc:
-            ks = list(acc)
-            out = pd.DataFrame([list(k) for k in ks], columns=key_cols)
-            out["_p"] = [str(acc[k][0]) for k in ks]
-            out["_n"] = [acc[k][1] for k in ks]
-            yield out
-
-    return run
-
-
-def _finals(scale: int, out_scale: int, max_int_digits: int, key_cols: list[str], name: str):
-    limit = 10 ** (max_int_digits + out_scale)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc: dict = {}
-        for pdf in batches:
-            key_values = pdf[key_cols].itertuples(index=False, name=None)
-            for k, part, rows in zip(key_values, pdf["_p"], pdf["_n"]):
-                p, n = acc.get(k, (1, 0))
-                acc[k] = (p * int(part), n + int(rows))
-        if not acc:
-            return
-        keys, values = [], []
-        for k, (u, n) in acc.items():
-            shift = scale * n - out_scale
-            mag = abs(u)
-            if shift >= 0:
-                q, r = divmod(mag, 10**shift)
-                if 2 * r >= 10**shift:
-                    q += 1
-            else:
-                q = mag * 10 ** (-shift)
-            keys.append(list(k))
-            values.append(None if q >= limit else Decimal(-q if u < 0 else q).scaleb(-out_scale))
-        out = pd.DataFrame(keys, columns=key_cols)
-        out[name] = values
-        yield out
-
-    return run
+def _rounded_product(factors: list[tuple[int, int]], scale: int, limit: int) -> Decimal | None:
+    """The product of unscaled factors, each as often as counted, rounded half up to ``scale``; None from ``limit`` on.
+
+    A hundred digits decide the rounding, unless the product lies too close to a
+    half; only then is it worked out in full.
+    """
+    n = sum(count for _, count in factors)
+    negative = sum(count for u, count in factors if u < 0) % 2 == 1
+    with localcontext(prec=100, Emax=MAX_EMAX, Emin=MIN_EMIN) as context:
+        context.traps[Overflow] = False
+        product = Decimal(1)
+        for u, count in factors:
+            product *= Decimal(abs(u)) ** count
+        shifted = product.scaleb(scale - scale * n)  # in units of the result's last digit
+        if shifted >= limit:
+            return None
+        whole = shifted.to_integral_value(ROUND_FLOOR)
+        if abs(shifted - whole - Decimal("0.5")) > Decimal("1e-40") * (1 + whole):
+            result = int(whole) + (shifted - whole > Decimal("0.5"))
+        else:
+            exact, unit = math.prod(abs(u) ** count for u, count in factors), 10 ** (scale * (n - 1))
+            result = (2 * exact + unit) // (2 * unit)
+    return None if result >= limit else Decimal(-result if negative else result).scaleb(-scale)
 
 
 def product_decimal(df: DataFrame, keys: list[str], value: Column, name: str = "product",
@@ -138,16 +99,15 @@ def product_decimal(df: DataFrame, keys: list[str], value: Column, name: str = "
     dtype = df.select(value.alias("_v")).schema["_v"].dataType
     if not isinstance(dtype, T.DecimalType) or dtype.precision > 18:
         raise ValueError(f"product_decimal needs a decimal of precision <= 18, got {dtype}")
-    p, s = dtype.precision, dtype.scale
-    out_type = T.DecimalType(min(p + extra_precision, 38), s)
-    key_fields = [df.schema[k] for k in keys]
-    rows = df.select(*keys, (value * F.lit(10**s)).cast("decimal(38,0)").cast("bigint").alias("_u"))
-    partial_schema = T.StructType([*key_fields, T.StructField("_p", T.StringType()), T.StructField("_n", T.LongType())])
-    partials = rows.mapInPandas(_partials(s, keys), partial_schema)
-    final_schema = T.StructType([*key_fields, T.StructField(name, out_type)])
-    finals = partials.repartition(*keys).mapInPandas(
-        _finals(s, s, out_type.precision - s, keys, name), final_schema
-    )
-    # Groups whose factors are all NULL have no partial; they get a NULL product.
-    all_keys = df.select(*keys).distinct()
-    return all_keys.join(finals, on=keys, how="left")
+    scale = dtype.scale
+    out_type = T.DecimalType(min(dtype.precision + extra_precision, 38), scale)
+    limit = 10**out_type.precision
+
+    @F.pandas_udf(out_type)
+    def multiply(factors: pd.Series) -> pd.Series:
+        return factors.map(lambda f: _rounded_product([(r["u"], r["n"]) for r in f], scale, limit) if len(f) else None)
+
+    rows = df.select(*keys, (value * F.lit(10**scale)).cast("decimal(38,0)").cast("bigint").alias("u"))
+    counted = rows.groupBy(*keys, "u").agg(F.count(F.lit(1)).alias("n"))
+    lists = counted.groupBy(*keys).agg(F.collect_list(F.when(F.col("u").isNotNull(), F.struct("u", "n"))).alias("_factors"))
+    return lists.select(*keys, multiply("_factors").alias(name))

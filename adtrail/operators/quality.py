@@ -119,6 +119,20 @@ def histogram(df: DataFrame, columns: Sequence[str] | None = None, max_distinct:
     )
 
 
+def _code(kind: str, expected: Column | None = None, values: Column | None = None) -> Column:
+    """Python source of a :class:`Constraint` on the column named in ``column_name``."""
+    def quoted(text: Column) -> Column:
+        escaped = F.regexp_replace(F.regexp_replace(text, r'([\\\\"])', r'\\$1'), "\n", r"\\n")
+        return F.concat(F.lit('"'), escaped, F.lit('"'))
+
+    parts = [F.lit(f'Constraint("{kind}", '), quoted(F.col("column_name"))]
+    if expected is not None:
+        parts += [F.lit(", expected="), expected]
+    if values is not None:
+        parts += [F.lit(", values=("), F.array_join(F.transform(values, quoted), ", "), F.lit(",)")]
+    return F.concat(*parts, F.lit(")"))
+
+
 def suggest_constraints(df: DataFrame, completeness_floor: float = 0.2, categorical_coverage: float = 0.9) -> DataFrame:
     """Propose constraints per column from its profile, value classes and histogram.
 
@@ -137,7 +151,7 @@ def suggest_constraints(df: DataFrame, completeness_floor: float = 0.2, categori
     complete = prof.where(F.col("completeness") == 1).select(
         "column_name", F.lit("CompleteIfComplete").alias("rule"),
         F.lit("'column' is not null").alias("description"),
-        F.concat(F.lit('.isComplete("'), "column_name", F.lit('")')).alias("code"),
+        _code("complete").alias("code"),
     )
     out.append(complete)
     floor = F.floor(F.col("completeness") * 100) / 100
@@ -145,14 +159,13 @@ def suggest_constraints(df: DataFrame, completeness_floor: float = 0.2, categori
         "column_name", F.lit("RetainCompleteness").alias("rule"),
         F.concat(F.lit("'column' has less than "), ((1 - floor) * 100).cast("int").cast("string"),
                  F.lit("% missing values")).alias("description"),
-        F.concat(F.lit('.hasCompleteness("'), "column_name", F.lit('", _ >= '), floor.cast("string"),
-                 F.lit(")")).alias("code"),
+        _code("complete", floor.cast("string")).alias("code"),
     )
     out.append(retain)
     nonneg = prof.where(F.col("minimum") >= 0).select(
         "column_name", F.lit("NonNegativeNumbers").alias("rule"),
         F.lit("'column' has no negative values").alias("description"),
-        F.concat(F.lit('.isNonNegative("'), "column_name", F.lit('")')).alias("code"),
+        _code("non_negative").alias("code"),
     )
     out.append(nonneg)
     if kinds is not None:
@@ -166,8 +179,7 @@ def suggest_constraints(df: DataFrame, completeness_floor: float = 0.2, categori
         ).select(
             "column_name", F.lit("RetainType").alias("rule"),
             F.concat(F.lit("'column' has type "), "top").alias("description"),
-            F.concat(F.lit('.hasDataType("'), "column_name", F.lit('", ConstrainableDataTypes.'), "top",
-                     F.lit(")")).alias("code"),
+            _code("type", values=F.array("top")).alias("code"),
         )
         out.append(retain_type)
     if hist is not None:
@@ -182,20 +194,16 @@ def suggest_constraints(df: DataFrame, completeness_floor: float = 0.2, categori
             F.min("rows").alias("min_rows"),
         )
 
-        def in_set(arr: str) -> Column:
-            return F.concat(F.lit("Array("), F.array_join(F.transform(F.col(arr), lambda v: F.concat(F.lit('"'), v, F.lit('"'))), ", "), F.lit(")"))
-
         full = cats.select(
             "column_name", F.lit("CategoricalRange").alias("rule"),
             F.concat(F.lit("'column' has value range "), F.array_join("all_values", ", ")).alias("description"),
-            F.concat(F.lit('.isContainedIn("'), "column_name", F.lit('", '), in_set("all_values"), F.lit(")")).alias("code"),
+            _code("contained_in", values=F.col("all_values")).alias("code"),
         )
         partial = cats.where(F.size("top_values") < F.size("all_values")).select(
             "column_name", F.lit("FractionalCategoricalRange").alias("rule"),
             F.concat(F.lit("'column' has value range "), F.array_join("top_values", ", "),
                      F.lit(f" for at least {int(categorical_coverage * 100)}% of values")).alias("description"),
-            F.concat(F.lit('.isContainedIn("'), "column_name", F.lit('", '), in_set("top_values"),
-                     F.lit(f", _ >= {categorical_coverage})")).alias("code"),
+            _code("contained_in", F.lit(str(categorical_coverage)), F.col("top_values")).alias("code"),
         )
         out += [full, partial]
     result = out[0]
@@ -206,7 +214,12 @@ def suggest_constraints(df: DataFrame, completeness_floor: float = 0.2, categori
 
 @dataclass(frozen=True)
 class Constraint:
-    """One check: ``kind`` is size, complete, unique, contained_in, non_negative or max."""
+    """One check: ``kind`` is size, complete, unique, contained_in, non_negative, type or max.
+
+    ``expected`` is the value of a size or maximum, and for the other kinds the
+    least share of rows that must comply (default: all).  ``values`` are the
+    allowed values, or for ``type`` the allowed class of text values.
+    """
 
     kind: str
     column: str | None = None
@@ -221,6 +234,8 @@ class Constraint:
             return f"{self.column} contained in {', '.join(self.values)}"
         if self.kind == "max":
             return f"Maximum {self.column} == {self.expected:g}"
+        if self.kind == "type":
+            return f"{self.column} has type {', '.join(self.values)}"
         label = {"complete": "complete", "unique": "unique", "non_negative": "non-negative"}[self.kind]
         return f"{self.column} is {label}"
 
@@ -236,6 +251,8 @@ def _metric(c: Constraint) -> Column:
         return F.try_divide(F.count_if(col.isNull() | col.isin(*c.values)).cast("double"), rows)
     if c.kind == "non_negative":
         return F.try_divide(F.count_if(F.coalesce(col.cast("double"), F.lit(0.0)) >= 0).cast("double"), rows)
+    if c.kind == "type":
+        return F.try_divide(F.count_if(value_type(col).isin(*c.values, "Unknown")).cast("double"), rows)
     if c.kind == "max":
         return F.max(col).cast("double")
     raise ValueError(c.kind)
@@ -246,7 +263,7 @@ def _passes(c: Constraint, m: Column) -> Column:
         return m == F.lit(float(c.expected))
     if c.kind == "max":
         return m == F.lit(float(c.expected))
-    return m == F.lit(1.0)
+    return m >= F.lit(1.0 if c.expected is None else float(c.expected))
 
 
 def verify(df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
@@ -266,7 +283,7 @@ def verify(df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
                                                "position int, constraint_name string, metric double, status string"))
         elif c.kind == "unique":
             counts = df.where(F.col(c.column).isNotNull()).groupBy(c.column).agg(F.count(F.lit(1)).alias("n"))
-            m = F.try_divide(F.sum(F.when(F.col("n") == 1, F.col("n"))).cast("double"), F.sum("n").cast("double"))
+            m = F.try_divide(F.count_if(F.col("n") == 1).cast("double"), F.sum("n").cast("double"))
             one = counts.agg(m.alias("metric"))
             parts.append(one.select(
                 F.lit(pos).alias("position"), F.lit(c.name).alias("constraint_name"), F.col("metric"),

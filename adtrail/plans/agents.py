@@ -30,16 +30,22 @@ def read_csv_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_lines(read_table(spark, tables_dir, "agent_lines"))
 
 
-def read_csv_valid_rows(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Agent CSV lines that decode to an id and an agent; the rest are skipped and counted."""
-    return valid_lines(read_table(spark, tables_dir, "agent_lines"), observation=observation)
+def _valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return valid_lines(read_table(spark, tables_dir, "agent_lines"))
 
 
-def report_skipped_lines(observation: Observation) -> dict:
-    """Log and return the line counts an observed read collected (after its first action)."""
-    counts = observation.get
-    log.info("agent CSV: read %s lines, skipped %s", counts.get("read_lines"), counts.get("skipped_lines"))
-    return counts
+def count_lines(lines: DataFrame) -> dict[str, int]:
+    """How many agent CSV lines there are, and how many don't decode to an id and an agent."""
+    observation = Observation()
+    valid_lines(lines, observation=observation).write.format("noop").mode("overwrite").save()
+    return observation.get
+
+
+def read_csv_valid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agent CSV lines that decode to an id and an agent; the rest are skipped, and their number is logged."""
+    counts = count_lines(read_table(spark, tables_dir, "agent_lines"))
+    log.warning("agent CSV: skipped %s of %s lines", counts["skipped_lines"], counts["read_lines"])
+    return _valid_rows(spark, tables_dir)
 
 
 def agent_sorted_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
@@ -49,12 +55,12 @@ def agent_sorted_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> D
     at most ``n`` rows per task.
     """
     order = [F.col("id").asc(), F.col("user_agent").asc_nulls_first()]
-    top = read_csv_valid_rows(spark, tables_dir).orderBy(*order).limit(n)
+    top = _valid_rows(spark, tables_dir).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "id", "user_agent")
 
 
 def _distinct_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_csv_valid_rows(spark, tables_dir).where(F.col("user_agent").isNotNull()).select("user_agent").distinct()
+    return _valid_rows(spark, tables_dir).where(F.col("user_agent").isNotNull()).select("user_agent").distinct()
 
 
 def ua_app_families(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +99,7 @@ def enrich_agents(df: DataFrame, agent_col: str = "user_agent") -> DataFrame:
 
 def ua_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each decoded (id, agent) CSV row as the id plus the fourteen agent, device and OS columns."""
-    rows = read_csv_valid_rows(spark, tables_dir)
+    rows = _valid_rows(spark, tables_dir)
     return enrich_agents(rows).select("id", *AGENT_FIELDS)
 
 

@@ -7,15 +7,14 @@ per-topic tables (k rows).
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.sources.libsvm import dense_features, parse_libsvm
+from adtrail.sources.libsvm import dense_features, parse_libsvm, sparse_features
 from adtrail.sources.tables import read_table
 
 SEED = 1
@@ -94,7 +93,7 @@ def ml_gaussian_mixture(spark: SparkSession, tables_dir: str, k: int = 2) -> Dat
 
 
 def _lda_model(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 10):
-    docs = _points(spark, tables_dir, "term_counts")
+    docs = sparse_features(read_libsvm(spark, tables_dir, "term_counts")).select("line_id", "label", "features")
     model = LDA(k=k, maxIter=max_iter, seed=SEED).fit(docs)
     return model, docs
 
@@ -129,17 +128,19 @@ def ml_lda_top_terms(spark: SparkSession, tables_dir: str, terms: int = 3) -> Da
     )
 
 
-def ml_lda_documents(spark: SparkSession, tables_dir: str, k: int = 10, vocab_size: int = 20000) -> DataFrame:
-    """Topics of the shared prose documents: word counts per whole document, then a ten-topic LDA."""
+def ml_lda_documents(spark: SparkSession, tables_dir: str, k: int = 10, buckets: int = 1 << 18) -> DataFrame:
+    """Topics of the shared prose documents: counts of all words of each document, then a ten-topic LDA.
+
+    Words are hashed into ``buckets`` features, so every word counts, however
+    rare or short, and the model's size doesn't grow with the vocabulary.
+    """
     docs = read_table(spark, tables_dir, "documents").where(F.col("text").isNotNull()).select("doc_id", "text")
-    pipeline = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
-            StopWordsRemover(inputCol="tokens", outputCol="words"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0),
-            LDA(k=k, maxIter=10, seed=SEED),
-        ]
-    )
-    docs = docs.cache()
-    model = pipeline.fit(docs)
-    return model.transform(docs).select("doc_id", vector_to_array("topicDistribution").alias("topic_distribution"))
+    counts = word_counts(docs, buckets)
+    model = LDA(k=k, maxIter=10, seed=SEED).fit(counts)
+    return model.transform(counts).select("doc_id", vector_to_array("topicDistribution").alias("topic_distribution"))
+
+
+def word_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """``docs`` with sparse ``features`` that count every run of letters and digits in ``text``, in lower case."""
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1).transform(docs)
+    return HashingTF(inputCol="words", outputCol="features", numFeatures=buckets).transform(words).drop("words")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from adtrail.functions.naming import camel_case, snake_case
+from adtrail.operators.reports import normalize_report
 from adtrail.plans.report_specs import KEYWORDS
 from adtrail.sources.tables import read_parquet_merged, table_path
 
@@ -34,5 +35,6 @@ def columns_to_snake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def columns_to_camel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword report's output column names mapped back to camelCase."""
-    names = spark.createDataFrame([(c,) for c in KEYWORDS.output_columns], "snake_name string")
+    report = normalize_report(read_parquet_merged(spark, table_path(tables_dir, "keyword_report")), KEYWORDS)
+    names = spark.createDataFrame([(c,) for c in report.columns], "snake_name string")
     return names.select("snake_name", camel_case("snake_name").alias("camel_name"))

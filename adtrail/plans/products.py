@@ -25,7 +25,7 @@ def product_integral(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact product of each order's (1 - discount) factors as decimal(5,2), typed decimal(15,2)."""
-    factor = F.round((1 - F.col("l_discount")).cast("decimal(10,4)"), 2).cast("decimal(5,2)")
+    factor = F.round(1 - F.col("l_discount"), 2).cast("decimal(5,2)")
     return products.product_decimal(_lines(spark, tables_dir, spread=True), ["l_orderkey"], factor)
 
 
@@ -47,7 +47,7 @@ FROM g
 
 DISCOUNT_FACTOR_PRODUCT_SQL = """
 WITH f AS (SELECT l_orderkey,
-                  CAST(round(CAST(1 - l_discount AS DECIMAL(10, 4)), 2) * 100 AS HUGEINT) AS u
+                  CAST(round(CAST(1 - l_discount AS DECIMAL(18, 12)), 2) * 100 AS HUGEINT) AS u
            FROM lineitem),
      g AS (SELECT l_orderkey, list(u) FILTER (WHERE u IS NOT NULL) AS us FROM f GROUP BY l_orderkey),
      p AS (SELECT l_orderkey, len(us) AS n, CASE WHEN len(us) > 0 THEN list_reduce(us, lambda a, b: a * b) END AS prod

@@ -149,7 +149,7 @@ WITH t AS (SELECT count(*) AS n, count(order_id) AS ids,
                   count(*) FILTER (WHERE status IS NULL OR status IN ('CONFIRMED', 'PENDING', 'DELETED')) AS in_set,
                   count(*) FILTER (WHERE coalesce(amount, 0) >= 0) AS non_negative, max(amount) AS top
            FROM order_batches),
-     u AS (SELECT sum(c) FILTER (WHERE c = 1) AS once, sum(c) AS total
+     u AS (SELECT count(*) FILTER (WHERE c = 1) AS once, sum(c) AS total
            FROM (SELECT order_id, count(*) AS c FROM order_batches WHERE order_id IS NOT NULL GROUP BY order_id)),
      m AS (
        SELECT 1 AS position, 'Size == 5' AS constraint_name, CAST(n AS DOUBLE) AS metric, 5.0 AS target FROM t

@@ -3,10 +3,13 @@ by export run, and the daily rollups read from the restated tables."""
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adtrail.functions.json import infer_json_schema, json_to_columns
+from adtrail.functions.json import infer_text_types, json_to_columns
 from adtrail.functions.naming import snake_name
 from adtrail.operators.conform import flatten_to_schema as flatten_to_leaves
 from adtrail.operators.gaps import daily_gaps
@@ -24,6 +27,7 @@ from adtrail.sql_snippets import (
     strip_sql,
 )
 from adtrail.sources.tables import (
+    read_parquet_drifted,
     read_parquet_merged,
     read_partitioned,
     spread_input,
@@ -35,8 +39,9 @@ from adtrail.sources.tables import (
 
 def normalized(spark: SparkSession, tables_dir: str, table: str, keep_run_columns: bool = False) -> DataFrame:
     """Flat rows of one export table (no write); few-split inputs are spread over the cores first."""
-    raw = spread_input(read_parquet_merged(spark, table_path(tables_dir, table)))
-    return normalize_report(raw, REPORTS[table], keep_run_columns=keep_run_columns)
+    parts = [normalize_report(spread_input(raw), REPORTS[table], keep_run_columns=keep_run_columns)
+             for raw in read_parquet_drifted(spark, table_path(tables_dir, table))]
+    return functools.reduce(DataFrame.unionByName, parts)
 
 
 def write_report(df: DataFrame, spec: ReportSpec, path: str) -> None:
@@ -238,8 +243,14 @@ def url_params_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     expanded URL then gets one column per inferred key.
     """
     flat = normalized(spark, tables_dir, "landing_page_report").select("expanded_final_url", "url_params").distinct()
-    schema = infer_json_schema(flat, "url_params")
-    fields = {f"param_{snake_name(f.name)}": ([f.name], f.dataType) for f in schema.fields}
+    fields: dict[str, tuple[list[str], T.DataType]] = {}
+    for key in infer_text_types(flat, "url_params").fields:
+        name = first = f"param_{snake_name(key.name)}"
+        number = 1
+        while name.lower() in {known.lower() for known in fields}:  # keys that differ in case or separators only
+            number += 1
+            name = f"{first}_{number}"
+        fields[name] = ([key.name], key.dataType)
     return json_to_columns(flat, "url_params", fields)
 
 LANDING_PAGE_UTM_DAILY_SQL = f"""

@@ -8,6 +8,7 @@ count is the largest index over the whole table (one aggregate).
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,16 @@ def parse_libsvm(lines: DataFrame, line_col: str = "line", key_col: str = "line_
     return parsed.select(key_col, "label", F.lit(num_features).cast("int").alias("num_features"), "indices", "values")
 
 
+@F.udf(VectorUDT())
+def _sparse_vector(size: int, indices: list[int], values: list[float]) -> SparseVector:
+    return Vectors.sparse(size, indices, values)
+
+
+def sparse_features(parsed: DataFrame, out_col: str = "features") -> DataFrame:
+    """Add a sparse ML vector of ``num_features`` entries; for many features of which each row has few."""
+    return parsed.withColumn(out_col, _sparse_vector("num_features", "indices", "values"))
+
+
 def dense_features(parsed: DataFrame, out_col: str = "features") -> DataFrame:
     """Add a dense ML vector of ``num_features`` entries built from the sparse index and value lists."""
     entries = F.map_from_arrays("indices", "values")

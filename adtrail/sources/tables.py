@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Rows of one output partition that one task writes, and how many larger partitions are divided one by one.
+FILE_ROWS, LARGE_PARTITIONS = 250_000, 100
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -49,6 +56,24 @@ def read_parquet_merged(spark: SparkSession, paths: str | Sequence[str]) -> Data
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
+def read_parquet_drifted(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Export files whose leaves may have changed type, as one frame for each set of files that can be read together.
+
+    Usually that is one.  Only if the files' schemas can't be merged is each
+    file's schema looked at on its own.
+    """
+    try:
+        return [read_parquet_merged(spark, path)]
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    files = spark.read.parquet(path).inputFiles()
+    alike: dict[str, list[str]] = {}
+    for file in files:
+        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    return [spark.read.parquet(*group) for group in alike.values()]
+
+
 def write_tasks(df: DataFrame, partition_by: Sequence[str]) -> int:
     """Number of write tasks for a partitioned write: one per output partition,
     at least the cluster's parallelism and at most its shuffle width.
@@ -63,9 +88,26 @@ def write_tasks(df: DataFrame, partition_by: Sequence[str]) -> int:
     return max(1, min(parts, width))
 
 
+def _divided(df: DataFrame, partition_by: Sequence[str], tasks: int) -> DataFrame:
+    """Rows hashed by output partition into ``tasks`` tasks, partitions of more than ``FILE_ROWS`` rows into several."""
+    sizes = df.groupBy(*partition_by).agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).alias("_files")).where("_files > 1")
+    large = sizes.limit(LARGE_PARTITIONS + 1).collect()
+    if not large:
+        return df.repartition(tasks, *partition_by)
+    if len(large) > LARGE_PARTITIONS:  # most partitions are large, so size-based tasks suit them
+        return df.hint("rebalance", *partition_by)
+    files = F.lit(1)
+    for row in large:
+        here = F.lit(True)
+        for c in partition_by:
+            here = here & F.col(c).eqNullSafe(F.lit(row[c]))
+        files = F.when(here, F.lit(row["_files"])).otherwise(files)
+    return df.withColumn("_file", F.floor(F.rand(seed=7) * files)).repartition(tasks, *partition_by, "_file").drop("_file")
+
+
 def _layout(df: DataFrame, partition_by: Sequence[str], tasks: int | None, rebalance: bool) -> DataFrame:
     if tasks:
-        return df.repartition(tasks, *partition_by)
+        return _divided(df, partition_by, tasks)
     return df.hint("rebalance", *partition_by) if rebalance else df
 
 

@@ -11,9 +11,9 @@ from adtrail.plans import identity, models, quality, traffic
 from adtrail.session import new_work_path
 from adtrail.sources.manifests import invalid_manifests, manifest_rows
 
-ORDER_ROWS = [  # the small order example: (id, label, amount, status)
-    (1, "order#1", -3.9, "CONFIRMED"), (1, "order#1", -3.9, "CONFIRMED"), (2, "order#2", 3.9, "CONFIRMED"),
-    (3, "order#3", 23.9, "CONFIRMED"), (4, "order#4", 34.9, "PENDING"), (5, "order#5", 31.9, "DELETED"),
+ORDER_ROWS = [  # made-up orders: (id, label, amount, status)
+    (11, "blue kettle", 12.5, "PENDING"), (12, "lamp", -1.0, "CONFIRMED"), (13, "desk", 80.0, "CONFIRMED"),
+    (13, "desk", 80.0, "CONFIRMED"), (14, "rug", 45.25, "DELETED"), (15, "vase", 7.0, "CONFIRMED"),
 ]
 
 
@@ -25,7 +25,7 @@ def test_verify_fixture(spark):
     out = verify(_orders(spark, ORDER_ROWS), quality.order_checks(5)).collect()
     assert [r.status for r in out] == ["Failure", "Success", "Failure", "Failure", "Success", "Failure", "Failure"]
     assert [r.metric for r in out][:3] == [6.0, 1.0, pytest.approx(4 / 6)]
-    assert out[3].metric is None and out[5].metric == pytest.approx(4 / 6) and out[6].metric == 34.9
+    assert out[3].metric is None and out[5].metric == pytest.approx(5 / 6) and out[6].metric == 80.0
     assert {r.check_status for r in out} == {"Error"}
 
 
@@ -38,7 +38,7 @@ def test_profile_and_types_fixture(spark):
     df = _orders(spark, ORDER_ROWS)
     prof = {r.column_name: r for r in profile(df).collect()}
     assert prof["order_id"].completeness == 1.0 and prof["order_id"].distinct_estimate == 5
-    assert (prof["order_id"].minimum, prof["order_id"].maximum) == (1.0, 5.0)
+    assert (prof["order_id"].minimum, prof["order_id"].maximum) == (11.0, 15.0)
     assert prof["label"].minimum is None
     kinds = {(r.column_name, r.value_type): r.rows for r in type_counts(df).collect()}
     assert kinds[("label", "String")] == 6 and kinds[("label", "Integral")] == 0
@@ -163,11 +163,11 @@ def test_streams_over_several_late_batches(spark, tiny, tmp_path):
     d = table.column("date_")
     parts = [table.filter(pc.greater_equal(d, cut[1])), table.filter(pc.less(d, cut[0])),
              table.filter(pc.and_(pc.greater_equal(d, cut[0]), pc.less(d, cut[1])))]
-    folder = tmp_path / "arrivals"
+    folder = tmp_path / "page_events.parquet"
     folder.mkdir()
     for i, part in enumerate(parts):
         pq_.write_table(part, folder / f"part-{i}.parquet")
-    source = jobs.table_stream(spark, str(folder), "page_events", glob="part-*.parquet")
+    source = jobs.table_stream(spark, str(tmp_path), "page_events", files_per_trigger=1)
     base = new_work_path(spark, "test_stream_batches")
     ev = PartitionedKeyedTable(spark, f"{base}/e", jobs._section_schema("events"), jobs.SECTION_KEYS, ["date_"])
     us = PartitionedKeyedTable(spark, f"{base}/u", jobs._section_schema("users"), jobs.SECTION_KEYS, ["date_"])
@@ -175,7 +175,7 @@ def test_streams_over_several_late_batches(spark, tiny, tmp_path):
         q.awaitTermination()
     assert _same(jobs.section_traffic(ev.read(), us.read()), traffic.traffic_by_section_daily(spark, tiny))
     ident = VersionedKeyedTable(spark, f"{base}/i", jobs.IDENTITY_SCHEMA, ["user_id", "machine_cookie", "machine_cookie_int"])
-    jobs.start_identity_stream(jobs.table_stream(spark, str(folder), "page_events", glob="part-*.parquet"),
+    jobs.start_identity_stream(jobs.table_stream(spark, str(tmp_path), "page_events", files_per_trigger=1),
                                ident, f"{base}/ic").awaitTermination()
     assert _same(ident.read(), identity.identity_map_incremental(spark, tiny))
 
@@ -189,13 +189,13 @@ def test_exports_stream_over_run_batches_and_restart(spark, tiny, tmp_path):
 
     table = pq_.read_table(f"{tiny}/campaign_report.parquet")
     months = pc.strftime(table.column("exported_at"), format="%Y-%m")
-    folder = tmp_path / "exports"
+    folder = tmp_path / "campaign_report.parquet"
     folder.mkdir()
     for i, m in enumerate(sorted(set(months.to_pylist()))):
         pq_.write_table(table.filter(pc.equal(months, m)), folder / f"runs-{i:02d}.parquet")
     base = new_work_path(spark, "test_exports_stream")
     for _ in range(2):
-        source = jobs.table_stream(spark, str(folder), "campaign_report", glob="runs-*.parquet")
+        source = jobs.table_stream(spark, str(tmp_path), "campaign_report", files_per_trigger=1)
         jobs.start_exports_stream(source, f"{base}/t", f"{base}/s", f"{base}/c").awaitTermination()
     got = reports.read_report(spark, CAMPAIGNS, f"{base}/t")
     assert _same(got, reports.report_campaigns_restated(spark, tiny))
