@@ -8,7 +8,7 @@ count is the largest index over the whole table (one aggregate).
 from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +44,7 @@ def parse_libsvm(lines: DataFrame, line_col: str = "line", key_col: str = "line_
 
 
 @F.udf(VectorUDT())
-def _sparse_vector(size: int, indices: list[int], values: list[float]) -> SparseVector:
+def _sparse_vector(size, indices, values):
     return Vectors.sparse(size, indices, values)
 
 
