@@ -118,6 +118,18 @@ def agent_family_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def agent_family_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily distinct page events per agent class, device class and operating system.
+
+    Events are counted per day and agent first, so only these counts meet the
+    classified agents.
+    """
+    ev = read_table(spark, tables_dir, "page_events")
+    counts = ev.groupBy("date_", "user_agent").agg(F.count_distinct("event_id").alias("events"))
+    return enrich_agents(counts).groupBy("date_", "agent_class", "device_class", "operating_system_name").agg(
+        F.sum("events").alias("events"))
+
+
 def app_version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distinct events and signed-in users per app family, app name and app version."""
     ev = with_family_fields(read_table(spark, tables_dir, "page_events", spread=True).select("date_", "event_id", "user_id", "user_agent"))

@@ -113,7 +113,7 @@ def report_landing_pages_restated(spark: SparkSession, tables_dir: str) -> DataF
     return restated_job(spark, tables_dir, "landing_page_report")
 
 
-def _latest_run_rollup(flat: DataFrame, spec: ReportSpec, group_by: list[str], partial: dict, final: dict) -> DataFrame:
+def latest_run_rollup(flat: DataFrame, spec: ReportSpec, group_by: list[str], partial: dict, final: dict) -> DataFrame:
     """Aggregate the restated rows without writing them: pre-aggregate per
     (partition, run, group), keep each partition's latest run, then combine.
     The shuffle carries aggregates, not raw rows."""
@@ -128,7 +128,7 @@ def report_daily_campaign_totals(spark: SparkSession, tables_dir: str) -> DataFr
     """Daily delivery totals per account and campaign from the restated campaign table."""
     flat = normalized(spark, tables_dir, "campaign_report", keep_run_columns=True)
     metrics = ["impressions", "clicks", "cost_micros", "conversions"]
-    out = _latest_run_rollup(
+    out = latest_run_rollup(
         flat, REPORTS["campaign_report"], ["account_id", "id", "date_"],
         {m: F.sum(m) for m in metrics},
         {**{m: F.sum(m) for m in metrics}, "hours": F.count_distinct("hour")},
@@ -140,7 +140,7 @@ def geo_device_daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily clicks, impressions and cost per country and device, latest export run per partition."""
     flat = normalized(spark, tables_dir, "geo_report", keep_run_columns=True)
     metrics = ["clicks", "impressions", "cost_micros"]
-    return _latest_run_rollup(
+    return latest_run_rollup(
         flat, REPORTS["geo_report"], ["date_", "country_criterion_id", "device"],
         {**{m: F.sum(m) for m in metrics}, "rows": F.count(F.lit(1))},
         {**{m: F.sum(m) for m in metrics}, "rows": F.sum("rows")},
@@ -151,7 +151,7 @@ def keyword_match_type_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily keyword clicks, cost and mean positive quality score per match type."""
     flat = normalized(spark, tables_dir, "keyword_report", keep_run_columns=True)
     q = F.col("historical_quality_score")
-    out = _latest_run_rollup(
+    out = latest_run_rollup(
         flat, REPORTS["keyword_report"], ["date_", "match_type"],
         {"clicks": F.sum("clicks"), "cost_micros": F.sum("cost_micros"),
          "q_sum": F.sum(F.when(q > 0, q).cast("bigint")), "q_n": F.count(F.when(q > 0, q))},
@@ -168,7 +168,7 @@ def landing_page_utm_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily ad clicks, impressions and cost per utm source and medium from the restated landing pages."""
     flat = normalized(spark, tables_dir, "landing_page_report", keep_run_columns=True)
     metrics = ["clicks", "impressions", "cost_micros"]
-    return _latest_run_rollup(
+    return latest_run_rollup(
         flat, REPORTS["landing_page_report"], ["date_", "utm_source", "utm_medium"],
         {m: F.sum(m) for m in metrics}, {m: F.sum(m) for m in metrics},
     )
@@ -182,13 +182,13 @@ def report_partition_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) of the rollups and gaps above, restating the report
 # rules for the columns they read.
-def _flat_sql(table: str, columns: str) -> str:
+def flat_sql(table: str, columns: str) -> str:
     return f"SELECT {clean_sql('account_id')} AS account_id, export_id, exported_at, " \
            f"{date_sql('segments.\"date\"')} AS date_, {columns} FROM {table}"
 
 
 GEO_DEVICE_DAILY_SPEND_SQL = f"""
-WITH f AS ({_flat_sql('geo_report', clean_sql('geographicView.countryCriterionId') + ' AS country_criterion_id, '
+WITH f AS ({flat_sql('geo_report', clean_sql('geographicView.countryCriterionId') + ' AS country_criterion_id, '
                        + clean_sql('segments.device') + ' AS device, coalesce(metrics.clicks, 0) AS clicks, '
                        'coalesce(metrics.impressions, 0) AS impressions, coalesce(metrics.costMicros, 0) AS cost_micros')}),
      l AS (SELECT * FROM f QUALIFY {latest_run_filter('account_id, date_')})
@@ -198,7 +198,7 @@ FROM l GROUP BY date_, country_criterion_id, device
 """
 
 KEYWORD_MATCH_TYPE_DAILY_SQL = f"""
-WITH f AS ({_flat_sql('keyword_report', clean_sql('adGroupCriterion.keyword.matchType') + ' AS match_type, '
+WITH f AS ({flat_sql('keyword_report', clean_sql('adGroupCriterion.keyword.matchType') + ' AS match_type, '
                        'coalesce(metrics.clicks, 0) AS clicks, coalesce(metrics.costMicros, 0) AS cost_micros, '
                        'coalesce(metrics.historicalQualityScore, 0) AS q')}),
      l AS (SELECT * FROM f QUALIFY {latest_run_filter('account_id, date_')})
@@ -208,7 +208,7 @@ FROM l GROUP BY date_, match_type
 """
 
 CAMPAIGN_DAILY_TOTALS_SQL = f"""
-WITH f AS ({_flat_sql('campaign_report', clean_sql('campaign.id') + ' AS id, '
+WITH f AS ({flat_sql('campaign_report', clean_sql('campaign.id') + ' AS id, '
                        "CASE WHEN segments.hour IS NULL THEN NULL ELSE format('{:02d}', segments.hour) END AS hour, "
                        'metrics.impressions AS impressions, metrics.clicks AS clicks, metrics.costMicros AS cost_micros, '
                        'coalesce(TRY_CAST(trunc(metrics.conversions) AS BIGINT), 0) AS conversions')}),
@@ -219,7 +219,7 @@ FROM l GROUP BY account_id, id, date_
 """
 
 CAMPAIGN_PARTITION_GAPS_SQL = f"""
-WITH f AS ({_flat_sql('campaign_report', '1 AS one')}),
+WITH f AS ({flat_sql('campaign_report', '1 AS one')}),
      d AS (SELECT DISTINCT account_id, date_ FROM f WHERE date_ IS NOT NULL),
      n AS (SELECT account_id, date_ AS last_date,
                   lead(date_) OVER (PARTITION BY account_id ORDER BY date_) AS next_date FROM d)
