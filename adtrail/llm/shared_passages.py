@@ -114,7 +114,12 @@ def remove_shared_passages(df: DataFrame, id_column: str = "doc_id", text: str =
 
     removed = (taken.select("id", "start", F.lit(False).alias("whole")).union(copies.select("id", F.lit(None).cast("int"), F.lit(True)))
                .groupBy("id").agg(F.max("whole").alias("whole"), F.collect_list("start").alias("starts")))
-    marked = known.join(removed, "id", "left").union(
-        rows.where("id IS NULL OR text IS NULL").select("id", "text", F.lit(None).cast("boolean"), F.lit(None).cast("array<int>")))
-    cleaned = with_result(marked, "cleaned", FIELDS, "text", lambda *columns: _without(*columns, words), ("text", "whole", "starts"))
-    return cleaned.select(F.col("id").alias(id_column), "cleaned.*")
+    others = rows.where("id IS NULL OR text IS NULL").withColumns(
+        {"whole": F.lit(None).cast("boolean"), "starts": F.lit(None).cast("array<int>")})
+
+    def cleaned(marked: DataFrame) -> DataFrame:
+        found = with_result(marked, "cleaned", FIELDS, "text", lambda *columns: _without(*columns, words), ("text", "whole", "starts"))
+        return found.select(F.col("id").alias(id_column), "cleaned.*")
+
+    # Cleaned apart and then stacked: both joins on the texts then read one and the same shuffle of them.
+    return cleaned(known.join(removed, "id", "left")).union(cleaned(others))
