@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +16,13 @@ from pyspark.sql import types as T
 
 from adtrail.operators.identity import (
     DEFAULT_START,
+    PAIR_KEYS,
     first_seen,
     kept_identity_rows,
     merge_first_seen,
     stamp_run,
 )
-from adtrail.session import ensure_checkpoint_dir, new_work_path
+from adtrail.session import new_work_path
 from adtrail.sources.tables import read_catalog_table, read_partitioned, table_path, write_snapshot
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -96,76 +99,72 @@ def identity_map_snapshot_replace(spark: SparkSession, tables_dir: str, as_of: d
 
 
 class IdentityMapStore:
-    """A keyed first-seen map kept current by merging days of page events.
-
-    Each merge writes a new version of the map (``map/version=N``) and then
-    records the merged days in ``merged_days``.  A day already recorded is
-    skipped, so merging a day twice or resuming after a stop changes nothing;
-    a merge interrupted before its record is simply redone.
+    """A keyed first-seen map kept current by merging page events day by day.
+
+    A merge writes only the pairs that are new or now seen earlier, to a folder
+    of its own, and then records the day in ``merged_days``.  A recorded day is
+    skipped, so merging it twice or resuming after a stop changes nothing; a
+    merge that stopped before its record is redone into the same folder.
+    Readers take the least day per pair.  After ``compact_after`` merges the map
+    is written whole once and later changes are kept beside that copy.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 30):
         self.spark = spark
         self.path = path.rstrip("/")
-        ensure_checkpoint_dir(spark)
+        self.compact_after = compact_after
 
-    def _ledger(self) -> DataFrame | None:
+    def merged_days(self) -> dict[dt.date, int]:
+        """Each merged day with the number of the whole copy that its changes lie beside."""
         try:
-            df = self.spark.read.schema("date_ date, version bigint").parquet(f"{self.path}/merged_days")
-            df.schema
-            return df
+            return dict(map(tuple, self.spark.read.schema("date_ date, copy int").parquet(f"{self.path}/merged_days").collect()))
         except AnalysisException:
-            return None
+            return {}
 
-    def current_version(self) -> int | None:
-        ledger = self._ledger()
-        if ledger is None:
-            return None
-        v = ledger.agg(F.max("version")).first()[0]
-        return None if v is None else int(v)
+    def _changes(self, merged: dict[dt.date, int]) -> DataFrame:
+        """The latest whole copy and all changes since, in which a pair may occur more than once."""
+        if not merged:
+            return self.spark.createDataFrame([], MAP_SCHEMA)
+        copy = max(merged.values())
+        folders = [f"{self.path}/map/{copy}/{day}" for day, beside in merged.items() if beside == copy]
+        return self.spark.read.schema(MAP_SCHEMA).parquet(*folders, *([f"{self.path}/map/{copy}/whole"] if copy else []))
 
     def read(self) -> DataFrame:
-        v = self.current_version()
-        if v is None:
-            return self.spark.createDataFrame([], MAP_SCHEMA)
-        return self.spark.read.schema(MAP_SCHEMA).parquet(f"{self.path}/map/version={v}")
-
-    def merge_days(self, events: DataFrame, days: Iterable[dt.date], start: dt.date = DEFAULT_START) -> bool:
-        """Merge the page events of ``days`` (skipping days already merged). Returns True if anything was merged."""
-        days = sorted(set(days))
-        ledger = self._ledger()
-        if ledger is not None:
-            done = {r[0] for r in ledger.where(F.col("date_").isin(days)).select("date_").distinct().collect()}
-            days = [d for d in days if d not in done]
-        if not days:
-            return False
-        version = self.current_version()
-        rows = kept_identity_rows(events, start).where(F.col("date_").isin(days))
-        current = None if version is None else self.read()
-        merged = merge_first_seen(current, first_seen(rows)).checkpoint(eager=True)
-        nxt = 0 if version is None else version + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/map/version={nxt}")
-        (
-            self.spark.createDataFrame([(d, nxt) for d in days], "date_ date, version bigint")
-            .write.mode("append").parquet(f"{self.path}/merged_days")
-        )
-        return True
-
-
-def identity_map_incremental(spark: SparkSession, tables_dir: str, chunks: int = 4) -> DataFrame:
-    """Keep the first-seen map current by merging page-event days into a keyed table.
-
-    Days are merged in ``chunks`` groups in descending order (any order gives
-    the same map), and the first group is merged again to show that a repeat
-    changes nothing.
+        return merge_first_seen(None, self._changes(self.merged_days()))
+
+    def merge_days(self, events: DataFrame, days: Iterable[dt.date], start: dt.date = DEFAULT_START) -> int:
+        """Merge the page events of each of ``days`` in turn; returns how many of them were not merged before."""
+        merged = self.merged_days()
+        before = len(merged)
+        for day in days:
+            if day in merged:
+                continue
+            copy = max(merged.values(), default=0)
+            known = self._changes(merged)
+            if list(merged.values()).count(copy) >= self.compact_after:
+                copy += 1
+                merge_first_seen(None, known).write.mode("overwrite").parquet(f"{self.path}/map/{copy}/whole")
+                known = self.spark.read.schema(MAP_SCHEMA).parquet(f"{self.path}/map/{copy}/whole")
+            found = first_seen(kept_identity_rows(events, start).where(F.col("date_") == F.lit(day))).alias("found")
+            known = known.alias("known")
+            same = [F.col(f"found.{k}") == F.col(f"known.{k}") for k in PAIR_KEYS]
+            changed = found.join(known, reduce(and_, same, F.col("known.first_seen") <= F.col("found.first_seen")), "left_anti")
+            changed.write.mode("overwrite").parquet(f"{self.path}/map/{copy}/{day}")
+            record = self.spark.range(0, 1, numPartitions=1).select(F.lit(day).alias("date_"), F.lit(copy).alias("copy"))
+            record.write.mode("append").parquet(f"{self.path}/merged_days")
+            merged[day] = copy
+        return len(merged) - before
+
+
+def identity_map_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the first-seen map current by merging one day of page events after another into a keyed table.
+
+    Days are merged from the last to the first (any order gives the same map).
     """
     events = spark.read.parquet(table_path(tables_dir, "page_events"))
-    days = [r[0] for r in events.select("date_").distinct().orderBy(F.desc("date_")).collect()]
+    days = [r[0] for r in events.where("date_ IS NOT NULL").select("date_").distinct().orderBy(F.desc("date_")).collect()]
     store = IdentityMapStore(spark, new_work_path(spark, "identity_map_incremental"))
-    size = max(1, -(-len(days) // max(1, chunks)))
-    groups = [days[i : i + size] for i in range(0, len(days), size)]
-    for group in groups + groups[:1]:
-        store.merge_days(events, group)
+    store.merge_days(events, days)
     return store.read()
 
 

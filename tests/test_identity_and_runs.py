@@ -50,16 +50,20 @@ def test_snapshot_replace_keeps_only_newest(spark, tiny):
     assert df.exceptAll(fresh).count() == 0 and fresh.exceptAll(df).count() == 0
 
 
-def test_incremental_any_order_and_repeats(spark, tiny):
-    events = spark.read.parquet(f"{tiny}/page_events.parquet")
-    store = identity.IdentityMapStore(spark, new_work_path(spark, "test_identity_store"))
-    days = [r[0] for r in events.select("date_").distinct().collect()]
-    assert store.merge_days(events, days[::2])
-    assert store.merge_days(events, days[1::2][::-1])
-    assert not store.merge_days(events, days[:3])
-    expected = first_seen(kept_identity_rows(events))
-    got = store.read()
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+def test_incremental_merges_write_only_changed_pairs(spark):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
+    seen = {"a": (0, 1, 2, 3), "b": (1, 3), "c": (2,)}
+    events = spark.createDataFrame([("page_view", 1, days[d], 1, cookie, 7) for cookie, at in seen.items() for d in at], EVENT_SCHEMA)
+    path = new_work_path(spark, "test_identity_store")
+    store = identity.IdentityMapStore(spark, path, compact_after=2)
+    # A merge that stopped before its day was recorded left part of its rows behind.
+    first_seen(kept_identity_rows(events.where("machine_cookie = 'a'"))).write.parquet(f"{path}/map/0/{days[1]}")
+    assert store.merge_days(events, [days[1], days[3]]) == 2
+    assert store.merge_days(events, [days[3], days[1]]) == 0
+    assert identity.IdentityMapStore(spark, path, compact_after=2).merge_days(events, [days[0], days[1], days[2]]) == 2
+    written = {d: {r.machine_cookie for r in spark.read.parquet(f"{path}/map/{copy}/{d}").collect()} for d, copy in store.merged_days().items()}
+    assert written == {days[1]: {"a", "b"}, days[3]: set(), days[0]: {"a"}, days[2]: {"c"}}
+    assert {r.machine_cookie: r.first_seen for r in store.read().collect()} == {"a": days[0], "b": days[1], "c": days[2]}
 
 
 def test_restatement_batches_and_restart(spark, odd):
