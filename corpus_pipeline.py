@@ -22,9 +22,18 @@ from adtrail.session import new_work_path
 from adtrail.sources.tables import read_table
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def drop_repetitive(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the repetition rules."""
-    return repetition_rules(docs).where("repetition.kept").select(*docs.columns)
+    verdict = _unused(docs, "repetition")
+    return repetition_rules(docs, name=verdict).where(F.col(verdict)["kept"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,9 +50,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with secrets masked and their lengths brought up to date."""
-    masked = mask_secrets(find_secrets(docs))
+    spans = _unused(docs, "secrets")
+    masked = mask_secrets(find_secrets(docs, name=spans), secrets=spans)
     if "n_chars" in docs.columns:
-        changed = F.when(F.size("secrets") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+        changed = F.when(F.size(spans) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
         masked = masked.withColumn("n_chars", changed)
     return masked.select(*docs.columns)
 
