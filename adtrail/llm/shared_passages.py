@@ -45,7 +45,10 @@ def _anchors(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
 
 
 def _windows(batches: Iterable[pa.RecordBatch], size: int, anchor: int) -> Iterator[pa.RecordBatch]:
-    """Hash and start of the windows of ``size`` words that hold one of the row's shared anchors."""
+    """Hash and start of the windows of ``size`` words that hold one of the row's shared anchors.
+
+    The id comes last, so that what changes from row to row lies together and the shuffle compresses the rest.
+    """
     for part in slices(batches):
         words = Words(part.column("text"))
         places = part.column("places")
@@ -57,9 +60,9 @@ def _windows(batches: Iterable[pa.RecordBatch], size: int, anchor: int) -> Itera
         chosen = before[at + size - anchor + 1] > before[at]
         rows = words.rows[at[chosen]]
         yield pa.RecordBatch.from_arrays([
-            pa.array(hashes[chosen].view(np.int64)), part.column("id").take(pa.array(rows)),
-            pa.array((at[chosen] - words.bounds[rows]).astype(np.int32)),
-        ], ["window", "id", "start"])
+            pa.array(hashes[chosen].view(np.int64)), pa.array((at[chosen] - words.bounds[rows]).astype(np.int32)),
+            part.column("id").take(pa.array(rows)),
+        ], ["window", "start", "id"])
 
 
 def _without(texts: pa.Array, wholes: pa.Array, starts: pa.Array, size: int) -> list:
@@ -105,10 +108,10 @@ def remove_shared_passages(df: DataFrame, id_column: str = "doc_id", text: str =
     id_type = rows.schema["id"].dataType.simpleString()
     anchors = known.mapInArrow(lambda batches: _anchors(batches, size), f"anchor long, content long, id {id_type}, place int")
     shared = anchors.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("anchor")
-    places = anchors.select("anchor", "id", "place").join(shared, "anchor").groupBy("id").agg(F.collect_list("place").alias("places"))
+    places = anchors.select("anchor", "place", "id").join(shared, "anchor").groupBy("id").agg(F.collect_list("place").alias("places"))
     places = places.join(copies, "id", "left_anti")
     windows = known.join(places, "id").select("id", "text", "places").mapInArrow(
-        lambda batches: _windows(batches, words, size), f"window long, id {id_type}, start int")
+        lambda batches: _windows(batches, words, size), f"window long, start int, id {id_type}")
     owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
     taken = windows.join(owners.select("window", "owner"), "window").where("owner < id")
 
