@@ -74,6 +74,16 @@ def _regression(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarra
     return w
 
 
+def _sample(known: DataFrame, sizes: dict[int, int], max_toxic: int, max_clean: int) -> DataFrame:
+    """About ``max_toxic`` toxic and ``max_clean`` other texts of ``known``, in an order that has the same mix throughout.
+
+    Each class is cut at its own share of the hashed ids, so another hash has to put them in order.
+    """
+    share = F.when(F.col("toxic") == 1, max_toxic / max(sizes.get(1, 0), 1)).otherwise(max_clean / max(sizes.get(0, 0), 1))
+    drawn = known.where(F.xxhash64("id") / 2.0**64 + 0.5 < share)
+    return drawn.orderBy(F.xxhash64("id", F.lit("order"))).select("toxic", "text")
+
+
 def train_toxicity_model(df: DataFrame, text: str = "text", toxic: str = "toxic", id_column: str = "doc_id",
                          max_toxic: int = 2_000, max_clean: int = 4_000, epochs: int = 4) -> ToxicityModel:
     """Fit the chain and the summary to about ``max_toxic`` toxic and ``max_clean`` other labelled texts at most.
@@ -83,10 +93,12 @@ def train_toxicity_model(df: DataFrame, text: str = "text", toxic: str = "toxic"
     without a label or a text are left out.
     """
     known = df.where(F.col(toxic).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text"), (F.xxhash64(F.col(id_column)) / 2.0**64 + 0.5).alias("draw"))
+        F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text"), F.col(id_column).alias("id"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.when(F.col("toxic") == 1, max_toxic / max(sizes.get(1, 0), 1)).otherwise(max_clean / max(sizes.get(0, 0), 1))
-    sample = known.where(F.col("draw") < share).orderBy("draw").select("toxic", "text").toArrow()
+    sample = _sample(known, sizes, max_toxic, max_clean).toArrow()
+    # The sample holds this many times more toxic texts for each clean one than the corpus does.
+    clean_share, toxic_share = (min(1, most / max(sizes.get(k, 0), 1)) for k, most in ((0, max_clean), (1, max_toxic)))
+    surplus = toxic_share / clean_share
 
     parts = []
     for part in slices(sample.to_batches()):
@@ -105,7 +117,8 @@ def train_toxicity_model(df: DataFrame, text: str = "text", toxic: str = "toxic"
     in_toxic = np.bincount(place, np.concatenate(held_toxic), minlength=len(kinds))
     rate = sum(y.sum() for y, *_ in fitting) / max(sum(len(y) for y, *_ in fitting), 1)
     expected = rate * everywhere
-    telling = kinds[(in_toxic >= 3) & (in_toxic >= 0.6 * everywhere) & (in_toxic - expected > 4 * np.sqrt(expected * (1 - rate) + 0.1))]
+    mostly_toxic = in_toxic >= 0.6 * (in_toxic + surplus * (everywhere - in_toxic))
+    telling = kinds[(in_toxic >= 3) & mostly_toxic & (in_toxic - expected > 4 * np.sqrt(expected * (1 - rate) + 0.1))]
 
     weights, seen = np.zeros(BUCKETS), np.full(BUCKETS, 1e-6)
     moves, start = np.array([[0.98, 0.02], [0.8, 0.2]]), np.array([0.98, 0.02])
@@ -124,9 +137,7 @@ def train_toxicity_model(df: DataFrame, text: str = "text", toxic: str = "toxic"
     x = [_summaries(marginals(sum(weights[f] for f in features), first, moves, start)[0], bounds) for _, bounds, _, features, first in weighing]
     y = [labels for labels, *_ in weighing]
     summary = _regression(np.concatenate(x), np.concatenate(y)) if x else np.zeros(4)
-    # The sample holds more toxic texts than the corpus does.
-    clean_share, toxic_share = (min(1, most / max(sizes.get(k, 0), 1)) for k, most in ((0, max_clean), (1, max_toxic)))
-    summary[0] -= np.log(toxic_share / clean_share)
+    summary[0] -= np.log(surplus)
     return ToxicityModel(weights, moves, start, summary)
 
 

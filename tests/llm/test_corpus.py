@@ -150,6 +150,14 @@ def test_toxicity(spark, none):
     assert toxicity.score_toxicity(none, toxicity.train_toxicity_model(none.withColumn("toxic", F.lit(1)))).isEmpty()
 
 
+def test_toxicity_sample_has_one_mix(spark):
+    known = spark.range(20_000).select("id", (F.col("id") % 10 == 0).cast("int").alias("toxic"), F.lit("made-up").alias("text"))
+    labels = [r.toxic for r in toxicity._sample(known, {0: 18_000, 1: 2_000}, 1_000, 2_000).collect()]
+    third = len(labels) // 3
+    assert 2_700 < len(labels) < 3_300
+    assert all(0.27 < sum(labels[at : at + third]) / third < 0.4 for at in (0, third, 2 * third))
+
+
 def test_chain_marginals():
     draw = np.random.default_rng(0)
     scores, moves, start = draw.normal(size=5) * 2, np.array([[0.9, 0.1], [0.3, 0.7]]), np.array([0.8, 0.2])
