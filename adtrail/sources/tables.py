@@ -89,7 +89,12 @@ def write_tasks(df: DataFrame, partition_by: Sequence[str]) -> int:
 
 
 def _divided(df: DataFrame, partition_by: Sequence[str], tasks: int) -> DataFrame:
-    """Rows hashed by output partition into ``tasks`` tasks, partitions of more than ``FILE_ROWS`` rows into several."""
+    """Rows hashed by output partition into ``tasks`` tasks, partitions of more than ``FILE_ROWS`` rows into several.
+
+    Which of them a row goes to depends on its content alone, not on the order
+    of rows: a row that is computed again, as its executor was lost, goes to the
+    same task as before.  Maps have no hash and don't count.
+    """
     sizes = df.groupBy(*partition_by).agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).alias("_files")).where("_files > 1")
     large = sizes.limit(LARGE_PARTITIONS + 1).collect()
     if not large:
@@ -102,7 +107,8 @@ def _divided(df: DataFrame, partition_by: Sequence[str], tasks: int) -> DataFram
         for c in partition_by:
             here = here & F.col(c).eqNullSafe(F.lit(row[c]))
         files = F.when(here, F.lit(row["_files"])).otherwise(files)
-    return df.withColumn("_file", F.floor(F.rand(seed=7) * files)).repartition(tasks, *partition_by, "_file").drop("_file")
+    hashed = [F.col(f"`{f.name}`") for f in df.schema if '"type":"map"' not in f.dataType.json()]
+    return df.withColumn("_file", F.pmod(F.xxhash64(*hashed), files)).repartition(tasks, *partition_by, "_file").drop("_file")
 
 
 def _layout(df: DataFrame, partition_by: Sequence[str], tasks: int | None, rebalance: bool) -> DataFrame:

@@ -12,6 +12,7 @@ from adtrail.operators.products import product_decimal
 from adtrail.operators.quality import Constraint, verify
 from adtrail.plans import identity, models, reports
 from adtrail.session import new_work_path
+from adtrail.sources import tables
 from adtrail.sources.manifests import invalid_manifests
 from adtrail.sources.tables import read_table, write_partitions_dynamic
 from adtrail.streaming import jobs
@@ -116,3 +117,13 @@ def test_android_devices(spark):
     }
     rows = spark.createDataFrame([(a,) for a in agents], "ua string").select("ua", classify_agent("ua").alias("c")).collect()
     assert {r.ua: (r.c.device_class, r.c.device_brand, r.c.device_name) for r in rows} == agents
+
+
+def test_rows_of_large_partitions_go_to_the_same_task_in_any_order(spark, monkeypatch):
+    monkeypatch.setattr(tables, "FILE_ROWS", 100)
+    rows = spark.range(0, 1_000, 1, 4).select("id", F.lit("hot").alias("account"), F.create_map(F.lit("k"), "id").alias("props"))
+    placed = []
+    for df in (rows, rows.orderBy(F.desc("id"))):
+        found = tables._divided(df, ["account"], 8).select("id", F.spark_partition_id().alias("task")).collect()
+        placed.append({r.id: r.task for r in found})
+    assert placed[0] == placed[1] and len(placed[0]) == 1_000 and len(set(placed[0].values())) > 1
