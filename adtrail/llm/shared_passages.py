@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtrail.llm.namesakes import tell_namesakes
 from adtrail.llm.rows import with_result
 from adtrail.llm.texthash import Words, slices
 
@@ -40,8 +41,9 @@ def _anchors(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
         content = words.byte_hashes(words.row_bytes[:-1], words.row_bytes[1:])
         yield pa.RecordBatch.from_arrays([
             pa.array(hashes[chosen].view(np.int64)), pa.array(content[rows[chosen]].view(np.int64)),
-            part.column("id").take(pa.array(rows[chosen])), pa.array(place[chosen].astype(np.int32)),
-        ], ["anchor", "content", "id", "place"])
+            pa.array(place[chosen].astype(np.int32)), part.column("twin").take(pa.array(rows[chosen])),
+            part.column("id").take(pa.array(rows[chosen])),
+        ], ["anchor", "content", "place", "twin", "id"])
 
 
 def _windows(batches: Iterable[pa.RecordBatch], size: int, anchor: int) -> Iterator[pa.RecordBatch]:
@@ -61,8 +63,8 @@ def _windows(batches: Iterable[pa.RecordBatch], size: int, anchor: int) -> Itera
         rows = words.rows[at[chosen]]
         yield pa.RecordBatch.from_arrays([
             pa.array(hashes[chosen].view(np.int64)), pa.array((at[chosen] - words.bounds[rows]).astype(np.int32)),
-            part.column("id").take(pa.array(rows)),
-        ], ["window", "start", "id"])
+            part.column("twin").take(pa.array(rows)), part.column("id").take(pa.array(rows)),
+        ], ["window", "start", "twin", "id"])
 
 
 def _without(texts: pa.Array, wholes: pa.Array, starts: pa.Array, size: int) -> list:
@@ -89,7 +91,7 @@ def remove_shared_passages(df: DataFrame, id_column: str = "doc_id", text: str =
     with a smaller id; windows are looked up in the input, not in what is left.
     What is left is joined by single spaces.  NULL and empty texts have no
     words.  Rows without an id neither lose words nor take them from others,
-    and repeated rows don't take words from one another.
+    and rows that share an id don't take words from one another.
 
     Texts equal to one with a smaller id are found by their digest and take no
     part in the comparison of windows.  A passage that very many rows share is
@@ -98,25 +100,25 @@ def remove_shared_passages(df: DataFrame, id_column: str = "doc_id", text: str =
     if words <= PERIOD:
         raise ValueError(f"passages must have more than {PERIOD} words")
     size = words - PERIOD + 1
-    rows = df.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+    rows = tell_namesakes(df.select(F.col(id_column).alias("id"), F.col(text).alias("text")), "id", "text", "twin")
     known = rows.where("id IS NOT NULL AND text IS NOT NULL")
 
-    digests = known.select("id", F.md5("text").alias("digest"))
+    digests = known.select("id", "twin", F.md5("text").alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    copies = digests.join(firsts, "digest").where("id > first").select("id").distinct()
+    copies = digests.join(firsts, "digest").where("id > first").select("id", "twin").distinct()
 
     id_type = rows.schema["id"].dataType.simpleString()
-    anchors = known.mapInArrow(lambda batches: _anchors(batches, size), f"anchor long, content long, id {id_type}, place int")
+    anchors = known.mapInArrow(lambda batches: _anchors(batches, size), f"anchor long, content long, place int, twin long, id {id_type}")
     shared = anchors.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("anchor")
-    places = anchors.select("anchor", "place", "id").join(shared, "anchor").groupBy("id").agg(F.collect_list("place").alias("places"))
-    places = places.join(copies, "id", "left_anti")
-    windows = known.join(places, "id").select("id", "text", "places").mapInArrow(
-        lambda batches: _windows(batches, words, size), f"window long, start int, id {id_type}")
+    places = anchors.select("anchor", "place", "twin", "id").join(shared, "anchor").groupBy("id", "twin").agg(F.collect_list("place").alias("places"))
+    places = places.join(copies, ["id", "twin"], "left_anti")
+    windows = known.join(places, ["id", "twin"]).select("id", "twin", "text", "places").mapInArrow(
+        lambda batches: _windows(batches, words, size), f"window long, start int, twin long, id {id_type}")
     owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
     taken = windows.join(owners.select("window", "owner"), "window").where("owner < id")
 
-    removed = (taken.select("id", "start", F.lit(False).alias("whole")).union(copies.select("id", F.lit(None).cast("int"), F.lit(True)))
-               .groupBy("id").agg(F.max("whole").alias("whole"), F.collect_list("start").alias("starts")))
+    removed = (taken.select("id", "twin", "start", F.lit(False).alias("whole")).union(copies.select("id", "twin", F.lit(None).cast("int"), F.lit(True)))
+               .groupBy("id", "twin").agg(F.max("whole").alias("whole"), F.collect_list("start").alias("starts")))
     others = rows.where("id IS NULL OR text IS NULL").withColumns(
         {"whole": F.lit(None).cast("boolean"), "starts": F.lit(None).cast("array<int>")})
 
@@ -125,4 +127,4 @@ def remove_shared_passages(df: DataFrame, id_column: str = "doc_id", text: str =
         return found.select(F.col("id").alias(id_column), "cleaned.*")
 
     # Cleaned apart and then stacked: both joins on the texts then read one and the same shuffle of them.
-    return cleaned(known.join(removed, "id", "left")).union(cleaned(others))
+    return cleaned(known.join(removed, ["id", "twin"], "left")).union(cleaned(others))

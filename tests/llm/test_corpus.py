@@ -71,6 +71,16 @@ def test_shared_passages(docs, texts, none):
     assert shared_passages.remove_shared_passages(none).isEmpty()
 
 
+def test_shared_passages_of_namesakes(spark):
+    copied, own, longer = _prose(11, 60), _prose(12, 60), _prose(13, 300)
+    passage = " ".join(longer.split()[200:260])
+    rows = [(1, copied), (1, passage), (2, copied), (2, own), (2, longer), (2, longer)]
+    found = shared_passages.remove_shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = " ".join(longer.split()[:200] + longer.split()[260:])
+    assert sorted((r.doc_id, r.n_removed, r.text) for r in found) == sorted(
+        [(1, 0, copied), (1, 0, passage), (2, 60, ""), (2, 0, own), (2, 60, left), (2, 60, left)])
+
+
 def test_near_duplicates(docs, texts, none):
     found = _found(near_duplicates.near_duplicates(docs), "component_id", "kept")
     assert {k: c for k, (c, _) in found.items() if c != k} == {5: 3, 8: 3, 43: 42}
