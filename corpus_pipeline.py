@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm.byte_pairs import decode_ids, encode_texts
+from adtrail.llm.components import checkpointed
 from adtrail.llm.contamination import find_contamination
+from adtrail.llm.namesakes import tell_namesakes
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.repetition import repetition_rules
 from adtrail.llm.secret_scan import find_secrets, mask_secrets
@@ -37,15 +39,31 @@ def drop_repetitive(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies, that of smallest id."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies, that of smallest id, and one row of each repeated document.
+
+    Documents without an id, and those that share one with another text, come
+    after all others: they are numbered by a hash, from 2**62.
+    """
+    key, twin = _unused(docs, "key"), _unused(docs, "twin")
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    number = F.when(F.col("doc_id").isNotNull() & (F.col(twin) == 0), F.col("doc_id").cast("long")).otherwise(hashed)
+    keyed = tell_namesakes(docs, "doc_id", "text", twin).withColumn(key, number)
+    found = near_duplicates(keyed, id_column=key).groupBy(key).agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
+    decided = checkpointed(found.where("NOT kept OR rows > 1").select(key, "kept"))
+    left = keyed.join(decided.select(key), key, "left_anti")
+    repeated = decided.where("kept").select(key)
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return left.select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
-    found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Structs compare equal where both have NULL, so documents without an id meet their decisions too.
+    key = _unused(docs, "key")
+    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("content")))
+    found = find_contamination(keyed, read_table(spark, tables_dir, "benchmark"), id_column=key)
+    return keyed.join(found.where("contaminated").select(key).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

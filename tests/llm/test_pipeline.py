@@ -48,6 +48,22 @@ def test_stages_decide_and_keep_columns(spark, folder):
     assert masked[1].text == texts[1]
 
 
+def test_documents_without_an_id_and_repeated_ones(spark, folder):
+    path, texts = folder
+    near, alone, other = texts[1], _prose(20, 100), _prose(21, 100)
+    rows = [(None, texts[5]), (None, texts[9]), (5, texts[5]), (5, texts[9])]
+    docs = spark.createDataFrame([(k, t, "en", None, len(t), None) for k, t in rows], SCHEMA)
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in corpus_pipeline.drop_contaminated(spark, docs, path).collect()))) == sorted(
+        map(repr, [(None, texts[9]), (5, texts[9])]))
+
+    rows = [(1, near), (None, near), (None, near + " end"), (None, alone), (None, alone), (None, alone + " end"),
+            (7, other), (7, other), (8, other), (3, near + " end"), (3, texts[9]), (3, texts[9])]
+    docs = spark.createDataFrame([(k, t, "en", None, len(t), None) for k, t in rows], SCHEMA)
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, path).collect()]
+    assert len(left) == 4 and {(1, near), (7, other), (3, texts[9])} < set(left)
+    assert {k for k, t in left if t.startswith(alone)} == {None}
+
+
 def test_whole_run(spark, folder):
     path, texts = folder
     found = {r.doc_id: r for r in corpus_pipeline.run(spark, path).collect()}
