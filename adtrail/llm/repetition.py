@@ -98,9 +98,11 @@ def measure(texts: pa.Array, repeat_words: int) -> list[np.ndarray]:
     most = np.zeros(len(words.bounds) - 1, np.int64)
     np.maximum.at(most, rows[longest > 0], longest[longest > 0])
 
-    breaks = np.union1d(np.flatnonzero(words.data == 0x0A), words.row_bytes)
-    starts = np.where(np.isin(breaks, words.row_bytes), breaks, breaks + 1)[:-1]
-    line_ends = breaks[1:]
+    breaks = np.flatnonzero(words.data == 0x0A)
+    starts = np.union1d(words.row_bytes, breaks + 1)
+    starts = starts[starts < len(words.data)]
+    row_ends = words.row_bytes[np.searchsorted(words.row_bytes, starts, side="right")]
+    line_ends = np.minimum(np.append(breaks, len(words.data))[np.searchsorted(breaks, starts)], row_ends)
     full = np.searchsorted(words.starts, line_ends) > np.searchsorted(words.starts, starts)
     line_rows = np.searchsorted(words.row_bytes, starts[full], side="right") - 1
     lines = mix(words.byte_hashes(starts[full], line_ends[full]) + line_rows.astype(np.uint64) * np.uint64(0xD1B54A32D192ED03))

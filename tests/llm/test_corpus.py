@@ -59,6 +59,14 @@ def test_repetition(docs, texts, none):
     assert repetition.repetition_rules(none).isEmpty()
 
 
+def test_repeated_lines(spark):
+    texts = {1: "\nfoo\nfoo", 2: "foo\n\n\nfoo\n", 3: "foo", 4: "\n", 5: "", 6: "foo\nfoo\n\nbar\nfoo", 7: "\n\nfoo\n \n \nbar", 8: "bar\n"}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(1)
+    found = _found(repetition.repetition_rules(df).select("doc_id", "repetition.*"), "n_dup_lines")
+    lines = {k: [line for line in text.split("\n") if line.strip()] for k, text in texts.items()}
+    assert found == {k: len(own) - len(set(own)) for k, own in lines.items()}
+
+
 def test_shared_passages(docs, texts, none):
     found = _found(shared_passages.remove_shared_passages(docs), "n_words", "n_removed", "text")
     first = {}
