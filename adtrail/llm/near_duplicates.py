@@ -97,10 +97,10 @@ def _unlike(a: str, b: str) -> F.Column:
 
 
 def _most_unlike(percent: int) -> int:
-    """Slots that may differ at a similarity of ``percent``, with room for three standard deviations and more."""
+    """Slots that may differ at a similarity of ``percent``, with room for 4.5 standard deviations: more pairs are missed by the bands."""
     share = percent / 100
     agree = share + (1 - share) / 4
-    return int(SLOTS * (1 - agree) + 3.3 * (SLOTS * agree * (1 - agree)) ** 0.5) + 1
+    return int(SLOTS * (1 - agree) + 4.5 * (SLOTS * agree * (1 - agree)) ** 0.5) + 1
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:

@@ -1,5 +1,6 @@
 """Corpus operators against plain restatements of their rules, on small made-up texts and on a few odd ones."""
 
+import math
 import random
 import re
 from collections import defaultdict
@@ -96,6 +97,13 @@ def test_near_duplicates(docs, texts, none):
     assert near_duplicates.near_duplicates(none).isEmpty()
 
 
+def test_signature_bits_miss_no_more_links_than_bands():
+    limit, unlike = near_duplicates._most_unlike(75), 0.25 * 0.75
+    missed = sum(math.comb(near_duplicates.SLOTS, k) * unlike**k * (1 - unlike) ** (near_duplicates.SLOTS - k)
+                 for k in range(limit + 1, near_duplicates.SLOTS + 1))
+    assert missed <= (1 - 0.75**near_duplicates.BAND_SLOTS) ** near_duplicates.BANDS
+
+
 def test_contamination(spark, docs, texts, none):
     items = [(1, " ".join(_words(texts[13])[5:30])), (2, "two words"), (3, None), (4, "..."), (None, "no")]
     bench = spark.createDataFrame(items, "item_id long, text string")
