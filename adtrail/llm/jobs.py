@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtrail.llm import (byte_pairs, contamination, conversations, language, near_duplicates, personal_data, repetition, secret_scan,
-                         shared_passages, toxicity)
+from adtrail.llm import (byte_pairs, contamination, conversations, filter_audit, language, near_duplicates, personal_data, repetition,
+                         secret_scan, shared_passages, toxicity, web_archives)
+from adtrail.llm.components import checkpointed
+from adtrail.session import new_work_path
 from adtrail.sources.tables import read_table
 
 
@@ -28,8 +30,10 @@ def _span_columns(spans: str, kinds: Sequence[str], base: int, place: str) -> li
         return F.array_join(F.transform(kept, lambda s: F.concat_ws(":", names[s[place]], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s[place].alias(place), s["end"].alias("end"))))
-    counts = [F.size(F.filter(spans, lambda s, k=k: s[place] == k)).cast("long").alias(f"n_{kinds[k]}") for k in range(base)]
-    return [*counts, F.sha2(written(F.filter(ordered, lambda s: s[place] < base)), 256).alias("base_sha256"), written(ordered).alias("spans")]
+    def count(kind: int) -> Column:
+        return F.size(F.filter(spans, lambda s: s[place] == kind)).cast("long").alias(f"n_{kinds[kind]}")
+
+    return [*map(count, range(base)), F.sha2(written(F.filter(ordered, lambda s: s[place] < base)), 256).alias("base_sha256"), written(ordered).alias("spans")]
 
 
 def document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +100,25 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = _texts(spark, tables_dir)
     found = personal_data.find_personal_data(texts, personal_data.train_mention_model(texts)).select("doc_id", F.col("personal.spans").alias("found"))
     return found.select("doc_id", *_span_columns("found", personal_data.KINDS, len(personal_data.KINDS) - 1, "kind"))
+
+
+def corpus_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes from each source in every order, good and toxic documents among it."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    labels = read_table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = checkpointed(filter_audit.document_failures(documents).join(labels, "id", "left"))
+    return filter_audit.audit_filters(filter_audit.mark_copies(judged), "ABCDE", "source", ["good", "toxic"])
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, then read the archives back and list what they hold."""
+    path = new_work_path(spark, "web_archives")
+    web_archives.write_archives(read_table(spark, tables_dir, "pages"), path)
+    found = web_archives.read_archives(spark, path, payloads=False).where("fault IS NULL")
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(name, "^urn:page:(-?[0-9]+)$", 1).try_cast("long")
+
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+                        page("refers_to").alias("refers_to"))
