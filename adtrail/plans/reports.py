@@ -26,14 +26,12 @@ from adtrail.sql_snippets import (
     section_sql,
     strip_sql,
 )
+from adtrail.sources.published import PublishedTable
 from adtrail.sources.tables import (
     read_parquet_drifted,
     read_parquet_merged,
-    read_partitioned,
     spread_input,
     table_path,
-    write_partitions_dynamic,
-    write_tasks,
 )
 
 
@@ -44,22 +42,17 @@ def normalized(spark: SparkSession, tables_dir: str, table: str, keep_run_column
     return functools.reduce(DataFrame.unionByName, parts)
 
 
-def write_report(df: DataFrame, spec: ReportSpec, path: str) -> None:
-    """Write flat report rows, replacing only the partitions present in ``df``."""
-    write_partitions_dynamic(df, path, spec.partition_by, tasks=write_tasks(df, spec.partition_by))
-
-
-def read_report(spark: SparkSession, spec: ReportSpec, path: str) -> DataFrame:
-    """Read a written report back with its declared column types and order."""
-    return read_partitioned(spark, path, report_schema(spark, spec))
+def report_table(spark: SparkSession, spec: ReportSpec, path: str) -> PublishedTable:
+    """The published table of a report, with its declared column types and order."""
+    return PublishedTable(spark, path, report_schema(spark, spec), spec.partition_by)
 
 
 def report_job(spark: SparkSession, tables_dir: str, table: str, out_path: str | None = None) -> DataFrame:
-    """Normalize an export table, write it partitioned, and return the written table."""
+    """Normalize an export table, replace the partitions it holds, and return the written table."""
     spec = REPORTS[table]
-    path = out_path or new_work_path(spark, f"report_{spec.name}")
-    write_report(normalized(spark, tables_dir, table), spec, path)
-    return read_report(spark, spec, path)
+    written = report_table(spark, spec, out_path or new_work_path(spark, f"report_{spec.name}"))
+    written.replace(normalized(spark, tables_dir, table))
+    return written.read()
 
 
 def report_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,25 +85,22 @@ def report_landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_job(spark, tables_dir, "landing_page_report")
 
 
-def restated_job(spark: SparkSession, tables_dir: str, table: str, target: str | None = None,
-                 state: str | None = None) -> DataFrame:
-    """Apply every export run of a table in time order and return the final table."""
+def restated_table(spark: SparkSession, tables_dir: str, table: str, path: str | None = None) -> PublishedTable:
+    """Apply every export run of a table that isn't applied yet, and return the final table."""
     spec = REPORTS[table]
-    base = new_work_path(spark, f"restated_{spec.name}")
-    target = target or f"{base}/table"
-    state = state or f"{base}/state"
-    apply_export_runs(normalized(spark, tables_dir, table, keep_run_columns=True), target, state, spec.partition_by)
-    return read_report(spark, spec, target)
+    written = report_table(spark, spec, path or new_work_path(spark, f"restated_{spec.name}"))
+    apply_export_runs(normalized(spark, tables_dir, table, keep_run_columns=True), written)
+    return written
 
 
 def report_campaigns_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign table after every export run replaced the account-day-hour partitions it holds."""
-    return restated_job(spark, tables_dir, "campaign_report")
+    return restated_table(spark, tables_dir, "campaign_report").read()
 
 
 def report_landing_pages_restated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing-page table after every export run replaced the account-day partitions it holds."""
-    return restated_job(spark, tables_dir, "landing_page_report")
+    return restated_table(spark, tables_dir, "landing_page_report").read()
 
 
 def latest_run_rollup(flat: DataFrame, spec: ReportSpec, group_by: list[str], partial: dict, final: dict) -> DataFrame:

@@ -74,31 +74,25 @@ def read_parquet_drifted(spark: SparkSession, path: str) -> list[DataFrame]:
     return [spark.read.parquet(*group) for group in alike.values()]
 
 
-def write_tasks(df: DataFrame, partition_by: Sequence[str]) -> int:
-    """Number of write tasks for a partitioned write: one per output partition,
-    at least the cluster's parallelism and at most its shuffle width.
-
-    Writing many small partitions costs per file, not per byte, so a
-    size-based choice alone would leave a few tasks writing thousands of
-    files.  The count reads only the partition columns.
-    """
-    spark = df.sparkSession
-    parts = df.select(*partition_by).distinct().count()
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(parts, width))
+def divide_partitions(df: DataFrame, partition_by: Sequence[str], sizes: DataFrame) -> DataFrame:
+    """Rows hashed by output partition, for a write that makes one file of each partition of up to ``FILE_ROWS`` rows.
 
-
-def _divided(df: DataFrame, partition_by: Sequence[str], tasks: int) -> DataFrame:
-    """Rows hashed by output partition into ``tasks`` tasks, partitions of more than ``FILE_ROWS`` rows into several.
+    ``sizes`` has the columns ``partition_by`` and ``rows``.  There is one task
+    per partition, up to the session's shuffle width: writing many small
+    partitions costs per file and not per byte, so tasks sized by bytes would
+    be few and slow.  Larger partitions are divided over several tasks.
 
     Which of them a row goes to depends on its content alone, not on the order
     of rows: a row that is computed again, as its executor was lost, goes to the
     same task as before.  Maps have no hash and don't count.
     """
-    sizes = df.groupBy(*partition_by).agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).alias("_files")).where("_files > 1")
-    large = sizes.limit(LARGE_PARTITIONS + 1).collect()
-    if not large:
+    spark = df.sparkSession
+    partitions, most = sizes.agg(F.count(F.lit(1)), F.max("rows")).first()
+    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(1, min(partitions, width))
+    if not most or most <= FILE_ROWS:
         return df.repartition(tasks, *partition_by)
+    large = sizes.where(F.col("rows") > FILE_ROWS).limit(LARGE_PARTITIONS + 1).collect()
     if len(large) > LARGE_PARTITIONS:  # most partitions are large, so size-based tasks suit them
         return df.hint("rebalance", *partition_by)
     files = F.lit(1)
@@ -106,39 +100,18 @@ def _divided(df: DataFrame, partition_by: Sequence[str], tasks: int) -> DataFram
         here = F.lit(True)
         for c in partition_by:
             here = here & F.col(c).eqNullSafe(F.lit(row[c]))
-        files = F.when(here, F.lit(row["_files"])).otherwise(files)
+        files = F.when(here, F.lit(-(-row["rows"] // FILE_ROWS))).otherwise(files)
     hashed = [F.col(f"`{f.name}`") for f in df.schema if '"type":"map"' not in f.dataType.json()]
+    tasks = min(width, tasks + sum(-(-row["rows"] // FILE_ROWS) for row in large))
     return df.withColumn("_file", F.pmod(F.xxhash64(*hashed), files)).repartition(tasks, *partition_by, "_file").drop("_file")
 
 
-def _layout(df: DataFrame, partition_by: Sequence[str], tasks: int | None, rebalance: bool) -> DataFrame:
-    if tasks:
-        return _divided(df, partition_by, tasks)
-    return df.hint("rebalance", *partition_by) if rebalance else df
-
+def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
+    """Write Parquet partitioned by ``partition_by``, replacing the whole target (earlier snapshots included).
 
-def write_partitions_dynamic(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True,
-                             tasks: int | None = None) -> None:
-    """Write Parquet partitioned by ``partition_by``, replacing only the partitions present in ``df``.
-
-    Rows are hash-partitioned on the partition columns first, so each output
-    partition is written by one task as one file: into ``tasks`` tasks when
-    given (see :func:`write_tasks`), else into size-based tasks chosen by
-    adaptive execution, which also splits skewed partitions.
+    ``rebalance`` lets Spark size the tasks by bytes.
     """
-    out = _layout(df, partition_by, tasks, rebalance)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def write_snapshot(df: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True,
-                   tasks: int | None = None) -> None:
-    """Write Parquet partitioned by ``partition_by``, replacing the whole target (earlier snapshots included)."""
-    out = _layout(df, partition_by, tasks, rebalance)
+    out = df.hint("rebalance", *partition_by) if rebalance else df
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

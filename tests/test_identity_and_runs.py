@@ -7,7 +7,7 @@ from adtrail.operators.restate import apply_export_runs, latest_run_rows
 from adtrail.plans import identity, reports
 from adtrail.plans.report_specs import CAMPAIGNS
 from adtrail.session import new_work_path
-from adtrail.sources.tables import write_partitions_dynamic
+from adtrail.sources.published import PublishedTable
 
 EVENT_SCHEMA = ("category string, to_copy int, date_ date, user_id bigint, machine_cookie string, "
                 "machine_cookie_int bigint")
@@ -71,22 +71,22 @@ def test_restatement_batches_and_restart(spark, odd):
     parts = list(CAMPAIGNS.partition_by)
     expected = latest_run_rows(flat, parts).drop("export_id", "exported_at")
 
-    one = new_work_path(spark, "test_restate_one")
-    apply_export_runs(flat, f"{one}/t", f"{one}/s", parts)
-    once = reports.read_report(spark, CAMPAIGNS, f"{one}/t")
-
-    many = new_work_path(spark, "test_restate_many")
+    one = reports.report_table(spark, CAMPAIGNS, new_work_path(spark, "test_restate_one"))
+    apply_export_runs(flat, one)
+    many = reports.report_table(spark, CAMPAIGNS, new_work_path(spark, "test_restate_many"))
     key = F.date_trunc("month", "exported_at")
-    assert apply_export_runs(flat, f"{many}/t", f"{many}/s", parts, batch_key=key, max_batches=1) == 1
-    # Stop with half of the next batch's partitions written and nothing recorded, then restart twice.
+    assert apply_export_runs(flat, many, batch_key=key, max_batches=1) == 1
+    # Stop with the next batch written but not published, then restart twice.
     months = [r[0] for r in flat.select(key.alias("m")).distinct().orderBy("m").collect()]
-    nxt = latest_run_rows(flat.where(key == F.lit(months[1])), parts)
-    half = nxt.where(F.abs(F.hash(*parts)) % 2 == 0).drop("export_id", "exported_at")
-    write_partitions_dynamic(half, f"{many}/t", parts)
-    apply_export_runs(flat, f"{many}/t", f"{many}/s", parts, batch_key=key)
-    apply_export_runs(flat, f"{many}/t", f"{many}/s", parts, batch_key=key)
-    batched = reports.read_report(spark, CAMPAIGNS, f"{many}/t")
-    for got in (once, batched):
+    before = many.read()
+    held = before.count()
+    many.prepare(flat.where(key == F.lit(months[1])))
+    assert many.read().count() == held
+    assert apply_export_runs(flat, many, batch_key=key) == len(months) - 1
+    assert apply_export_runs(flat, many, batch_key=key) == 0
+    assert before.count() == held  # a reader that began earlier still finds every partition
+    for table in (one, many):
+        got = table.read()
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
@@ -96,10 +96,10 @@ def test_late_older_run_does_not_overwrite(spark):
     flat = spark.createDataFrame(rows, "account_id string, export_id bigint, exported_at timestamp, d string, h int, v string")
     flat = flat.select("account_id", "export_id", "exported_at", F.to_date("d").alias("date_"),
                        F.col("h").cast("string").alias("hour"), "v")
-    base = new_work_path(spark, "test_out_of_order")
-    apply_export_runs(flat.where("export_id = 2"), f"{base}/t", f"{base}/s", ["account_id", "date_", "hour"])
-    apply_export_runs(flat.where("export_id = 1"), f"{base}/t", f"{base}/s", ["account_id", "date_", "hour"])
-    assert [r.v for r in spark.read.parquet(f"{base}/t").collect()] == ["new"]
+    table = PublishedTable(spark, new_work_path(spark, "test_out_of_order"), flat.drop("export_id", "exported_at").schema, ["account_id", "date_", "hour"])
+    apply_export_runs(flat.where("export_id = 2"), table)
+    apply_export_runs(flat.where("export_id = 1"), table)
+    assert [r.v for r in table.read().collect()] == ["new"]
 
 
 def test_gaps_fixture_and_activity(spark):

@@ -14,7 +14,8 @@ from adtrail.plans import identity, models, reports
 from adtrail.session import new_work_path
 from adtrail.sources import tables
 from adtrail.sources.manifests import invalid_manifests
-from adtrail.sources.tables import read_table, write_partitions_dynamic
+from adtrail.sources.published import PublishedTable
+from adtrail.sources.tables import read_table
 from adtrail.streaming import jobs
 
 
@@ -35,9 +36,10 @@ def test_exports_stream_adds_to_runs_from_later_files(spark, tiny, parted):
     base = new_work_path(spark, "test_stream")
     source = jobs.table_stream(spark, parted, "campaign_report", files_per_trigger=1)
     for _ in range(2):  # a restart finds nothing new
-        jobs._run(jobs.start_exports_stream(source, f"{base}/table", f"{base}/state", f"{base}/checkpoint"))
-    got = reports.read_report(spark, reports.REPORTS["campaign_report"], f"{base}/table")
-    assert _same(got, reports.report_campaigns_restated(spark, tiny))
+        table = reports.report_table(spark, reports.REPORTS["campaign_report"], f"{base}/table")
+        jobs._run(jobs.start_exports_stream(source, table, f"{base}/checkpoint"))
+    assert len(table.publications()) == 3
+    assert _same(table.read(), reports.report_campaigns_restated(spark, tiny))
 
 
 def test_identity_stream_reads_part_files(spark, tiny, parted):
@@ -57,8 +59,9 @@ def test_exports_whose_types_drift(spark, tiny):
 def test_large_output_partition_is_shared_by_tasks(spark):
     path = new_work_path(spark, "test_hot")
     rows = spark.range(1_000_000).select((F.col("id") % 10 == 0).cast("int").alias("day"), "id")
-    write_partitions_dynamic(rows, path, ["day"], tasks=8)
-    files = spark.read.parquet(path).groupBy(F.input_file_name(), "day").count().groupBy("day").agg(F.count("*"), F.max("count")).collect()
+    table = PublishedTable(spark, path, rows.schema, ["day"])
+    table.replace(rows)
+    files = table.read().groupBy(F.input_file_name(), "day").count().groupBy("day").agg(F.count("*"), F.max("count")).collect()
     found = {r[0]: r[1:] for r in files}
     assert found[1][0] == 1 and found[0][0] >= 3 and found[0][1] < 700_000
 
@@ -124,6 +127,26 @@ def test_rows_of_large_partitions_go_to_the_same_task_in_any_order(spark, monkey
     rows = spark.range(0, 1_000, 1, 4).select("id", F.lit("hot").alias("account"), F.create_map(F.lit("k"), "id").alias("props"))
     placed = []
     for df in (rows, rows.orderBy(F.desc("id"))):
-        found = tables._divided(df, ["account"], 8).select("id", F.spark_partition_id().alias("task")).collect()
+        sizes = df.groupBy("account").agg(F.count("*").alias("rows"))
+        found = tables.divide_partitions(df, ["account"], sizes).select("id", F.spark_partition_id().alias("task")).collect()
         placed.append({r.id: r.task for r in found})
     assert placed[0] == placed[1] and len(placed[0]) == 1_000 and len(set(placed[0].values())) > 1
+
+
+def test_published_partitions_are_replaced_at_once(spark):
+    schema = "region string, day date, value int"
+    def rows(*values):
+        return spark.createDataFrame(values, "region string, day string, value int").select("region", F.to_date("day").alias("day"), "value")
+
+    table = PublishedTable(spark, new_work_path(spark, "test_published"), rows(("a", None, 1)).schema, ["region", "day"])
+    assert table.read().isEmpty() and table.read().schema.simpleString() == f"struct<{schema.replace(' ', ':').replace(',:', ',')}>"
+    table.replace(rows(("007", "2024-01-01", 1), ("007", "2024-01-01", 1), (None, "2024-01-01", 2), ("a/b=c", None, 3)))
+    first = table.read()
+    table.replace(rows((None, "2024-01-01", 4), ("", "2024-01-02", 5)), note="second")
+    table.prepare(rows(("007", "2024-01-01", 6)))  # never published
+    assert sorted(r.value for r in first.collect()) == [1, 1, 2, 3]
+    assert sorted(map(repr, table.read().select("region", "value").collect())) == sorted(
+        f"Row(region={region!r}, value={value})" for region, value in (("007", 1), ("007", 1), (None, 4), ("a/b=c", 3), (None, 5)))
+    assert list(table.publications().values()) == [None, "second"]
+    assert {(r.region, str(r.day)): (r.rows, r.replaced_runs) for r in table.partitions().collect()} == {
+        ("007", "2024-01-01"): (2, 0), (None, "2024-01-01"): (1, 1), ("a/b=c", "None"): (1, 0), (None, "2024-01-02"): (1, 0)}

@@ -196,9 +196,9 @@ def test_exports_stream_over_run_batches_and_restart(spark, tiny, tmp_path):
     base = new_work_path(spark, "test_exports_stream")
     for _ in range(2):
         source = jobs.table_stream(spark, str(tmp_path), "campaign_report", files_per_trigger=1)
-        jobs.start_exports_stream(source, f"{base}/t", f"{base}/s", f"{base}/c").awaitTermination()
-    got = reports.read_report(spark, CAMPAIGNS, f"{base}/t")
-    assert _same(got, reports.report_campaigns_restated(spark, tiny))
+        table = reports.report_table(spark, CAMPAIGNS, f"{base}/t")
+        jobs.start_exports_stream(source, table, f"{base}/c").awaitTermination()
+    assert _same(table.read(), reports.report_campaigns_restated(spark, tiny))
 
 
 def test_suggestions_follow_the_profile(spark):
