@@ -55,11 +55,3 @@ def first_seen(rows: DataFrame) -> DataFrame:
 def stamp_run(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Add the run's day as ``date_`` and its hour as two-digit text ``hour``."""
     return df.withColumns({"date_": F.lit(as_of.date()), "hour": pad_int(F.lit(as_of.hour))})
-
-
-def merge_first_seen(current: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert pairs: new pairs are inserted, existing ones keep the lesser first_seen."""
-    if current is None:
-        return updates.groupBy(*PAIR_KEYS).agg(F.min("first_seen").alias("first_seen"))
-    both = current.select(*PAIR_KEYS, "first_seen").unionByName(updates.select(*PAIR_KEYS, "first_seen"))
-    return both.groupBy(*PAIR_KEYS).agg(F.min("first_seen").alias("first_seen"))

@@ -6,10 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,10 +16,10 @@ from adtrail.operators.identity import (
     PAIR_KEYS,
     first_seen,
     kept_identity_rows,
-    merge_first_seen,
     stamp_run,
 )
 from adtrail.session import new_work_path
+from adtrail.sources.change_log import ChangeLogTable
 from adtrail.sources.tables import read_catalog_table, read_partitioned, table_path, write_snapshot
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -98,74 +95,37 @@ def identity_map_snapshot_replace(spark: SparkSession, tables_dir: str, as_of: d
     return read_identity_snapshot(spark, target)
 
 
-class IdentityMapStore:
-    """A keyed first-seen map kept current by merging page events day by day.
+def merge_days(table: ChangeLogTable, events: DataFrame, days: Iterable[dt.date], start: dt.date = DEFAULT_START) -> int:
+    """Merge the page events of each of ``days`` into a first-seen map; returns how many of them were not merged before.
 
-    A merge writes only the pairs that are new or now seen earlier, to a folder
-    of its own, and then records the day in ``merged_days``.  A recorded day is
-    skipped, so merging it twice or resuming after a stop changes nothing; a
-    merge that stopped before its record is redone into the same folder.
-    Readers take the least day per pair.  After ``compact_after`` merges the map
-    is written whole once and later changes are kept beside that copy.
+    The events are read once, to lay out the pairs of each day, and then every
+    day is an upsert of its own.  Merged days are recorded and skipped later, so
+    merging a day twice or resuming after a stop changes nothing.
     """
+    known = table.notes()
+    pending = sorted({day for day in days if str(day) not in known})
+    if pending:
+        pairs = kept_identity_rows(events, start).where(F.col("date_").isin(pending)).distinct()
+        table.upsert_each(pairs.withColumn("first_seen", F.col("date_")), F.col("date_"), pending)
+    return len(pending)
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = 30):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.compact_after = compact_after
-
-    def merged_days(self) -> dict[dt.date, int]:
-        """Each merged day with the number of the whole copy that its changes lie beside."""
-        try:
-            return dict(map(tuple, self.spark.read.schema("date_ date, copy int").parquet(f"{self.path}/merged_days").collect()))
-        except AnalysisException:
-            return {}
-
-    def _changes(self, merged: dict[dt.date, int]) -> DataFrame:
-        """The latest whole copy and all changes since, in which a pair may occur more than once."""
-        if not merged:
-            return self.spark.createDataFrame([], MAP_SCHEMA)
-        copy = max(merged.values())
-        folders = [f"{self.path}/map/{copy}/{day}" for day, beside in merged.items() if beside == copy]
-        return self.spark.read.schema(MAP_SCHEMA).parquet(*folders, *([f"{self.path}/map/{copy}/whole"] if copy else []))
-
-    def read(self) -> DataFrame:
-        return merge_first_seen(None, self._changes(self.merged_days()))
-
-    def merge_days(self, events: DataFrame, days: Iterable[dt.date], start: dt.date = DEFAULT_START) -> int:
-        """Merge the page events of each of ``days`` in turn; returns how many of them were not merged before."""
-        merged = self.merged_days()
-        before = len(merged)
-        for day in days:
-            if day in merged:
-                continue
-            copy = max(merged.values(), default=0)
-            known = self._changes(merged)
-            if list(merged.values()).count(copy) >= self.compact_after:
-                copy += 1
-                merge_first_seen(None, known).write.mode("overwrite").parquet(f"{self.path}/map/{copy}/whole")
-                known = self.spark.read.schema(MAP_SCHEMA).parquet(f"{self.path}/map/{copy}/whole")
-            found = first_seen(kept_identity_rows(events, start).where(F.col("date_") == F.lit(day))).alias("found")
-            known = known.alias("known")
-            same = [F.col(f"found.{k}") == F.col(f"known.{k}") for k in PAIR_KEYS]
-            changed = found.join(known, reduce(and_, same, F.col("known.first_seen") <= F.col("found.first_seen")), "left_anti")
-            changed.write.mode("overwrite").parquet(f"{self.path}/map/{copy}/{day}")
-            record = self.spark.range(0, 1, numPartitions=1).select(F.lit(day).alias("date_"), F.lit(copy).alias("copy"))
-            record.write.mode("append").parquet(f"{self.path}/merged_days")
-            merged[day] = copy
-        return len(merged) - before
+
+def identity_table(spark: SparkSession, path: str, compact_after: int = 30) -> ChangeLogTable:
+    """The first-seen map at ``path``, kept current by upserts: a pair keeps the earliest day it was seen."""
+    return ChangeLogTable(spark, path, MAP_SCHEMA, PAIR_KEYS, least=["first_seen"], compact_after=compact_after)
 
 
 def identity_map_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the first-seen map current by merging one day of page events after another into a keyed table.
+    """Keep the first-seen map current by merging each day of page events into a keyed table.
 
-    Days are merged from the last to the first (any order gives the same map).
+    The newest day is merged apart, as it would be each night.
     """
     events = spark.read.parquet(table_path(tables_dir, "page_events"))
-    days = [r[0] for r in events.where("date_ IS NOT NULL").select("date_").distinct().orderBy(F.desc("date_")).collect()]
-    store = IdentityMapStore(spark, new_work_path(spark, "identity_map_incremental"))
-    store.merge_days(events, days)
-    return store.read()
+    days = [r[0] for r in events.where("date_ IS NOT NULL").select("date_").distinct().orderBy("date_").collect()]
+    table = identity_table(spark, new_work_path(spark, "identity_map_incremental"))
+    merge_days(table, events, days[:-1])
+    merge_days(table, events, days[-1:])
+    return table.read()
 
 
 def shared_cookies(spark: SparkSession, tables_dir: str) -> DataFrame:

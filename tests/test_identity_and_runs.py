@@ -7,6 +7,7 @@ from adtrail.operators.restate import apply_export_runs, latest_run_rows
 from adtrail.plans import identity, reports
 from adtrail.plans.report_specs import CAMPAIGNS
 from adtrail.session import new_work_path
+from adtrail.sources.change_log import ChangeLogTable
 from adtrail.sources.published import PublishedTable
 
 EVENT_SCHEMA = ("category string, to_copy int, date_ date, user_id bigint, machine_cookie string, "
@@ -50,20 +51,33 @@ def test_snapshot_replace_keeps_only_newest(spark, tiny):
     assert df.exceptAll(fresh).count() == 0 and fresh.exceptAll(df).count() == 0
 
 
-def test_incremental_merges_write_only_changed_pairs(spark):
-    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4)]
+def test_days_are_merged_once_and_in_any_order(spark):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 4, 5)]
     seen = {"a": (0, 1, 2, 3), "b": (1, 3), "c": (2,)}
     events = spark.createDataFrame([("page_view", 1, days[d], 1, cookie, 7) for cookie, at in seen.items() for d in at], EVENT_SCHEMA)
     path = new_work_path(spark, "test_identity_store")
-    store = identity.IdentityMapStore(spark, path, compact_after=2)
-    # A merge that stopped before its day was recorded left part of its rows behind.
-    first_seen(kept_identity_rows(events.where("machine_cookie = 'a'"))).write.parquet(f"{path}/map/0/{days[1]}")
-    assert store.merge_days(events, [days[1], days[3]]) == 2
-    assert store.merge_days(events, [days[3], days[1]]) == 0
-    assert identity.IdentityMapStore(spark, path, compact_after=2).merge_days(events, [days[0], days[1], days[2]]) == 2
-    written = {d: {r.machine_cookie for r in spark.read.parquet(f"{path}/map/{copy}/{d}").collect()} for d, copy in store.merged_days().items()}
-    assert written == {days[1]: {"a", "b"}, days[3]: set(), days[0]: {"a"}, days[2]: {"c"}}
-    assert {r.machine_cookie: r.first_seen for r in store.read().collect()} == {"a": days[0], "b": days[1], "c": days[2]}
+    table = identity.identity_table(spark, path, compact_after=2)
+    assert table.read().isEmpty()
+    assert identity.merge_days(table, events, [days[1], days[3], days[4]]) == 3
+    # Only days that aren't merged yet are read, so events that come later for one that is change nothing.
+    assert identity.merge_days(table, events.withColumn("machine_cookie", F.lit("late")), [days[3], days[1]]) == 0
+    assert {r.machine_cookie: r.first_seen for r in table.read().collect()} == {"a": days[1], "b": days[1]}
+    assert identity.merge_days(identity.identity_table(spark, path), events, [days[0], days[1], days[2]]) == 2
+    assert {r.machine_cookie: r.first_seen for r in table.read().collect()} == {"a": days[0], "b": days[1], "c": days[2]}
+    assert table.notes() == {str(day) for day in days}
+
+
+def test_change_log_keeps_the_latest_row_of_each_key(spark):
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, day date, n int, low int")
+
+    table = ChangeLogTable(spark, new_work_path(spark, "test_change_log"), rows().schema, ["k", "day"], least=["low"], compact_after=2)
+    day = dt.date(2024, 1, 1)
+    changes = [((None, day, 1, 5), ("b", None, 1, 5)), ((None, day, 2, 7),), (("c", day, None, 1),), (("b", None, None, 4),), ((None, day, 1, 9),)]
+    for k, change in enumerate(changes):
+        assert table.upsert(rows(*change), f"batch {k}") and not table.upsert(rows(("z", day, 1, 1)), f"batch {k}")
+    assert {tuple(r) for r in table.read().collect()} == {(None, day, 1, 5), ("b", None, None, 4), ("c", day, None, 1)}
+    assert any(r.whole for r in table._log())
 
 
 def test_restatement_batches_and_restart(spark, odd):

@@ -139,11 +139,10 @@ def test_streams_equal_batch(spark, tiny):
 
 
 def test_stream_restart_from_checkpoint(spark, tiny):
-    from adtrail.streaming.jobs import IDENTITY_SCHEMA, start_identity_stream, table_stream
-    from adtrail.streaming.keyed_table import VersionedKeyedTable
+    from adtrail.streaming.jobs import start_identity_stream, table_stream
 
     base = new_work_path(spark, "test_stream_restart")
-    table = VersionedKeyedTable(spark, f"{base}/map", IDENTITY_SCHEMA, ["user_id", "machine_cookie", "machine_cookie_int"])
+    table = identity.identity_table(spark, f"{base}/map")
     for _ in range(2):
         q = start_identity_stream(table_stream(spark, tiny, "page_events"), table, f"{base}/checkpoint")
         q.awaitTermination()
@@ -153,7 +152,6 @@ def test_stream_restart_from_checkpoint(spark, tiny):
 def test_streams_over_several_late_batches(spark, tiny, tmp_path):
     import pyarrow.parquet as pq_
     from adtrail.streaming import jobs
-    from adtrail.streaming.keyed_table import PartitionedKeyedTable, VersionedKeyedTable
 
     import pyarrow.compute as pc
 
@@ -169,12 +167,11 @@ def test_streams_over_several_late_batches(spark, tiny, tmp_path):
         pq_.write_table(part, folder / f"part-{i}.parquet")
     source = jobs.table_stream(spark, str(tmp_path), "page_events", files_per_trigger=1)
     base = new_work_path(spark, "test_stream_batches")
-    ev = PartitionedKeyedTable(spark, f"{base}/e", jobs._section_schema("events"), jobs.SECTION_KEYS, ["date_"])
-    us = PartitionedKeyedTable(spark, f"{base}/u", jobs._section_schema("users"), jobs.SECTION_KEYS, ["date_"])
+    ev, us = jobs.section_table(spark, f"{base}/e", "events"), jobs.section_table(spark, f"{base}/u", "users")
     for q in jobs.start_section_streams(source, ev, us, f"{base}/c"):
         q.awaitTermination()
     assert _same(jobs.section_traffic(ev.read(), us.read()), traffic.traffic_by_section_daily(spark, tiny))
-    ident = VersionedKeyedTable(spark, f"{base}/i", jobs.IDENTITY_SCHEMA, ["user_id", "machine_cookie", "machine_cookie_int"])
+    ident = identity.identity_table(spark, f"{base}/i")
     jobs.start_identity_stream(jobs.table_stream(spark, str(tmp_path), "page_events", files_per_trigger=1),
                                ident, f"{base}/ic").awaitTermination()
     assert _same(ident.read(), identity.identity_map_incremental(spark, tiny))
