@@ -158,6 +158,10 @@ def with_family_fields(df: DataFrame, ua_col: str = "user_agent", prefix: str =
     return out.withColumnRenamed("_family", f"{prefix}family").drop("_tokens", "_enough")
 
 
+#: An Apple device and its hardware version, as in 'iPhone12,4'.
+APPLE_DEVICE = r"(iPhone|iPad|iPod)([0-9]+,[0-9]+)"
+
+
 def _major(version: Column) -> Column:
     return F.when(version.isNotNull() & (version != "Unknown"), F.substring_index(version, ".", 1)).otherwise(version)
 
@@ -298,7 +302,7 @@ def classify_agent(ua: Column | str) -> Column:
         "device_brand": device_brand,
         "device_class": device_class,
         "device_name": device_name,
-        "device_version": unknown,
+        "device_version": F.coalesce(grab(APPLE_DEVICE, 2), unknown),
         "operating_system_class": os_class,
         "operating_system_name": os_name,
         "operating_system_version": os_version,

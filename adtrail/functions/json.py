@@ -15,9 +15,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def json_path(c: Column | str, path: str) -> Column:
-    """Value at a JSON path as text; NULL for NULL or invalid JSON and for absent paths."""
-    return F.get_json_object(_col(c), path)
+def json_object(c: Column | str) -> Column:
+    """The text of a column where it is one valid JSON object and nothing else; NULL elsewhere.
+
+    The parsers stop at the end of a value and so pass over what follows it.
+    Nothing can follow an object unnoticed both as a member of an object and as
+    an element of an array.
+    """
+    text = _col(c)
+    member = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(F.schema_of_variant(member).startswith("OBJECT") & alone, text)
+
+
+def json_path(c: Column | str, path: str, checked: bool = False) -> Column:
+    """Value at a JSON path as text; NULL for NULL, for text that isn't one valid JSON object and for absent paths.
+
+    ``checked`` says that ``c`` comes from :func:`json_object`, so that several
+    paths need one check.
+    """
+    return F.get_json_object(_col(c) if checked else json_object(c), path)
 
 
 def json_to_columns(df: DataFrame, source: str, fields: Mapping[str, tuple[Sequence[str], T.DataType]],
@@ -25,10 +42,11 @@ def json_to_columns(df: DataFrame, source: str, fields: Mapping[str, tuple[Seque
     """Promote JSON keys of ``source`` to typed columns with one parse per row.
 
     ``fields`` maps each output column to the JSON keys that may carry it (the
-    first present wins, so renamed keys can be aliased) and its type; values
-    that do not convert give NULL.
+    first that is present and not null wins, so renamed keys can be aliased) and
+    its type; values that do not convert give NULL, and so does text that isn't
+    one valid JSON object.
     """
-    parsed = F.from_json(_col(source), T.MapType(T.StringType(), T.StringType()))  # keys may differ in case only
+    parsed = F.from_json(json_object(source), T.MapType(T.StringType(), T.StringType()))  # keys may differ in case only
     out = df.withColumn("_json", parsed)
     cols = {}
     for name, (names, dtype) in fields.items():

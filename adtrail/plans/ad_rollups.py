@@ -131,6 +131,21 @@ def keyword_text_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("clicks").alias("clicks"), F.count("text").alias("variants"))
 
 
+def keyword_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keywords that two or more ad groups of an account bid on, and the ad group that pays least per click."""
+    flat = normalized(spark, tables_dir, "keyword_report", keep_run_columns=True)
+    sums = {m: F.sum(m) for m in ("clicks", "cost_micros")}
+    texts = latest_run_rollup(flat, REPORTS["keyword_report"], ["account_id", "text", "ad_group_id", "campaign_id"], sums, sums)
+    bids = texts.withColumn("keyword_text", fold_keyword("text")).where("keyword_text IS NOT NULL AND ad_group_id IS NOT NULL")
+    groups = bids.groupBy("account_id", "keyword_text", "ad_group_id").agg(
+        F.collect_set("campaign_id").alias("campaigns"), *[F.sum(m).alias(m) for m in sums])  # an ad group is in one campaign or a few
+    per_click = F.try_divide(F.col("cost_micros").cast("double"), F.col("clicks").cast("double"))
+    cheapest = F.min(F.when((F.col("clicks") > 0) & per_click.isNotNull(), F.struct(per_click.alias("price"), "ad_group_id")))
+    return groups.groupBy("account_id", "keyword_text").agg(
+        F.count(F.lit(1)).alias("ad_groups"), F.size(F.array_distinct(F.flatten(F.collect_list("campaigns")))).cast("long").alias("campaigns"),
+        *[F.sum(m).alias(m) for m in sums], cheapest["ad_group_id"].alias("cheapest_ad_group_id")).where("ad_groups > 1")
+
+
 # Reference SQL (DuckDB).
 LANDING_PAGE_SECTION_DAILY_SQL = f"""
 SELECT date_, url_first_level, sum(clicks) AS clicks, sum(cost_micros) AS cost_micros
@@ -204,3 +219,18 @@ SELECT nullif(array_to_string(list_filter(words, lambda x: x <> ''), ' '), '') A
        sum(clicks) AS clicks, count(DISTINCT "text") AS variants
 FROM w GROUP BY 1
 """
+
+KEYWORD_OVERLAP_SQL = f"""
+WITH f AS ({flat_sql('keyword_report', clean_sql('adGroupCriterion.keyword."text"') + ' AS "text", ' + clean_sql('adGroup.id') + ' AS ad_group_id, '
+                     + clean_sql('campaign.id') + ' AS campaign_id, coalesce(metrics.clicks, 0) AS clicks, coalesce(metrics.costMicros, 0) AS cost_micros')}),
+     l AS (SELECT * FROM f QUALIFY {latest_run_filter('account_id, date_')}),
+     k AS (SELECT *, nullif(array_to_string(list_filter(list_transform(regexp_split_to_array("text", '[\\x00-\\x20]+'),
+                                            lambda x: lower(regexp_replace(x, '^[+]+', ''))), lambda x: x <> ''), ' '), '') AS keyword_text FROM l),
+     g AS (SELECT account_id, keyword_text, ad_group_id, sum(clicks) AS c, sum(cost_micros) AS m FROM k GROUP BY ALL),
+     b AS (SELECT * FROM g WHERE c > 0 AND ad_group_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY account_id, keyword_text ORDER BY m / c, ad_group_id) = 1)
+SELECT k.account_id, k.keyword_text, count(DISTINCT k.ad_group_id) AS ad_groups, count(DISTINCT k.campaign_id) AS campaigns,
+       sum(k.clicks) AS clicks, sum(k.cost_micros) AS cost_micros, any_value(b.ad_group_id) AS cheapest_ad_group_id
+FROM k LEFT JOIN b ON k.account_id IS NOT DISTINCT FROM b.account_id AND k.keyword_text = b.keyword_text
+WHERE k.keyword_text IS NOT NULL AND k.ad_group_id IS NOT NULL
+GROUP BY k.account_id, k.keyword_text HAVING count(DISTINCT k.ad_group_id) > 1
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adtrail.functions.agents import (
     AGENT_FIELDS,
+    APPLE_DEVICE,
     FAMILY_FIELDS,
     agent_family,
     classify_agent,
@@ -140,7 +141,25 @@ def app_version_adoption(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def device_version_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily distinct page events and signed-in users per device version that the agent names, such as 'iPhone12,4'."""
+    named = {name: F.coalesce(F.nullif(F.regexp_extract("user_agent", APPLE_DEVICE, group), F.lit("")), F.lit("Unknown"))
+             for group, name in enumerate(("device_name", "device_version"), 1)}
+    ev = read_table(spark, tables_dir, "page_events").select("date_", "event_id", "user_id", *[c.alias(name) for name, c in named.items()])
+    return ev.groupBy("date_", *named).agg(
+        F.count_distinct("event_id").alias("events"),
+        F.count_distinct(F.when(F.col("user_id") > 0, F.col("user_id"))).alias("users"),
+    )
+
+
 # Reference SQL (DuckDB).
+DEVICE_VERSION_DAILY_SQL = """
+WITH v AS (SELECT *, regexp_extract(user_agent, '(iPhone|iPad|iPod)([0-9]+,[0-9]+)', ['name', 'version']) AS device FROM page_events)
+SELECT date_, coalesce(nullif(device.name, ''), 'Unknown') AS device_name, coalesce(nullif(device.version, ''), 'Unknown') AS device_version,
+       count(DISTINCT event_id) AS events, count(DISTINCT CASE WHEN user_id > 0 THEN user_id END) AS users
+FROM v GROUP BY ALL
+"""
+
 AGENT_FAMILY_TRAFFIC_SQL = """
 SELECT family, count(DISTINCT event_id) AS events,
        count(DISTINCT CASE WHEN user_id > 0 THEN user_id END) AS users

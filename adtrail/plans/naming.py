@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from adtrail.functions.naming import camel_case, snake_case
 from adtrail.operators.reports import normalize_report
 from adtrail.plans.report_specs import KEYWORDS
-from adtrail.sources.tables import read_parquet_merged, table_path
+from adtrail.sources.tables import read_parquet_drifted, table_path
 
 
 def field_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:
@@ -28,13 +28,14 @@ def field_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]
 
 def columns_to_snake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every field of the keyword export schema, at any depth, with its snake_case name."""
-    schema = read_parquet_merged(spark, table_path(tables_dir, "keyword_report")).schema
-    names = spark.createDataFrame(field_paths(schema), "path string, name string")
+    schemas = [part.schema for part in read_parquet_drifted(spark, table_path(tables_dir, "keyword_report"))]
+    fields = list(dict.fromkeys(field for schema in schemas for field in field_paths(schema)))
+    names = spark.createDataFrame(fields, "path string, name string")
     return names.select("path", snake_case("name").alias("snake_name"))
 
 
 def columns_to_camel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword report's output column names mapped back to camelCase."""
-    report = normalize_report(read_parquet_merged(spark, table_path(tables_dir, "keyword_report")), KEYWORDS)
+    report = normalize_report(read_parquet_drifted(spark, table_path(tables_dir, "keyword_report"))[0], KEYWORDS)
     names = spark.createDataFrame([(c,) for c in report.columns], "snake_name string")
     return names.select("snake_name", camel_case("snake_name").alias("camel_name"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adtrail.functions.json import json_path
+from adtrail.functions.json import json_object, json_path, json_to_columns
 from adtrail.functions.strings import clean_string, strip_blanks
 from adtrail.functions.urls import query_fields
 from adtrail.operators.identity import event_window, first_seen, identified, kept_identity_rows
@@ -107,19 +108,30 @@ def device_event_props(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Texts that aren't one whole JSON object give NULL in every column.
     """
-    events = read_table(spark, tables_dir, "shared_device_events")
-    whole = (F.json_array_length(F.concat(F.lit("["), F.col("props"), F.lit("]"))) == 1) & F.col("props").rlike(r"^\s*\{")
-    props = F.when(whole, F.col("props"))
+    events = read_table(spark, tables_dir, "shared_device_events").select("event_id", json_object("props").alias("props"))
     return events.select(
         "event_id",
-        json_path(props, "$.source").alias("traffic_source_param"),
-        json_path(props, "$.device.kind").alias("device_kind"),
-        json_path(props, "$.device.os").alias("device_os"),
-        _number(json_path(props, "$.attempts")).try_cast("decimal(38,10)").try_cast("bigint").alias("attempts"),
-        _number(json_path(props, "$.battery")).try_cast("double").alias("battery"),
+        json_path("props", "$.source", checked=True).alias("traffic_source_param"),
+        json_path("props", "$.device.kind", checked=True).alias("device_kind"),
+        json_path("props", "$.device.os", checked=True).alias("device_os"),
+        _number(json_path("props", "$.attempts", checked=True)).try_cast("decimal(38,10)").try_cast("bigint").alias("attempts"),
+        _number(json_path("props", "$.battery", checked=True)).try_cast("double").alias("battery"),
     )
 
 
+def shared_device_traffic_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily events, users and guest events of shared devices per device kind and traffic source.
+
+    Some clients send the source under an earlier name of its key.
+    """
+    events = read_table(spark, tables_dir, "shared_device_events").select("date_", "event_id", "user_id", "props")
+    named = json_to_columns(events, "props", {"traffic_source_param": (["source", "Source"], T.StringType())})
+    rows = named.withColumn("device_kind", json_path("props", "$.device.kind"))
+    return rows.groupBy("date_", "device_kind", "traffic_source_param").agg(
+        F.count_distinct("event_id").alias("events"), F.count_distinct(F.when(F.col("user_id") > 0, F.col("user_id"))).alias("users"),
+        F.count_distinct(F.when(F.col("user_id") == 0, F.col("event_id"))).alias("guest_events"))
+
+
 # Reference SQL (DuckDB).
 _RESOLVED_SQL = f"""
 SELECT e.*, CASE WHEN e.user_id > 0 THEN e.user_id ELSE o.owner END AS resolved_user_id,
@@ -159,3 +171,11 @@ SELECT event_id, j->>'$.source' AS traffic_source_param, j->>'$.device.kind' AS
        TRY_CAST(trim(j->>'$.battery') AS DOUBLE) AS battery
 FROM p
 """
+
+SHARED_DEVICE_TRAFFIC_SQL = """
+WITH p AS (SELECT *, CASE WHEN json_valid(props) THEN CASE WHEN json_type(props) = 'OBJECT' THEN props END END AS j FROM shared_device_events)
+SELECT date_, j->>'$.device.kind' AS device_kind, coalesce(j->>'$.source', j->>'$.Source') AS traffic_source_param,
+       count(DISTINCT event_id) AS events, count(DISTINCT CASE WHEN user_id > 0 THEN user_id END) AS users,
+       count(DISTINCT CASE WHEN user_id = 0 THEN event_id END) AS guest_events
+FROM p GROUP BY ALL
+"""
