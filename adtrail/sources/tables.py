@@ -56,22 +56,35 @@ def read_parquet_merged(spark: SparkSession, paths: str | Sequence[str]) -> Data
     return spark.read.option("mergeSchema", "true").parquet(*paths)
 
 
+def _mergeable(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
+    """``files`` by the schema that they have together, in as few groups as halving leads to."""
+    try:
+        return {read_parquet_merged(spark, files).schema.json(): files}
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error) or len(files) == 1:
+            raise
+    groups: dict[str, list[str]] = {}
+    for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+        for schema, alike in _mergeable(spark, half).items():
+            groups.setdefault(schema, []).extend(alike)
+    return groups
+
+
 def read_parquet_drifted(spark: SparkSession, path: str) -> list[DataFrame]:
     """Export files whose leaves may have changed type, as one frame for each set of files that can be read together.
 
-    Usually that is one.  Only if the files' schemas can't be merged is each
-    file's schema looked at on its own.
+    Usually that is one.  If the schemas can't all be merged, the files are
+    halved by name until they can.  Spark reads the schemas of each half in
+    parallel, and types change seldom, so that takes a few jobs for any number
+    of files.
     """
     try:
         return [read_parquet_merged(spark, path)]
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-    files = spark.read.parquet(path).inputFiles()
-    alike: dict[str, list[str]] = {}
-    for file in files:
-        alike.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
-    return [spark.read.parquet(*group) for group in alike.values()]
+    groups = _mergeable(spark, sorted(spark.read.parquet(path).inputFiles()))
+    return [read_parquet_merged(spark, files) for files in groups.values()]
 
 
 def divide_partitions(df: DataFrame, partition_by: Sequence[str], sizes: DataFrame) -> DataFrame:

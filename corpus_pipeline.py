@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtrail.llm.byte_pairs import decode_ids, encode_texts
-from adtrail.llm.components import checkpointed
 from adtrail.llm.contamination import find_contamination
 from adtrail.llm.namesakes import tell_namesakes
 from adtrail.llm.near_duplicates import near_duplicates
 from adtrail.llm.repetition import repetition_rules
 from adtrail.llm.secret_scan import find_secrets, mask_secrets
+from adtrail.operators.components import checkpointed
 from adtrail.session import new_work_path
 from adtrail.sources.tables import read_table
 
