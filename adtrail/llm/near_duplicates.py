@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adtrail.llm.components import checkpointed, connected_components
+from adtrail.operators.components import checkpointed, connected_components
 from adtrail.llm.rows import with_result
 from adtrail.llm.texthash import Words, mix, slices
 
@@ -32,6 +32,10 @@ RANK_BITS = 10
 BANDS, BAND_SLOTS = 31, 4
 #: Longs that hold two bits of each slot, to estimate similarities without the sets.
 BIT_WORDS = 16
+#: Classes that meet in a cell of a bucket, others that a class is held against in one round, and rounds at most.
+CELL, PARTNERS, ROUNDS = 8, 4, 6
+#: Pairs of different components for each class that are compared without a further round.
+ENOUGH = 16
 
 _SKETCH = T.StructType([
     T.StructField("n_shingles", T.LongType(), False),
@@ -118,6 +122,50 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(judge, "a long, b long")
 
 
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose signature bits and set sizes allow a similarity of ``percent``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n_shingles").alias(f"n_{side}")), side)
+    return pairs.where(_alike(percent)).select("a", "b")
+
+
+def _alike(percent: int) -> F.Column:
+    """Whether the sketches ``bits_a``, ``n_a`` and ``bits_b``, ``n_b`` allow a similarity of ``percent``.
+
+    The smaller of two sets has at least that share of the larger one.
+    """
+    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return sizes & (_unlike("bits_a", "bits_b") <= _most_unlike(percent))
+
+
+def _placed(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Each class in each of its buckets, with the component that ``links`` put it in."""
+    found = connected_components(links)
+    return checkpointed(shared.join(found, "id", "left").withColumn("component", F.coalesce("component", "id")))
+
+
+def _open_buckets(placed: DataFrame) -> DataFrame:
+    """Buckets in which several components meet, with their ``rows`` and the ``pairs`` of classes of different components."""
+    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    return (parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("rows"), F.sum(F.col("n").cast("double") ** 2).alias("squares"))
+            .where("parts > 1").select("bucket", "rows", ((F.col("rows").cast("double") ** 2 - F.col("squares")) / 2).alias("pairs")))
+
+
+def _partners(rows: DataFrame, number: int) -> DataFrame:
+    """A few pairs (``a``, ``b``) for each class in open buckets, of different components.
+
+    Each bucket is dealt into small cells, in another way for each ``number``,
+    and a class meets one other in its cell.
+    """
+    draw = F.xxhash64("id", F.lit(number))
+    dealt = rows.withColumn("cell", F.pmod(draw, F.ceil(F.col("rows") / CELL)))
+    chosen = dealt.groupBy("bucket", "cell").agg(F.min_by(F.struct(F.col("id").alias("other"), F.col("component").alias("apart")), draw).alias("chosen"))
+    met = dealt.join(chosen, ["bucket", "cell"]).where("component != chosen.apart").select("id", "chosen.other")
+    few = F.slice(F.array_sort(F.collect_set(F.struct(F.xxhash64("id", "other").alias("draw"), "other"))), 1, PARTNERS)
+    pairs = met.groupBy("id").agg(few.alias("few")).select("id", F.explode("few.other").alias("other"))
+    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
 def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 5,
                     percent: int = 75) -> DataFrame:
     """One row per row of ``df``: its id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -132,9 +180,11 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
 
     Equal sets are first merged into one class, so exact copies cost nothing
     further.  In each bucket of a band all classes are held against the one of
-    smallest id.  Where that leaves a bucket in several components, classes of
-    different components are compared by their signature bits inside the join,
-    and only likely pairs leave it; no bucket is capped.
+    smallest id.  While many pairs of different components remain, each class
+    then meets a few others at a time, which soon joins a large group of near
+    copies without comparing all of them.  At last all classes of a bucket that
+    are still in different components are compared by their signature bits
+    inside the join, and only likely pairs leave it; no bucket is capped.
     """
     named = df.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = checkpointed(with_result(named, "sketch", _SKETCH, "text", lambda t: _sketch(t, shingle_words))
@@ -147,30 +197,38 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
     entries = heads.select("id", F.posexplode("bands").alias("band", "bucket"))
     leaders = entries.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1")
     shared = checkpointed(entries.join(leaders.drop("size"), "bucket"))
-    bits = heads.select("id", "bits", "bands")
-    limit = _most_unlike(percent)
-    texts = checkpointed(named.join(shared.select("id").distinct(), "id", "left_semi"))
+    members = shared.select("id").distinct()
+    texts = checkpointed(named.join(members, "id", "left_semi"))
+    bits = checkpointed(heads.select("id", "bits", "bands", "n_shingles").join(members, "id", "left_semi"))
 
     first = shared.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    first = (first.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("bits_a")), "a")
-             .join(bits.select(F.col("id").alias("b"), F.col("bits").alias("bits_b")), "b")
-             .where(_unlike("bits_a", "bits_b") <= limit).select("a", "b"))
-    links = checkpointed(_verified(first, texts, shingle_words, percent))
+    links = checkpointed(_verified(_likely(first, bits, percent), texts, shingle_words, percent))
+    for number in range(1, ROUNDS + 1):
+        placed = _placed(shared, links)
+        split = checkpointed(_open_buckets(placed))
+        rows, pairs = split.agg(F.sum("rows"), F.sum("pairs")).first()
+        if not rows or pairs <= ENOUGH * rows:
+            break
+        more = checkpointed(_verified(_likely(_partners(placed.join(split, "bucket"), number), bits, percent), texts, shingle_words, percent))
+        if more.isEmpty():
+            break
+        links = links.union(more)
+    else:
+        placed = _placed(shared, links)
+        split = _open_buckets(placed)
 
-    found = connected_components(links)
-    placed = shared.join(found, "id", "left").select("bucket", "band", "id", F.coalesce("component", "id").alias("component"))
-    placed = checkpointed(placed)
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_rows = placed.join(split.select("bucket"), "bucket", "left_semi").join(bits, "id")
+    open_rows = placed.join(split.select("bucket"), "bucket", "left_semi").select("bucket", "band", "id", "component").join(bits, "id")
+    open_rows = open_rows.withColumnRenamed("n_shingles", "n")
     left = open_rows.select(*[F.col(c).alias(f"{c}_a") for c in open_rows.columns])
     right = open_rows.select(*[F.col(c).alias(f"{c}_b") for c in open_rows.columns])
     # A pair counts in the first band that it shares.
     earlier = F.zip_with(F.slice("bands_a", 1, F.col("band_a")), F.slice("bands_b", 1, F.col("band_a")), lambda x, y: x == y)
-    second = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b"))
-                       & (_unlike("bits_a", "bits_b") <= limit) & ~F.exists(earlier, lambda same: same))
-    more = _verified(second.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), texts, shingle_words, percent)
+    last = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b"))
+                     & _alike(percent) & ~F.exists(earlier, lambda same: same))
+    more = _verified(last.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), texts, shingle_words, percent)
 
-    joined = connected_components(found.select("id", "component").union(more)).withColumnRenamed("id", "class")
+    found = placed.where("id != component").select("id", "component").distinct()
+    joined = connected_components(found.union(more)).withColumnRenamed("id", "class")
     answers = classes.join(joined, "class", "left").select("set_key", F.coalesce("component", "class").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return (sketches.select("id", "n_shingles", "set_key").join(answers, "set_key", "left")

@@ -12,8 +12,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text handled at a time; a longer text is handled alone.
-SLICE_BYTES = 1 << 21
+#: Bytes of text, and rows, handled at a time; a longer text is handled alone.
+SLICE_BYTES, SLICE_ROWS = 1 << 20, 2_000
 
 _BASE = 0x9E3779B97F4A7C1B
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -73,7 +73,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in record batches of about ``SLICE_BYTES`` of text; a row is never divided."""
+    """The same rows in record batches of about ``SLICE_BYTES`` of text and ``SLICE_ROWS`` rows at most; a row is never divided."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -81,7 +81,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa
         at = 0
         while at < batch.num_rows:
             end = int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, side="right")) - 1
-            end = min(max(end, at + 1), batch.num_rows)
+            end = min(max(end, at + 1), at + SLICE_ROWS, batch.num_rows)
             yield batch.slice(at, end - at)
             at = end
 

@@ -203,3 +203,32 @@ def test_personal_data(spark, none):
                                                        ("4111 1111 1111 1111", "card"), ("10.0.0.1", "ip")]
     assert ("555-5526", "mention") in found and not spans[2] and not spans[3] and not spans[4]
     assert personal_data.find_personal_data(none, personal_data.train_mention_model(none)).isEmpty()
+
+
+def test_large_group_of_near_copies_loses_no_link(spark, monkeypatch):
+    """Copies of one made-up text with many words replaced, so that only some pairs are similar enough."""
+    base, draw = _prose(70, 120).split(), random.Random(7)
+    texts = {}
+    for key in range(300):
+        words = list(base)
+        for at in draw.sample(range(len(words)), draw.choice([1, 2, 3, 4, 5])):
+            words[at] = f"new{key}-{at}"
+        texts[key] = words
+    sets = {k: {tuple(w.lower() for w in words[j : j + 5]) for j in range(len(words) - 4)} for k, words in texts.items()}
+    least = {k: k for k in texts}
+
+    def root(k):
+        while least[k] != k:
+            k = least[k]
+        return k
+
+    for a in texts:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                x, y = root(a), root(b)
+                least[max(x, y)] = min(x, y)
+    df = spark.createDataFrame([(k, " ".join(words)) for k, words in texts.items()], "doc_id long, text string")
+    assert len({root(k) for k in texts}) > 3
+    for enough in (0, 16):
+        monkeypatch.setattr(near_duplicates, "ENOUGH", enough)
+        assert _found(near_duplicates.near_duplicates(df), "component_id") == {k: root(k) for k in texts}
