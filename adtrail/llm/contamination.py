@@ -115,21 +115,19 @@ def find_contamination(df: DataFrame, benchmark: DataFrame, id_column: str = "do
     item_windows = _windows(items.where(F.size("words") >= window), [window])
     for n in shorter:
         item_windows = item_windows.union(_windows(items.where(F.size("words") == n), [n]))
-    item_windows = item_windows.select("window", "length", F.col("key").alias("item")).distinct()
+    item_windows = item_windows.groupBy("window", "length").agg(F.array_sort(F.collect_set("key")).alias("held"))
 
     suspects = texts.join(likely, "key", "left_semi").select("key", words_of(F.col("text")).alias("words"))
-    hits = _windows(suspects, lengths).join(_small(item_windows.select("window", "length").distinct()), ["window", "length"])
+    hits = _windows(suspects, lengths).join(_small(item_windows), ["window", "length"])
     # Spans in order, each adding what lies beyond all before it.
     spans = F.array_sort(F.collect_set(F.struct("start", (F.col("start") + F.col("length")).alias("end"))))
     covered = F.aggregate(spans, F.struct(F.lit(0).alias("reach"), F.lit(0).cast("long").alias("n")), lambda done, span: F.struct(
         F.greatest(done["reach"], span["end"]).alias("reach"),
         (done["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(done["reach"], span["start"]))).alias("n")), lambda done: done["n"])
-    counted = hits.groupBy("key").agg(covered.alias("n_hit"))
-    found = (hits.select("key", "window", "length").distinct().join(_small(item_windows), ["window", "length"])
-             .groupBy("key").agg(F.array_sort(F.collect_set("item")).alias("items")))
+    found = hits.groupBy("key").agg(covered.alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("held")))).alias("items"))
 
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
-    return (count_words(texts, "text").join(counted, "key", "left").join(found, "key", "left")
+    return (count_words(texts, "text").join(found, "key", "left")
             .select(F.col("key.id").alias(id_column), "n_words", n_hit.alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     ((n_hit > 0) & (100 * n_hit >= percent * F.col("n_words"))).alias("contaminated")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turn numbers that are hashed, sorted and rendered together.
+#: Turn numbers that are hashed, sorted and rendered together; longer conversations are put together from such blocks.
 BLOCK_TURNS = 1024
 
 
@@ -37,14 +37,12 @@ def _prefixes(turns: DataFrame) -> DataFrame:
 
 
 def collapse_conversations(df: DataFrame, id_column: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
-    """The longest snapshot of each conversation, rendered: its id, ``part``, ``n_turns`` and ``text``.
+    """The longest snapshot of each conversation, rendered: its id, ``n_turns`` and ``text``.
 
     A conversation is left out if its turns are the first turns of another one,
     or all turns of one with a smaller id; numbers, roles and texts must agree.
     Each turn is rendered as ``<|role|>``, its text and ``<|end|>`` on lines of
-    their own, in order of number, role and text.  A conversation is one row,
-    with ``part`` 0, unless its turn numbers pass a multiple of
-    ``BLOCK_TURNS``; each such block is a row of its own.
+    their own, in order of number, role and text.
 
     Repeated turns count once.  NULL numbers come first, NULL roles are rendered
     as ``unknown`` and NULL texts as empty ones.  Rows without an id belong to
@@ -61,6 +59,8 @@ def collapse_conversations(df: DataFrame, id_column: str = "conv_id", turn: str
     line = F.struct("turn", "role", "text")
     rendered = F.transform(F.array_sort(F.collect_set(line)), lambda t: F.concat(
         F.lit("<|"), F.coalesce(t["role"], F.lit("unknown")), F.lit("|>\n"), F.coalesce(t["text"], F.lit("")), F.lit("\n<|end|>\n")))
-    return (turns.join(longest.select("id"), "id", "left_semi").groupBy("id", "block").agg(rendered.alias("lines"))
-            .select(F.col("id").alias(id_column), F.col("block").alias("part"), F.size("lines").cast("long").alias("n_turns"),
-                    F.array_join("lines", "").alias("text")))
+    blocks = (turns.join(longest.select("id"), "id", "left_semi").groupBy("id", "block").agg(rendered.alias("lines"))
+              .select("id", F.struct("block", F.size("lines").alias("n"), F.array_join("lines", "").alias("text")).alias("part")))
+    parts = F.array_sort(F.collect_list("part"))
+    return (blocks.groupBy(F.col("id").alias(id_column)).agg(F.sum("part.n").alias("n_turns"), parts.alias("parts"))
+            .select(id_column, "n_turns", F.array_join("parts.text", "").alias("text")))

@@ -45,7 +45,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of two thirds of them."""
     texts, held_out = _texts(spark, tables_dir), _draw(3) == 1
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train_toxicity_model(texts.join(labels, "doc_id"))
+    model = toxicity.train_toxicity_model(texts, labels)
     return toxicity.score_toxicity(texts, model).select(
         "doc_id", held_out.alias("held_out"), "toxicity.score", (F.col("toxicity.score") >= 0.7).cast("int").alias("predicted"),
         F.size("toxicity.spans").alias("n_toxic_words"))
@@ -70,7 +70,7 @@ def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every conversation that no longer log repeats, rendered for training."""
+    """Every conversation that no longer log repeats, rendered for training, one row each."""
     return conversations.collapse_conversations(read_table(spark, tables_dir, "conversations"))
 
 

@@ -32,6 +32,8 @@ RANK_BITS = 10
 BANDS, BAND_SLOTS = 31, 4
 #: Longs that hold two bits of each slot, to estimate similarities without the sets.
 BIT_WORDS = 16
+#: Longs of the parity sketch, which has one bit for each of as many parts of all shingles.
+PARITY_WORDS = 32
 #: Classes that meet in a cell of a bucket, others that a class is held against in one round, and rounds at most.
 CELL, PARTNERS, ROUNDS = 8, 4, 6
 #: Pairs of different components for each class that are compared without a further round.
@@ -42,6 +44,7 @@ _SKETCH = T.StructType([
     T.StructField("set_key", T.BinaryType(), False),
     T.StructField("bands", T.ArrayType(T.LongType(), False), False),
     T.StructField("bits", T.ArrayType(T.LongType(), False), False),
+    T.StructField("parity", T.ArrayType(T.LongType(), False), False),
 ])
 
 
@@ -87,7 +90,11 @@ def _sketch(texts: pa.Array, size: int) -> list:
     pairs = np.zeros((len(sets), BIT_WORDS * 32), np.uint64)
     pairs[:, :SLOTS] = mix(drawn) & np.uint64(3)
     bits = (pairs.reshape(-1, BIT_WORDS, 32) << (np.arange(32, dtype=np.uint64) * np.uint64(2))).sum(axis=2, dtype=np.uint64)
-    lists = [pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * x.shape[1], x.view(np.int64).reshape(-1)) for x in (bands, bits)]
+    drawn, bounds = np.concatenate([*sets, np.zeros(0, np.uint64)]), [len(s) for s in sets]
+    parity, part = np.zeros((len(sets), PARITY_WORDS), np.uint64), drawn % np.uint64(64 * PARITY_WORDS)
+    place = np.repeat(np.arange(len(sets)) * PARITY_WORDS, bounds) + (part >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(parity.reshape(-1), place, np.uint64(1) << (part & np.uint64(63)))
+    lists = [pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * x.shape[1], x.view(np.int64).reshape(-1)) for x in (bands, bits, parity)]
     return [np.array([len(s) for s in sets], np.int64), pa.array(keys, pa.binary()), *lists]
 
 
@@ -125,17 +132,23 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose signature bits and set sizes allow a similarity of ``percent``."""
     for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("id").alias(side), F.col("bits").alias(f"bits_{side}"), F.col("n_shingles").alias(f"n_{side}")), side)
+        pairs = pairs.join(sketches.select(F.col("id").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n", "bits", "parity")]), side)
     return pairs.where(_alike(percent)).select("a", "b")
 
 
 def _alike(percent: int) -> F.Column:
-    """Whether the sketches ``bits_a``, ``n_a`` and ``bits_b``, ``n_b`` allow a similarity of ``percent``.
+    """Whether the sketches of ``a`` and ``b`` allow a similarity of ``percent``.
 
-    The smaller of two sets has at least that share of the larger one.
+    The smaller of two sets has at least that share of the larger one.  Each
+    part of the shingles in which the sets differ in parity holds at least one
+    that only one of them has, and there can't be too many of these.  Both tests
+    are certain; that of the signatures' bits is all but certain.
     """
     sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return sizes & (_unlike("bits_a", "bits_b") <= _most_unlike(percent))
+    odd = F.lit(0)
+    for k in range(PARITY_WORDS):
+        odd = odd + F.bit_count(F.col("parity_a")[k].bitwiseXOR(F.col("parity_b")[k]))
+    return sizes & ((100 + percent) * odd <= (100 - percent) * (F.col("n_a") + F.col("n_b"))) & (_unlike("bits_a", "bits_b") <= _most_unlike(percent))
 
 
 def _placed(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -166,6 +179,15 @@ def _partners(rows: DataFrame, number: int) -> DataFrame:
     return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _apart(rows: DataFrame, percent: int) -> DataFrame:
+    """Likely pairs (``a``, ``b``) of different components that meet in a bucket, each in the first band that it shares."""
+    left = rows.select(*[F.col(c).alias(f"{c}_a") for c in rows.columns])
+    right = rows.select(*[F.col(c).alias(f"{c}_b") for c in rows.columns])
+    earlier = F.zip_with(F.slice("bands_a", 1, F.col("band_a")), F.slice("bands_b", 1, F.col("band_a")), lambda x, y: x == y)
+    met = (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b")) & _alike(percent)
+    return left.join(right, met & ~F.exists(earlier, lambda same: same)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
 def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text", shingle_words: int = 5,
                     percent: int = 75) -> DataFrame:
     """One row per row of ``df``: its id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -183,8 +205,8 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
     smallest id.  While many pairs of different components remain, each class
     then meets a few others at a time, which soon joins a large group of near
     copies without comparing all of them.  At last all classes of a bucket that
-    are still in different components are compared by their signature bits
-    inside the join, and only likely pairs leave it; no bucket is capped.
+    are still in different components are compared by their sketches inside
+    the join, and only likely pairs leave it; no bucket is capped.
     """
     named = df.select(F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"))
     sketches = checkpointed(with_result(named, "sketch", _SKETCH, "text", lambda t: _sketch(t, shingle_words))
@@ -199,7 +221,7 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
     shared = checkpointed(entries.join(leaders.drop("size"), "bucket"))
     members = shared.select("id").distinct()
     texts = checkpointed(named.join(members, "id", "left_semi"))
-    bits = checkpointed(heads.select("id", "bits", "bands", "n_shingles").join(members, "id", "left_semi"))
+    bits = checkpointed(heads.select("id", "bits", "parity", "bands", F.col("n_shingles").alias("n")).join(members, "id", "left_semi"))
 
     first = shared.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
     links = checkpointed(_verified(_likely(first, bits, percent), texts, shingle_words, percent))
@@ -209,23 +231,16 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
         rows, pairs = split.agg(F.sum("rows"), F.sum("pairs")).first()
         if not rows or pairs <= ENOUGH * rows:
             break
-        more = checkpointed(_verified(_likely(_partners(placed.join(split, "bucket"), number), bits, percent), texts, shingle_words, percent))
-        if more.isEmpty():
-            break
+        met = checkpointed(_likely(_partners(placed.join(split, "bucket"), number), bits, percent))
+        more = checkpointed(_verified(met, texts, shingle_words, percent))
         links = links.union(more)
-    else:
-        placed = _placed(shared, links)
-        split = _open_buckets(placed)
+        if 10 * more.count() < met.count():  # most that could be linked are
+            placed = _placed(shared, links)
+            split = checkpointed(_open_buckets(placed))
+            break
 
     open_rows = placed.join(split.select("bucket"), "bucket", "left_semi").select("bucket", "band", "id", "component").join(bits, "id")
-    open_rows = open_rows.withColumnRenamed("n_shingles", "n")
-    left = open_rows.select(*[F.col(c).alias(f"{c}_a") for c in open_rows.columns])
-    right = open_rows.select(*[F.col(c).alias(f"{c}_b") for c in open_rows.columns])
-    # A pair counts in the first band that it shares.
-    earlier = F.zip_with(F.slice("bands_a", 1, F.col("band_a")), F.slice("bands_b", 1, F.col("band_a")), lambda x, y: x == y)
-    last = left.join(right, (F.col("bucket_a") == F.col("bucket_b")) & (F.col("component_a") < F.col("component_b"))
-                     & _alike(percent) & ~F.exists(earlier, lambda same: same))
-    more = _verified(last.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), texts, shingle_words, percent)
+    more = _verified(_apart(open_rows, percent), texts, shingle_words, percent)
 
     found = placed.where("id != component").select("id", "component").distinct()
     joined = connected_components(found.union(more)).withColumnRenamed("id", "class")

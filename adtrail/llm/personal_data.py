@@ -37,17 +37,26 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NODE = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
-_EDGES = re.compile(r"^\W+|\W+$")
+_LEADING = re.compile(r"\W*+")
+#: Log-odds of shapes that the sample doesn't hold.
+_UNSEEN = -3.0
+#: Weights before any data: shapes count as they are, neighbours pull a little, and the same digits pull strongly.
+_PRIOR = np.array([0.0, 1.0, 0.5, 4.0])
 _MARKED = np.zeros(256, bool)
 _MARKED[list(b"0123456789@")] = True
 
 
 @dataclass(frozen=True)
 class MentionModel:
-    """Log-odds that a node of each shape is personal data, and the pull between linked nodes."""
+    """How often each shape is personal data, as log-odds, and the fitted weights of the field.
+
+    These are a constant, the weight of the shape, and the pull of neighbours
+    and of nodes that have the same digits or address.
+    """
 
     shapes: dict[str, float]
-    unseen: float
+    constant: float
+    shape: float
     near: float
     same: float
 
@@ -93,8 +102,10 @@ def _nodes(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[tuple[int
     for m in _NODE.finditer(text):
         while k < len(spans) and spans[k][1] <= m.start():
             k += 1
-        core = _EDGES.sub("", m[0])
-        start = m.start() + m[0].find(core)
+        start, end = _LEADING.match(text, m.start(), m.end()).end(), m.end()
+        while end > start and not (text[end - 1].isalnum() or text[end - 1] == "_"):
+            end -= 1
+        core = text[start:end]
         digits = "".join(c for c in core if "0" <= c <= "9")
         places.append((start, start + len(core)))
         sure.append(k < len(spans) and spans[k][0] < m.end())
@@ -136,26 +147,48 @@ def _marked_rows(texts: pa.Array) -> np.ndarray:
     return np.flatnonzero(row_sums(_MARKED[data], bounds))
 
 
-def train_mention_model(df: DataFrame, text: str = "text", id_column: str = "doc_id", max_texts: int = 4_000) -> MentionModel:
-    """Learn shapes and links from the full forms in about ``max_texts`` texts with a digit or an ``@`` at most.
+def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """Logistic regression by Newton steps, from ``_PRIOR``, which few data leave as it is."""
+    w = _PRIOR.copy()
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty * np.eye(len(w)), x.T @ (p - y) + penalty * (w - _PRIOR))
+    return w
+
+
+def train_mention_model(df: DataFrame, text: str = "text", id_column: str = "doc_id", max_texts: int = 4_000, max_length: int = 20_000) -> MentionModel:
+    """Fit the field to the full forms in about ``max_texts`` texts of up to ``max_length`` characters.
 
     The texts are those whose hashed ids are smallest, so the sample is the same
-    in every run.  Full forms are the labels: a shape counts for personal data
-    as often as they cover it, and links pull as strongly as linked nodes agree.
-    Full forms don't cover further mentions, so nodes with the same digits pull
-    with odds of 20 to 1 at least.
+    in every run, and only they leave the cluster.  Full forms are the labels.
+    The weights maximize the pseudo-likelihood: the probability of each node's
+    label given those of the nodes that it is linked to.  A node outside of full
+    forms that has something in common with one inside may well be a mention of
+    it, so it has no label and isn't learnt from.
     """
-    marked = df.where(F.col(text).rlike("[0-9@]")).select(F.col(text).alias("text"), F.xxhash64(F.col(id_column)).alias("draw"))
-    shapes: dict[str, list[float]] = {}
-    agree = np.ones((2, 2))
-    for (value,) in marked.orderBy("draw").limit(max_texts).select("text").collect():
+    share = max_texts / max(df.count(), 1)
+    marked = df.where((F.xxhash64(F.col(id_column)) / 2.0**64 + 0.5 < share) & F.col(text).rlike("[0-9@]") & (F.length(text) <= max_length))
+    seen: dict[str, list[float]] = {}
+    texts = []
+    for (value,) in marked.select(text).orderBy(F.xxhash64(text)).collect():
         places, sure, forms, keys = _nodes(value, full_forms(value))
-        for form, covered in zip(forms, sure):
-            shapes.setdefault(form, [0.5, 2.0])[0 if covered else 1] += 1
-        for a, b, same in _links(places, keys):
-            agree[int(same), int(sure[a] == sure[b])] += 1
-    near, same = np.log(agree[:, 1] / agree[:, 0])
-    return MentionModel({form: float(np.log(yes / no)) for form, (yes, no) in shapes.items()}, -3.0, float(np.clip(near, 0.3, 1.0)), float(np.clip(same, 3.0, 6.0)))
+        mentioned = {key for key, covered in zip(keys, sure) if key and covered}
+        labelled = [covered or key not in mentioned for key, covered in zip(keys, sure)]
+        for form, covered, known in zip(forms, sure, labelled):
+            if known:
+                seen.setdefault(form, [0.5, 2.0])[0 if covered else 1] += 1
+        texts.append((forms, np.array(sure, float), np.array(labelled, bool), _links(places, keys)))
+    shapes = {form: float(np.log(yes / no)) for form, (yes, no) in seen.items()}
+    rows, labels = [np.zeros((0, 4))], [np.zeros(0)]
+    for forms, sure, labelled, links in texts:
+        x = np.stack([np.ones(len(forms)), [shapes.get(f, _UNSEEN) for f in forms], np.zeros(len(forms)), np.zeros(len(forms))], axis=1)
+        for a, b, same in links:
+            if labelled[a] and labelled[b]:
+                x[a, 2 + same] += 2 * sure[b] - 1
+                x[b, 2 + same] += 2 * sure[a] - 1
+        rows.append(x[labelled])
+        labels.append(sure[labelled])
+    return MentionModel(shapes, *map(float, _fit(np.concatenate(rows), np.concatenate(labels))))
 
 
 def find_personal_data(df: DataFrame, model: MentionModel, text: str = "text", name: str = "personal", rounds: int = 8,
@@ -178,7 +211,7 @@ def find_personal_data(df: DataFrame, model: MentionModel, text: str = "text", n
             if not spans:
                 continue  # nothing that a mention could refer to
             places, sure, shapes, keys = _nodes(value, spans)
-            own = np.where(sure, 12.0, [min(known.shapes.get(s, known.unseen), 0.0) for s in shapes])
+            own = np.where(sure, 12.0, [known.constant + known.shape * known.shapes.get(s, _UNSEEN) for s in shapes])
             likely = _beliefs(own, _links(places, keys), known, rounds) >= np.log(at_least / (1 - at_least))
             spans += [(*places[k], 4) for k in np.flatnonzero(likely & ~np.array(sure))]
             spans.sort()

@@ -74,28 +74,32 @@ def _regression(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarra
     return w
 
 
-def _sample(known: DataFrame, sizes: dict[int, int], max_toxic: int, max_clean: int) -> DataFrame:
-    """About ``max_toxic`` toxic and ``max_clean`` other texts of ``known``, in an order that has the same mix throughout.
+def _sample(labels: DataFrame, sizes: dict[int, int], max_toxic: int, max_clean: int) -> DataFrame:
+    """About ``max_toxic`` toxic and ``max_clean`` other ids of ``labels``, with a number to order them by.
 
-    Each class is cut at its own share of the hashed ids, so another hash has to put them in order.
+    Each class is cut at its own share of the hashed ids, so another hash has to
+    put them in order; then the sample has the same mix throughout.
     """
     share = F.when(F.col("toxic") == 1, max_toxic / max(sizes.get(1, 0), 1)).otherwise(max_clean / max(sizes.get(0, 0), 1))
-    drawn = known.where(F.xxhash64("id") / 2.0**64 + 0.5 < share)
-    return drawn.orderBy(F.xxhash64("id", F.lit("order"))).select("toxic", "text")
+    return labels.where(F.xxhash64("id") / 2.0**64 + 0.5 < share).withColumn("place", F.xxhash64("id", F.lit("order")))
 
 
-def train_toxicity_model(df: DataFrame, text: str = "text", toxic: str = "toxic", id_column: str = "doc_id",
-                         max_toxic: int = 2_000, max_clean: int = 4_000, epochs: int = 4) -> ToxicityModel:
+def train_toxicity_model(texts: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", id_column: str = "doc_id",
+                         max_toxic: int = 2_000, max_clean: int = 4_000, max_length: int = 20_000, epochs: int = 4) -> ToxicityModel:
     """Fit the chain and the summary to about ``max_toxic`` toxic and ``max_clean`` other labelled texts at most.
 
-    The texts are those whose hashed ids are smallest, so the sample is the same
-    in every run.  A third of it only serves to weigh the summaries.  Rows
-    without a label or a text are left out.
+    The sample is drawn from ``labels``, and only its texts are fetched.  They
+    are those whose hashed ids are smallest, so the sample is the same in every
+    run; texts of over ``max_length`` characters are left out of it.  A third of
+    it only serves to weigh the summaries.  Rows without a label, an id or a
+    text are left out, and one label of each id counts.
     """
-    known = df.where(F.col(toxic).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(toxic).cast("int").alias("toxic"), F.col(text).alias("text"), F.col(id_column).alias("id"))
+    known = labels.select(F.col(id_column).alias("id"), F.col(toxic).cast("int").alias("toxic")).groupBy("id").agg(F.max("toxic").alias("toxic"))
+    known = known.where("id IS NOT NULL AND toxic IS NOT NULL")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    sample = _sample(known, sizes, max_toxic, max_clean).toArrow()
+    drawn = F.broadcast(_sample(known, sizes, max_toxic, max_clean))  # some thousand ids, whatever the size of the corpus
+    fetched = texts.where(F.length(text) <= max_length).select(F.col(id_column).alias("id"), F.col(text).alias("text")).join(drawn, "id")
+    sample = fetched.orderBy("place", "text").select("toxic", "text").toArrow()
     # The sample holds this many times more toxic texts for each clean one than the corpus does.
     clean_share, toxic_share = (min(1, most / max(sizes.get(k, 0), 1)) for k, most in ((0, max_clean), (1, max_toxic)))
     surplus = toxic_share / clean_share

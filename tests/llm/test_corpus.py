@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -121,9 +122,11 @@ def test_conversations(spark):
               (6, None, None, None), (None, 0, "user", "lost")]
     turns += [(7, t, "user", "long") for t in range(2500)]
     df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    found = {(r.conv_id, r.part): r for r in conversations.collapse_conversations(df).collect()}
-    assert set(found) == {(2, 0), (5, 0), (6, 0), (7, 0), (7, 1), (7, 2)}
-    assert found[5, 0].text == "<|user|>\nmade-up turn 0\n<|end|>\n<|assistant|>\nanother reply\n<|end|>\n" and found[2, 0].n_turns == 4
+    rows = conversations.collapse_conversations(df).collect()
+    found = {r.conv_id: r for r in rows}
+    assert sorted(r.conv_id for r in rows) == [2, 5, 6, 7]
+    assert found[7].n_turns == 2500 and found[7].text == "<|user|>\nlong\n<|end|>\n" * 2500
+    assert found[5].text == "<|user|>\nmade-up turn 0\n<|end|>\n<|assistant|>\nanother reply\n<|end|>\n" and found[2].n_turns == 4
     assert conversations.collapse_conversations(df.limit(0)).isEmpty()
 
 
@@ -168,17 +171,17 @@ def test_toxicity(spark, none):
     # Made-up texts; "grumph" stands for an insult.
     rows = [(k, _prose(k, 40) + (" grumph " if k % 4 == 0 else " ") + _prose(-k, 20), int(k % 4 == 0)) for k in range(400)]
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train_toxicity_model(df.where("doc_id < 300"))
+    model = toxicity.train_toxicity_model(df.drop("toxic"), df.where("doc_id < 300").select("doc_id", "toxic"))
     found = _found(toxicity.score_toxicity(df.where("doc_id >= 300").drop("toxic"), model).select("doc_id", "toxicity.*"), "score", "spans")
     assert all((score >= 0.7) == (k % 4 == 0) and len(spans) == int(k % 4 == 0) for k, (score, spans) in found.items())
     odd = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert all(0 <= s <= 1 for s in _found(toxicity.score_toxicity(odd, model).select("doc_id", "toxicity.score"), "score").values())
-    assert toxicity.score_toxicity(none, toxicity.train_toxicity_model(none.withColumn("toxic", F.lit(1)))).isEmpty()
+    assert toxicity.score_toxicity(none, toxicity.train_toxicity_model(none, none.withColumn("toxic", F.lit(1)))).isEmpty()
 
 
 def test_toxicity_sample_has_one_mix(spark):
-    known = spark.range(20_000).select("id", (F.col("id") % 10 == 0).cast("int").alias("toxic"), F.lit("made-up").alias("text"))
-    labels = [r.toxic for r in toxicity._sample(known, {0: 18_000, 1: 2_000}, 1_000, 2_000).collect()]
+    known = spark.range(20_000).select("id", (F.col("id") % 10 == 0).cast("int").alias("toxic"))
+    labels = [r.toxic for r in toxicity._sample(known, {0: 18_000, 1: 2_000}, 1_000, 2_000).orderBy("place").collect()]
     third = len(labels) // 3
     assert 2_700 < len(labels) < 3_300
     assert all(0.27 < sum(labels[at : at + third]) / third < 0.4 for at in (0, third, 2 * third))
@@ -232,3 +235,11 @@ def test_large_group_of_near_copies_loses_no_link(spark, monkeypatch):
     for enough in (0, 16):
         monkeypatch.setattr(near_duplicates, "ENOUGH", enough)
         assert _found(near_duplicates.near_duplicates(df), "component_id") == {k: root(k) for k in texts}
+
+
+def test_a_million_punctuation_characters_take_no_time():
+    # Made-up text.
+    text = "mail a.b@mail.example.com " + "1" + "-" * 1_000_000 + " " + "." * 1_000_000 + "2"
+    start = time.perf_counter()
+    nodes = personal_data._nodes(text, personal_data.full_forms(text))
+    assert [text[a:b] for a, b in nodes[0]] == ["a.b@mail.example.com", "1", "2"] and time.perf_counter() - start < 5
