@@ -38,6 +38,8 @@ PARITY_WORDS = 32
 CELL, PARTNERS, ROUNDS = 8, 4, 6
 #: Pairs of different components for each class that are compared without a further round.
 ENOUGH = 16
+#: No further round is made if only one in so many classes meets a likely partner.
+RARE = 200
 
 _SKETCH = T.StructType([
     T.StructField("n_shingles", T.LongType(), False),
@@ -232,12 +234,15 @@ def near_duplicates(df: DataFrame, id_column: str = "doc_id", text: str = "text"
         if not rows or pairs <= ENOUGH * rows:
             break
         met = checkpointed(_likely(_partners(placed.join(split, "bucket"), number), bits, percent))
+        if RARE * met.count() < rows:  # few pairs will leave the join below, so it needs no further round
+            break
         more = checkpointed(_verified(met, texts, shingle_words, percent))
-        links = links.union(more)
-        if 10 * more.count() < met.count():  # most that could be linked are
-            placed = _placed(shared, links)
-            split = checkpointed(_open_buckets(placed))
+        if more.isEmpty():
             break
+        links = links.union(more)
+    else:
+        placed = _placed(shared, links)
+        split = _open_buckets(placed)
 
     open_rows = placed.join(split.select("bucket"), "bucket", "left_semi").select("bucket", "band", "id", "component").join(bits, "id")
     more = _verified(_apart(open_rows, percent), texts, shingle_words, percent)

@@ -232,8 +232,9 @@ def test_large_group_of_near_copies_loses_no_link(spark, monkeypatch):
                 least[max(x, y)] = min(x, y)
     df = spark.createDataFrame([(k, " ".join(words)) for k, words in texts.items()], "doc_id long, text string")
     assert len({root(k) for k in texts}) > 3
-    for enough in (0, 16):
+    for enough, rare in ((0, 10**9), (16, 200)):  # with as many rounds as there can be, and with few
         monkeypatch.setattr(near_duplicates, "ENOUGH", enough)
+        monkeypatch.setattr(near_duplicates, "RARE", rare)
         assert _found(near_duplicates.near_duplicates(df), "component_id") == {k: root(k) for k in texts}
 
 
