@@ -9,6 +9,7 @@ expression itself.  Rules without such strings search every text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from re import _constants as op
@@ -53,6 +54,8 @@ ISSUED_RULES = (
 RULES = BASE_RULES + ISSUED_RULES
 
 _UNKNOWN, _MOST = "\0", 64
+#: Trigrams of one alternative that are asked for; the expression itself checks the rest.
+_BITS = 63
 
 
 def _strings(parsed) -> list[str]:
@@ -92,21 +95,30 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 
 def _postings(texts: DataFrame, trigrams: Sequence[str]) -> DataFrame:
-    """(``trigram``, ``key``) for each of ``trigrams`` that a text holds in any case."""
-    folded = texts.select("key", F.lower("text").alias("text"))
-    held = F.array_compact(F.array(*[F.when(F.contains("text", F.lit(t)), F.lit(t)) for t in trigrams]))
-    return folded.select(F.explode(held).alias("trigram"), "key")
+    """(``trigram``, ``key``) for each of ``trigrams`` that a text holds in any case, found in one pass over the text."""
+    anywhere = "(?=(" + "|".join(map(re.escape, trigrams)) + "))"
+    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(anywhere), F.lit(1)))
+    return texts.select(F.explode(held).alias("trigram"), "key")
 
 
 def _candidates(texts: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
-    """(``key``, ``kinds``): the rules whose trigram query a text fulfils."""
-    wanted = [(rule.kind, n, t) for rule in rules for n, s in enumerate(trigram_query(rule.pattern)) for t in sorted(s)]
-    queries: dict[tuple[str, int], list[str]] = {}
-    for kind, n, trigram in wanted:
-        queries.setdefault((kind, n), []).append(trigram)
-    held = (_postings(texts, sorted({t for *_, t in wanted})).groupBy("key").agg(F.collect_set("trigram").alias("held")))
-    met = [F.when(F.size(F.array_intersect("held", F.array(*map(F.lit, s)))) == len(s), F.lit(kind)) for (kind, _), s in queries.items()]
-    return held.select("key", F.array_distinct(F.array_compact(F.array(*met))).alias("kinds")).where(F.size("kinds") > 0)
+    """(``key``, ``kinds``): the rules whose trigram query a text fulfils.
+
+    Each alternative of a rule intersects the postings of its trigrams: every
+    posting sets the trigram's bit, and texts with all bits set remain.  Bits
+    are combined before the shuffle, and a repeated text changes nothing.
+    """
+    queries = [(rule.kind, sorted(trigrams)[:_BITS]) for rule in rules for trigrams in trigram_query(rule.pattern)]
+    uses: dict[str, list[Column]] = {}
+    for number, (_, trigrams) in enumerate(queries):
+        for place, trigram in enumerate(trigrams):
+            uses.setdefault(trigram, []).append(F.struct(F.lit(number).alias("query"), F.lit(1 << place).cast("long").alias("bit")))
+    used = F.create_map(*[x for trigram, each in uses.items() for x in (F.lit(trigram), F.array(*each))])
+    lists = _postings(texts, list(uses)).select("key", F.inline(used[F.col("trigram")]))
+    full = F.array(*[F.lit((1 << len(trigrams)) - 1).cast("long") for _, trigrams in queries])
+    met = lists.groupBy("key", "query").agg(F.bit_or("bit").alias("bits")).where(F.col("bits") == F.get(full, F.col("query")))
+    kinds = F.array(*[F.lit(kind) for kind, _ in queries])
+    return met.groupBy("key").agg(F.collect_set(F.get(kinds, F.col("query"))).alias("kinds"))
 
 
 def _spans(rule: SecretRule, order: int) -> Column:
@@ -137,9 +149,11 @@ def find_secrets(df: DataFrame, text: str = "text", name: str = "secrets", rules
     df = df.drop(name)
     key = F.struct(F.xxhash64(F.col(text)).alias("content"), F.length(text).alias("length"))
     indexed = [rule for rule in rules if trigram_query(rule.pattern)]
-    found = _candidates(df.where(F.col(text).isNotNull()).select(key.alias("key"), F.col(text).alias("text")), indexed)
     kept = [F.col(f"`{c}`") for c in df.columns]
-    joined = df.select(F.struct(*kept).alias("row"), key.alias("key"), F.col(text).alias("text")).join(found, "key", "left")
+    joined = df.select(F.struct(*kept).alias("row"), key.alias("key"), F.col(text).alias("text"))
+    if indexed:
+        found = _candidates(df.where(F.col(text).isNotNull()).select(key.alias("key"), F.col(text).alias("text")), indexed)
+        joined = joined.join(found, "key", "left")
     none = F.array().cast("array<struct<start:int,end:int,rule:int>>")
     spans = []
     for order, rule in enumerate(rules):
