@@ -94,10 +94,22 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
     return sorted((s for s in sets if not any(other < s for other in sets)), key=sorted)
 
 
+def _anywhere(trigrams: Sequence[str]) -> str:
+    """An expression whose group 1 is whichever of ``trigrams`` starts at a place.
+
+    Most places are ruled out by a look at their three characters; the others
+    are compared with the trigrams of their first character only.
+    """
+    likely = "".join("[" + "".join(map(re.escape, sorted(set(each)))) + "]" for each in zip(*trigrams))
+    ends: dict[str, list[str]] = {}
+    for trigram in trigrams:
+        ends.setdefault(trigram[0], []).append(re.escape(trigram[1:]))
+    return f"(?={likely})(?=(" + "|".join(f"{re.escape(first)}(?:{'|'.join(each)})" for first, each in ends.items()) + "))"
+
+
 def _postings(texts: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """(``trigram``, ``key``) for each of ``trigrams`` that a text holds in any case, found in one pass over the text."""
-    anywhere = "(?=(" + "|".join(map(re.escape, trigrams)) + "))"
-    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(anywhere), F.lit(1)))
+    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_anywhere(trigrams)), F.lit(1)))
     return texts.select(F.explode(held).alias("trigram"), "key")
 
 
