@@ -30,7 +30,7 @@ FIELDS = T.StructType([T.StructField("n_words", T.LongType(), False), T.StructFi
 
 
 def _anchors(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Hash, content and place of the window of ``size`` words at each cover position."""
+    """Hash and place of the window of ``size`` words at each cover position."""
     covered = np.isin(np.arange(PERIOD), COVER)
     for part in slices(batches):
         words = Words(part.column("text"))
@@ -38,12 +38,10 @@ def _anchors(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
         rows = words.rows[at]
         place = at - words.bounds[rows]
         chosen = covered[place % PERIOD]
-        content = words.byte_hashes(words.row_bytes[:-1], words.row_bytes[1:])
         yield pa.RecordBatch.from_arrays([
-            pa.array(hashes[chosen].view(np.int64)), pa.array(content[rows[chosen]].view(np.int64)),
-            pa.array(place[chosen].astype(np.int32)), part.column("twin").take(pa.array(rows[chosen])),
-            part.column("id").take(pa.array(rows[chosen])),
-        ], ["anchor", "content", "place", "twin", "id"])
+            pa.array(hashes[chosen].view(np.int64)), pa.array(place[chosen].astype(np.int32)),
+            part.column("twin").take(pa.array(rows[chosen])), part.column("id").take(pa.array(rows[chosen])),
+        ], ["anchor", "place", "twin", "id"])
 
 
 def _windows(batches: Iterable[pa.RecordBatch], size: int, anchor: int) -> Iterator[pa.RecordBatch]:
@@ -103,15 +101,16 @@ def remove_shared_passages(df: DataFrame, id_column: str = "doc_id", text: str =
     rows = tell_namesakes(df.select(F.col(id_column).alias("id"), F.col(text).alias("text")), "id", "text", "twin")
     known = rows.where("id IS NOT NULL AND text IS NOT NULL")
 
-    digests = known.select("id", "twin", F.md5("text").alias("digest"))
+    digests = known.select("id", "twin", F.unhex(F.md5("text")).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     copies = digests.join(firsts, "digest").where("id > first").select("id", "twin").distinct()
 
     id_type = rows.schema["id"].dataType.simpleString()
-    anchors = known.mapInArrow(lambda batches: _anchors(batches, size), f"anchor long, content long, place int, twin long, id {id_type}")
-    shared = anchors.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("anchor")
-    places = anchors.select("anchor", "place", "twin", "id").join(shared, "anchor").groupBy("id", "twin").agg(F.collect_list("place").alias("places"))
-    places = places.join(copies, ["id", "twin"], "left_anti")
+    # An anti-join would move below the naming of columns, and the texts would be shuffled once more for it.
+    originals = known.join(copies.withColumn("copy", F.lit(True)), ["id", "twin"], "left").where("copy IS NULL").select("id", "twin", "text")
+    anchors = originals.mapInArrow(lambda batches: _anchors(batches, size), f"anchor long, place int, twin long, id {id_type}")
+    shared = anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("anchor")
+    places = anchors.join(shared, "anchor").groupBy("id", "twin").agg(F.collect_list("place").alias("places"))
     windows = known.join(places, ["id", "twin"]).select("id", "twin", "text", "places").mapInArrow(
         lambda batches: _windows(batches, words, size), f"window long, start int, twin long, id {id_type}")
     owners = windows.groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("last")).where("owner < last")
