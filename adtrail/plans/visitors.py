@@ -45,12 +45,23 @@ def resolve_anonymous_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved.select("event_id", "date_", "machine_cookie", "resolved_user_id", "resolved_by")
 
 
+def campaign_touches(events: DataFrame) -> DataFrame:
+    """Events whose query string names a utm source, with the cleaned utm columns.
+
+    A filter on ``utm_source`` would be moved below the projections, and the
+    query string taken apart again for each use of it there.  Rows without a
+    source are dropped by ``inline`` instead, so each string is parsed once.
+    """
+    columns, fields = ["event_id", "event_ts", "machine_cookie", "user_id"], query_fields("url_params", TOUCH_UTM)
+    read = events.select(*columns, *[fields[k].alias(k) for k in TOUCH_UTM])
+    cleaned = read.select(*columns, *[clean_string(k).alias(k) for k in TOUCH_UTM])
+    return cleaned.select(*columns, F.inline(F.when(F.col("utm_source").isNotNull(), F.array(F.struct(*TOUCH_UTM)))))
+
+
 def user_first_touch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The utm source, medium and campaign that first brought each user, visits before signing in included."""
     events = read_table(spark, tables_dir, "page_events", spread=True)
-    fields = query_fields("url_params", TOUCH_UTM)
-    touches = events.select("event_id", "event_ts", "machine_cookie", "user_id", *[clean_string(fields[k]).alias(k) for k in TOUCH_UTM])
-    resolved = resolve_users(touches.where("utm_source IS NOT NULL"), first_seen(kept_identity_rows(events)))
+    resolved = resolve_users(campaign_touches(events), first_seen(kept_identity_rows(events)))
     first = F.min(F.struct("event_ts", "event_id", "resolved_by", *TOUCH_UTM))
     users = resolved.where("resolved_user_id IS NOT NULL").groupBy(F.col("resolved_user_id").alias("user_id"))
     return users.agg(first.alias("first"), F.count("*").alias("touches")).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from adtrail.plans.ad_rollups import fold_keyword
 from adtrail.plans.agents import agent_family_daily
 from adtrail.plans.identity import identity_map_incremental
-from adtrail.plans.visitors import identity_map_by_range, resolve_users, user_changes
+from adtrail.plans.visitors import campaign_touches, identity_map_by_range, resolve_users, user_changes
 
 
 def test_key_ranges_follow_the_order_of_keys(spark, odd):
@@ -33,6 +33,17 @@ def test_guests_take_the_only_user_of_their_cookie(spark):
     assert found == {1: (7, "login"), 2: (7, "cookie"), 3: (None, None), 4: (None, None), 5: (None, None)}
 
 
+def test_touches_take_each_query_string_apart_once(spark, capsys):
+    texts = F.array(*map(F.lit, ("?utm_source= a &utm_medium=null", "utm_source=null&utm_medium=b", "utm_medium=b", "utm_source=", None)))
+    touches = campaign_touches(spark.range(5).select(
+        F.col("id").alias("event_id"), F.lit("2024-01-01").alias("event_ts"), F.lit("c").alias("machine_cookie"), F.col("id").alias("user_id"),
+        F.get(texts, F.col("id").cast("int")).alias("url_params")))
+    assert [(r.event_id, r.utm_source, r.utm_medium, r.utm_campaign) for r in touches.collect()] == [(0, "a", None, None)]
+    touches.where("user_id > 0").explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("regexp" in line for line in filters)
+
+
 def test_user_changes_within_and_across_days(spark):
     def at(day, hour):
         return dt.datetime(2024, 1, day, hour)
