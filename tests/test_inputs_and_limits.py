@@ -133,6 +133,17 @@ def test_rows_of_large_partitions_go_to_the_same_task_in_any_order(spark, monkey
     assert placed[0] == placed[1] and len(placed[0]) == 1_000 and len(set(placed[0].values())) > 1
 
 
+def test_folders_of_many_small_partitions_are_made_by_one_task_each(spark):
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = spark.range(0, 32 * tasks, 1, 4).select(F.expr("id div 4").alias("day"), (F.col("id") % 4).alias("hour"))
+    sizes = rows.groupBy("day", "hour").agg(F.count("*").alias("rows"))
+    placed = tables.divide_partitions(rows, ["day", "hour"], sizes).select("day", F.spark_partition_id().alias("task")).distinct()
+    assert placed.count() == 8 * tasks
+    one_day = rows.withColumn("day", F.lit(1)).withColumn("hour", F.monotonically_increasing_id())
+    sizes = one_day.groupBy("day", "hour").agg(F.count("*").alias("rows"))
+    assert tables.divide_partitions(one_day, ["day", "hour"], sizes).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_published_partitions_are_replaced_at_once(spark):
     schema = "region string, day date, value int"
     def rows(*values):
