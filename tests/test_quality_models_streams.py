@@ -177,6 +177,25 @@ def test_streams_over_several_late_batches(spark, tiny, tmp_path):
     assert _same(ident.read(), identity.identity_map_incremental(spark, tiny))
 
 
+def test_section_streams_run_code_that_the_jvm_compiles(spark, tmp_path):
+    from adtrail.streaming import jobs
+
+    setting, seen = "spark.sql.codegen.hugeMethodLimit", []
+
+    class Table:
+        def upsert(self, rows, note):
+            seen.append((int(rows.sparkSession.conf.get(setting)), rows.count()))
+
+    before = spark.conf.get(setting)
+    spark.sql("SELECT 1L event_id, DATE'2024-01-01' date_, 7L user_id, '/news' url, 'utm_source=a' url_params, 'web' client_type").write.parquet(
+        f"{tmp_path}/page_events.parquet")
+    for q in jobs.start_section_streams(jobs.table_stream(spark, str(tmp_path), "page_events"), Table(), Table(), f"{tmp_path}/checkpoint"):
+        q.awaitTermination()
+    # HotSpot leaves methods of over 8,000 bytes to its interpreter.
+    assert seen == [(8000, 1)] * 2
+    assert spark.conf.get(setting) == before
+
+
 def test_exports_stream_over_run_batches_and_restart(spark, tiny, tmp_path):
     import pyarrow.compute as pc
     import pyarrow.parquet as pq_
