@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import types as T
 
 from adtrail.operators.conform import declared_leaves
 from adtrail.operators.reports import ReportSpec, normalize_report
-from adtrail.plans import reports
+from adtrail.plans import report_audits, reports
 from adtrail.plans.report_specs import REPORTS
 from tests import reference as ref
 
@@ -134,3 +135,15 @@ def test_normalize_is_one_narrow_stage(spark, tiny):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_reports_are_published_at_the_same_time(spark, tiny, monkeypatch):
+    all_begun = threading.Barrier(len(REPORTS), timeout=60)
+
+    def restated(*args):
+        all_begun.wait()
+        return reports.restated_table(*args)
+
+    monkeypatch.setattr(report_audits, "restated_table", restated)
+    found = report_audits.report_partition_versions(spark, tiny)
+    assert {r["report"] for r in found.select("report").distinct().collect()} == {spec.name for spec in REPORTS.values()}
